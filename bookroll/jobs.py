@@ -9,8 +9,10 @@ modules.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookroll.operators import buckets, cleanse, profile, versions
+from bookroll.plans import person_tables
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +88,116 @@ def bucket_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Null counts of every feed column."""
     return profile.null_profile(_feed(spark, folder))
+
+
+# -- versioned person tables ----------------------------------------------
+def _statements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "master_batches"), read_table(spark, folder, "master_changes")
+
+
+def _catalog_root(spark: SparkSession, root: str | None) -> str:
+    from bookroll.session import fresh_folder
+
+    return root or fresh_folder(spark, "person-tables")
+
+
+def _replayed(spark, folder, root, where=None, tables=(person_tables.MASTERS, person_tables.PARTITIONED)):
+    batches, changes = _statements(spark, folder)
+    if where is not None:
+        changes = changes.where(where)
+    return person_tables.replay_master_changes(spark, batches, changes, _catalog_root(spark, root), tables)
+
+
+def _masters(catalog):
+    return catalog.table(person_tables.NAMESPACE, person_tables.MASTERS)
+
+
+def _partitioned(catalog):
+    return catalog.table(person_tables.NAMESPACE, person_tables.PARTITIONED)
+
+
+def master_change_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current rows of both person tables after replaying every statement."""
+    return person_tables.current_rows(_replayed(spark, folder, root))
+
+
+def table_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters rows after its appends alone."""
+    cat = _replayed(spark, folder, root, F.col("op") == "append", (person_tables.MASTERS,))
+    return _masters(cat).read()
+
+
+def table_delete(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters rows after its appends and deletes."""
+    cat = _replayed(spark, folder, root, F.col("op").isin("append", "delete"), (person_tables.MASTERS,))
+    return _masters(cat).read()
+
+
+def table_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters rows after its appends, updates and column additions."""
+    cat = _replayed(
+        spark, folder, root, F.col("op").isin("append", "update", "add_column"), (person_tables.MASTERS,)
+    )
+    return person_tables.with_extra_column(_masters(cat).read())
+
+
+def table_add_column(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters rows after its appends and column additions."""
+    cat = _replayed(spark, folder, root, F.col("op").isin("append", "add_column"), (person_tables.MASTERS,))
+    return person_tables.with_extra_column(_masters(cat).read())
+
+
+def table_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Snapshots of both person tables with operation and row counts."""
+    return person_tables.history(_replayed(spark, folder, root))
+
+
+def table_time_travel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """masters as it stood at its last snapshot before the column addition."""
+    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
+    return table.read(person_tables.snapshot_before_schema_change(table))
+
+
+def partitioned_table_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters_partitioned rows after its appends alone."""
+    cat = _replayed(spark, folder, root, F.col("op") == "append", (person_tables.PARTITIONED,))
+    return _partitioned(cat).read()
+
+
+def partition_filter_read(
+    spark: SparkSession, folder: str, root: str | None = None, province: int = 1
+) -> DataFrame:
+    """Current rows of one province of masters_partitioned."""
+    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
+    return person_tables.partition_rows(_partitioned(cat), province)
+
+
+def partition_row_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current rows per province of masters_partitioned."""
+    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
+    return person_tables.partition_row_counts(_partitioned(cat))
+
+
+def table_sorted_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The first 20 current masters rows by name."""
+    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
+    return person_tables.sorted_preview(person_tables.with_extra_column(table.read()))
+
+
+def snapshot_diff(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows added and removed between masters' first and last snapshots."""
+    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
+    snaps = [e.snapshot_id for e in table.snapshots()]
+    return _diff_columns(person_tables.snapshot_diff(table, snaps[0], snaps[-1]))
+
+
+def _diff_columns(diff: DataFrame) -> DataFrame:
+    if person_tables.EXTRA_COLUMN not in diff.columns:
+        diff = diff.withColumn(person_tables.EXTRA_COLUMN, F.lit(None).cast("string"))
+    return diff.select("change", *person_tables.OUTPUT_COLUMNS)
+
+
+def duplicate_table_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Current masters rows stored more than once."""
+    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
+    return person_tables.duplicate_rows(person_tables.with_extra_column(table.read()))

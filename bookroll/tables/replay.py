@@ -1,0 +1,285 @@
+"""Replaying a recorded statement log against a versioned table.
+
+Statements are appends of insert batches, deletes and updates that match rows
+by key equality, and column additions. Each statement commits one snapshot
+(a column addition only a schema change), exactly as if the verbs of
+:class:`~bookroll.tables.versioned.VersionedTable` had run one by one, but the
+whole log is applied by a handful of Spark jobs:
+
+* inserted rows are the batches joined to their append statements; a batch
+  appended twice is stored twice;
+* rows inserted by the same statement with the same key share their fate, so
+  the effects are worked out per ``(key, insert statement)`` group: the group
+  is joined to the later statements on its key, and a window over that short
+  timeline gives, for each update, the accumulated new values and the
+  statement that ends the version (the next update or the first delete);
+* the groups' versions are joined back to the rows, one match per version,
+  then all new row versions and removals are written in two jobs;
+* the log rows of all statements are written last, in one file, so the
+  replay commits atomically and a stopped run leaves no visible trace.
+
+Work grows with the rows and with the statements per key, never with the
+square of either. Replaying onto a table that already has commits skips the
+statements it has seen and continues from the current rows.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bookroll.functions.identifiers import integer_from_text
+from bookroll.session import checkpoint_root
+from bookroll.tables.versioned import (
+    ADDED_IN,
+    ATTEMPT,
+    IDENTITY,
+    LOG_SCHEMA,
+    ORIGIN,
+    REMOVED_IN,
+    ROW_ID,
+    VersionedTable,
+    text_to,
+)
+
+
+@dataclass
+class StagedReplay:
+    """Row versions and removals written for a replay, not yet committed."""
+
+    table: VersionedTable
+    attempt: str
+    log: DataFrame
+
+    def commit(self) -> None:
+        """Make every replayed statement visible, in one log append."""
+        self.table._write_log(self.log)
+
+
+def stage_replay(
+    table: VersionedTable,
+    batches: DataFrame,
+    changes: DataFrame,
+    key: str = "SO_SO_BHXH",
+    batch_column: str = "batch_no",
+) -> StagedReplay | None:
+    """Write the effects of ``changes`` under a new attempt without committing.
+
+    ``changes`` has ``change_id``, ``op``, ``batch_no``, ``match_key``,
+    ``column_name`` and ``new_value`` for this table only; change ids become
+    snapshot ids and must exceed the table's last commit. ``batches`` holds
+    ``batch_no`` and the inserted values, bound to the table by position.
+    Returns None when there is nothing new to apply.
+    """
+    spark = table.spark
+    entries = table.entries()
+    last_seq = max(e.log_seq for e in entries)
+    partition_by = entries[0].partition_by
+    base_schema = [e.schema for e in entries if e.schema is not None][-1]
+    stmts = changes.where(F.col("change_id") > last_seq)
+
+    # Schema changes are metadata: one row per added column.
+    added_cols = stmts.where(F.col("op") == "add_column").select("change_id", "column_name", "new_value")
+    schema_steps: list[tuple[int, T.StructType]] = []
+    schema = base_schema
+    added_at: dict[str, int] = {}
+    for r in added_cols.orderBy("change_id").collect():
+        if r.column_name in schema.fieldNames():
+            continue
+        dtype = T._parse_datatype_string(r.new_value or "string")
+        schema = T.StructType(list(schema.fields) + [T.StructField(r.column_name, dtype, True)])
+        added_at[r.column_name] = r.change_id
+        schema_steps.append((r.change_id, schema))
+    if stmts.limit(1).count() == 0:
+        return None
+    values = [f.name for f in schema.fields]
+    updatable = [c for c in values if c != key]
+    types = {f.name: f.dataType for f in schema.fields}
+
+    # Base versions: rows live now, plus every inserted row.
+    appends = stmts.where(F.col("op") == "append").select(F.col("change_id").alias("_a"), batch_column)
+    batch_values = [c for c in batches.columns if c != batch_column]
+    inserted = batches.join(appends, batch_column).select(*[F.col(f"`{c}`") for c in batch_values], "_a")
+    fresh = (
+        _conform_keep(inserted, batch_values, ["_a"], schema)
+        .withColumns(
+            {
+                ORIGIN: F.col("_a"),
+                ROW_ID: F.monotonically_increasing_id(),
+                ADDED_IN: F.col("_a"),
+                "_new": F.lit(True),
+            }
+        )
+        .drop("_a")
+    )
+    # Row ids must be the same in every job that reads them; after a join the
+    # row order is not fixed, so the inserted rows are materialised once.
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint(eager=True)
+    live = table.versions()
+    live = live.select(
+        *[F.col(c) if c in live.columns else F.lit(None).cast(types[c]).alias(c) for c in values],
+        ORIGIN,
+        ROW_ID,
+        ADDED_IN,
+    ).withColumn("_new", F.lit(False))
+    base = fresh.unionByName(live)
+
+    # Key-matching statements; an update of a column that does not exist yet
+    # matches nothing.
+    known = F.col("column_name").isin(*[f.name for f in base_schema.fields])
+    for name, at in added_at.items():
+        known = known | ((F.col("column_name") == name) & (F.col("change_id") > at))
+    events = stmts.where(
+        F.col("match_key").isNotNull()
+        & ((F.col("op") == "delete") | ((F.col("op") == "update") & known & (F.col("column_name") != key)))
+    ).select(F.col("match_key").alias("_k"), F.col("change_id").alias("_s"), "op", "column_name", "new_value")
+
+    groups = base.select(F.col(key).alias("_k"), F.col(ADDED_IN).alias("_a")).distinct()
+    pairs = groups.join(events, on="_k").where(F.col("_s") > F.col("_a"))
+    per_group = Window.partitionBy("_k", "_a")
+    timeline = per_group.orderBy("_s")
+    upto = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pairs = pairs.withColumn("_first_delete", F.min(F.when(F.col("op") == "delete", F.col("_s"))).over(per_group))
+    pairs = pairs.where(F.col("_first_delete").isNull() | (F.col("_s") <= F.col("_first_delete")))
+    pairs = pairs.withColumns(
+        {
+            "_next": F.lead("_s").over(timeline),
+            "_first": F.min("_s").over(per_group),
+            **{
+                f"_set_{i}": F.last(
+                    F.when(F.col("column_name") == c, F.struct(F.col("new_value").alias("v"))), ignorenulls=True
+                ).over(upto)
+                for i, c in enumerate(updatable)
+            },
+        }
+    )
+    first_event = pairs.select("_k", "_a", "_first").distinct()
+    update_versions = pairs.where(F.col("op") == "update").select(
+        "_k", "_a", "_s", "_next", *[f"_set_{i}" for i in range(len(updatable))]
+    )
+
+    keyed = base.withColumns({"_k": F.col(key), "_a": F.col(ADDED_IN)})
+    with_first = keyed.join(first_event, on=["_k", "_a"], how="left")
+    v0_rows = with_first.where(F.col("_new")).select(*values, ORIGIN, ROW_ID, ADDED_IN)
+    v0_removed = with_first.where(F.col("_first").isNotNull()).select(
+        *IDENTITY, F.col("_first").alias(REMOVED_IN)
+    )
+    changed = keyed.join(update_versions, on=["_k", "_a"])
+    new_values = {
+        c: F.when(F.col(f"_set_{i}").isNotNull(), text_to(F.col(f"_set_{i}.v"), types[c])).otherwise(F.col(c))
+        for i, c in enumerate(updatable)
+    }
+    upd_rows = changed.withColumns(new_values).select(
+        *values, ORIGIN, ROW_ID, F.col("_s").alias(ADDED_IN)
+    )
+    upd_removed = changed.where(F.col("_next").isNotNull()).select(
+        F.col("_s").alias(ADDED_IN), ORIGIN, ROW_ID, F.col("_next").alias(REMOVED_IN)
+    )
+
+    attempt = uuid.uuid4().hex
+    table._write_rows(v0_rows.unionByName(upd_rows), attempt, partition_by)
+    table._write_removals(v0_removed.unionByName(upd_removed), attempt)
+
+    written = spark.read.schema(f"{ADDED_IN} bigint").parquet(f"{table.rows_path}/{ATTEMPT}={attempt}")
+    added = written.groupBy(F.col(ADDED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_added"))
+    gone = spark.read.schema(f"{REMOVED_IN} bigint").parquet(f"{table.removals_path}/{ATTEMPT}={attempt}")
+    removed = gone.groupBy(F.col(REMOVED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_removed"))
+    log = _log_rows(table, entries, stmts, added, removed, schema_steps, attempt)
+    return StagedReplay(table, attempt, log)
+
+
+def _conform_keep(df: DataFrame, value_columns: list[str], others: list[str], schema: T.StructType) -> DataFrame:
+    """Bind ``value_columns`` to ``schema`` by position and keep ``others``."""
+    exprs = []
+    for i, field in enumerate(schema.fields):
+        if i >= len(value_columns):
+            exprs.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        src = df.schema[value_columns[i]].dataType
+        col = F.col(f"`{value_columns[i]}`")
+        if src == field.dataType:
+            exprs.append(col.alias(field.name))
+        elif isinstance(src, T.StringType) and isinstance(field.dataType, T.IntegralType):
+            exprs.append(integer_from_text(col, field.dataType.simpleString()).alias(field.name))
+        else:
+            exprs.append(col.try_cast(field.dataType).alias(field.name))
+    return df.select(*exprs, *others)
+
+
+def _log_rows(
+    table: VersionedTable,
+    entries,
+    stmts: DataFrame,
+    added: DataFrame,
+    removed: DataFrame,
+    schema_steps: list[tuple[int, T.StructType]],
+    attempt: str,
+) -> DataFrame:
+    spark = table.spark
+    data = [e for e in entries if e.kind == "data"]
+    parent0 = data[-1].snapshot_id if data else None
+    total0 = int(data[-1].total_rows or 0) if data else 0
+    now = dt.datetime.now(dt.timezone.utc)
+    schemas = spark.createDataFrame(
+        [(cid, s.json()) for cid, s in schema_steps] or [(None, None)], "change_id bigint, schema_json string"
+    ).where(F.col("change_id").isNotNull())
+    s = (
+        stmts.select("change_id", "op")
+        .join(added, "change_id", "left")
+        .join(removed, "change_id", "left")
+        .join(schemas, "change_id", "left")
+    )
+    is_data = F.col("op") != "add_column"
+    order = Window.orderBy("change_id")
+    net = F.when(is_data, F.coalesce("_added", F.lit(0)) - F.coalesce("_removed", F.lit(0))).otherwise(0)
+    s = s.withColumns(
+        {
+            "_total": F.lit(total0) + F.sum(net).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+            "_parent": F.coalesce(
+                F.last(F.when(is_data, F.col("change_id")), ignorenulls=True).over(
+                    order.rowsBetween(Window.unboundedPreceding, -1)
+                ),
+                F.lit(parent0).cast("long"),
+            ),
+            "_n": F.row_number().over(order),
+        }
+    )
+    committed = F.timestamp_micros(F.lit(int(now.timestamp() * 1_000_000)) + F.col("_n"))
+    log = s.select(
+        F.col("change_id").cast("long").alias("log_seq"),
+        F.when(is_data, "data").otherwise("schema").alias("kind"),
+        F.when(is_data, F.col("change_id")).cast("long").alias("snapshot_id"),
+        F.when(is_data, F.col("_parent")).cast("long").alias("parent_id"),
+        F.when(F.col("op") == "append", "append")
+        .when(F.col("op") == "delete", "delete")
+        .when(F.col("op") == "update", "overwrite")
+        .alias("operation"),
+        F.when(is_data, F.coalesce("_added", F.lit(0))).cast("long").alias("added_rows"),
+        F.when(is_data, F.coalesce("_removed", F.lit(0))).cast("long").alias("removed_rows"),
+        F.when(is_data, F.col("_total")).cast("long").alias("total_rows"),
+        committed.alias("committed_at"),
+        F.col("schema_json"),
+        F.lit(None).cast("array<string>").alias("partition_by"),
+        F.when(is_data, F.lit(attempt)).alias("attempt"),
+        is_data.alias("wrote_rows"),
+        is_data.alias("wrote_removals"),
+    )
+    return log.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+
+
+def replay(
+    table: VersionedTable,
+    batches: DataFrame,
+    changes: DataFrame,
+    key: str = "SO_SO_BHXH",
+) -> None:
+    """Apply and commit every statement of ``changes`` newer than the table."""
+    staged = stage_replay(table, batches, changes, key)
+    if staged is not None:
+        staged.commit()

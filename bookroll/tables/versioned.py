@@ -1,0 +1,530 @@
+"""Versioned tables kept as ordinary Parquet datasets.
+
+A table is a change history under ``<root>/<namespace>/<table>/``:
+
+``log/``
+    One row per commit: table creation, a schema change, or a data change
+    (a *snapshot*). The log is append-only; each commit adds one file, and a
+    commit becomes visible exactly when its file lands.
+``rows/_attempt=<id>/_added_in=<seq>/[partition dirs]/``
+    Row versions written by a commit. Each version carries its identity:
+    ``_origin`` (the commit that first inserted the row) and ``_row_id``.
+``removals/_attempt=<id>/_removed_in=<seq>/``
+    Identities ``(_added_in, _origin, _row_id)`` of versions a commit removed.
+
+The table at snapshot ``S`` is every version with ``_added_in <= S`` that no
+removal with ``_removed_in <= S`` names: one anti join, in the schema the log
+held at ``S``. Files of an attempt whose log row never landed are never read,
+so a job stopped before its commit leaves no visible trace and the next
+attempt writes beside the leftovers. Adding a column only logs the new schema;
+existing files are read with the wider schema and return null for it.
+
+The log is metadata (one row per commit) and is read on the driver; row data
+never leaves the executors.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import json
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from bookroll.functions.identifiers import integer_from_text
+
+ADDED_IN = "_added_in"
+REMOVED_IN = "_removed_in"
+ORIGIN = "_origin"
+ROW_ID = "_row_id"
+ATTEMPT = "_attempt"
+IDENTITY = [ADDED_IN, ORIGIN, ROW_ID]
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("log_seq", T.LongType(), False),
+        T.StructField("kind", T.StringType(), False),
+        T.StructField("snapshot_id", T.LongType(), True),
+        T.StructField("parent_id", T.LongType(), True),
+        T.StructField("operation", T.StringType(), True),
+        T.StructField("added_rows", T.LongType(), True),
+        T.StructField("removed_rows", T.LongType(), True),
+        T.StructField("total_rows", T.LongType(), True),
+        T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("schema_json", T.StringType(), True),
+        T.StructField("partition_by", T.ArrayType(T.StringType()), True),
+        T.StructField("attempt", T.StringType(), True),
+        T.StructField("wrote_rows", T.BooleanType(), True),
+        T.StructField("wrote_removals", T.BooleanType(), True),
+    ]
+)
+
+HISTORY_COLUMNS = [
+    "snapshot_id",
+    "operation",
+    "added_rows",
+    "removed_rows",
+    "total_rows",
+    "committed_at",
+]
+
+
+class TableNotFound(LookupError):
+    pass
+
+
+class TableExists(RuntimeError):
+    pass
+
+
+class UnknownSnapshot(LookupError):
+    pass
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind ``df``'s columns to ``schema`` by position, converting types.
+
+    Text going into an integer column is read as a base-10 integer after its
+    edge spaces are removed (anything else gives null); other differences are
+    converted with ``try_cast``. Missing trailing columns are null.
+    """
+    src = df.columns
+    if len(src) > len(schema.fields):
+        raise ValueError(f"{len(src)} values for {len(schema.fields)} columns")
+    out = []
+    for i, field in enumerate(schema.fields):
+        if i >= len(src):
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        value = F.col(f"`{src[i]}`")
+        src_type = df.schema.fields[i].dataType
+        if src_type == field.dataType:
+            out.append(value.alias(field.name))
+        elif isinstance(src_type, T.StringType) and isinstance(field.dataType, T.IntegralType):
+            out.append(integer_from_text(value, field.dataType.simpleString()).alias(field.name))
+        else:
+            out.append(value.try_cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
+def text_to(value: Column, data_type: T.DataType) -> Column:
+    """A text value converted to ``data_type`` (null when it does not convert)."""
+    if isinstance(data_type, T.StringType):
+        return value
+    if isinstance(data_type, T.IntegralType):
+        return integer_from_text(value, data_type.simpleString())
+    return value.try_cast(data_type)
+
+
+@dataclass(frozen=True)
+class LogEntry:
+    log_seq: int
+    kind: str
+    snapshot_id: int | None
+    operation: str | None
+    total_rows: int | None
+    schema: T.StructType | None
+    partition_by: list[str]
+    attempt: str | None
+    wrote_rows: bool
+    wrote_removals: bool
+
+
+class VersionedTable:
+    """One versioned table; every data change commits one snapshot."""
+
+    def __init__(self, spark: SparkSession, path: str, namespace: str, name: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.namespace = namespace
+        self.name = name
+
+    # -- layout -----------------------------------------------------------
+    @property
+    def log_path(self) -> str:
+        return f"{self.path}/log"
+
+    @property
+    def rows_path(self) -> str:
+        return f"{self.path}/rows"
+
+    @property
+    def removals_path(self) -> str:
+        return f"{self.path}/removals"
+
+    # -- log --------------------------------------------------------------
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as exc:
+            raise TableNotFound(f"{self.namespace}.{self.name}") from exc
+
+    def entries(self) -> list[LogEntry]:
+        rows = self.log().orderBy("log_seq").collect()
+        if not rows:
+            raise TableNotFound(f"{self.namespace}.{self.name}")
+        out = []
+        for r in rows:
+            out.append(
+                LogEntry(
+                    r.log_seq,
+                    r.kind,
+                    r.snapshot_id,
+                    r.operation,
+                    r.total_rows,
+                    T.StructType.fromJson(json.loads(r.schema_json)) if r.schema_json else None,
+                    list(r.partition_by or []),
+                    r.attempt,
+                    bool(r.wrote_rows),
+                    bool(r.wrote_removals),
+                )
+            )
+        return out
+
+    def exists(self) -> bool:
+        try:
+            return bool(self.entries())
+        except TableNotFound:
+            return False
+
+    def _write_log(self, rows: list[tuple] | DataFrame) -> None:
+        df = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, LOG_SCHEMA)
+        df.coalesce(1).write.mode("append").parquet(self.log_path)
+
+    @staticmethod
+    def _log_row(
+        seq: int,
+        kind: str,
+        *,
+        snapshot_id=None,
+        parent_id=None,
+        operation=None,
+        added=None,
+        removed=None,
+        total=None,
+        schema: T.StructType | None = None,
+        partition_by: list[str] | None = None,
+        attempt=None,
+        wrote_rows=None,
+        wrote_removals=None,
+    ) -> tuple:
+        return (
+            seq,
+            kind,
+            snapshot_id,
+            parent_id,
+            operation,
+            added,
+            removed,
+            total,
+            dt.datetime.now(dt.timezone.utc),
+            schema.json() if schema is not None else None,
+            partition_by,
+            attempt,
+            wrote_rows,
+            wrote_removals,
+        )
+
+    # -- metadata ---------------------------------------------------------
+    def schema(self, snapshot_id: int | None = None) -> T.StructType:
+        """The table's schema, now or as it stood at ``snapshot_id``."""
+        entries = self.entries()
+        limit = self._seq_of(entries, snapshot_id) if snapshot_id is not None else None
+        current = None
+        for e in entries:
+            if limit is not None and e.log_seq > limit:
+                break
+            if e.schema is not None:
+                current = e.schema
+        return current
+
+    def partition_by(self) -> list[str]:
+        return self.entries()[0].partition_by
+
+    def snapshots(self) -> list[LogEntry]:
+        return [e for e in self.entries() if e.kind == "data"]
+
+    def history(self) -> DataFrame:
+        """One row per snapshot: id, operation, row counts, commit time."""
+        return (
+            self.log()
+            .where(F.col("kind") == "data")
+            .select(*HISTORY_COLUMNS)
+            .withColumn("table_name", F.lit(self.name))
+            .select("snapshot_id", "table_name", *HISTORY_COLUMNS[1:])
+        )
+
+    @staticmethod
+    def _seq_of(entries: list[LogEntry], snapshot_id: int) -> int:
+        for e in entries:
+            if e.kind == "data" and e.snapshot_id == snapshot_id:
+                return e.log_seq
+        raise UnknownSnapshot(f"snapshot {snapshot_id} does not exist")
+
+    def _storage_schema(self, schema: T.StructType, partition_by: list[str]) -> T.StructType:
+        fields = list(schema.fields) + [
+            T.StructField(ORIGIN, T.LongType()),
+            T.StructField(ROW_ID, T.LongType()),
+            T.StructField(ATTEMPT, T.StringType()),
+            T.StructField(ADDED_IN, T.LongType()),
+        ]
+        return T.StructType(fields)
+
+    # -- reads ------------------------------------------------------------
+    def versions(self, snapshot_id: int | None = None, *, upto_seq: int | None = None) -> DataFrame:
+        """Live row versions at a snapshot, with identity columns."""
+        entries = self.entries()
+        if upto_seq is not None:
+            limit = upto_seq
+        elif snapshot_id is not None:
+            limit = self._seq_of(entries, snapshot_id)
+        else:
+            limit = max(e.log_seq for e in entries)
+        latest = [e.schema for e in entries if e.schema is not None][-1]
+        partition_by = entries[0].partition_by
+        storage = self._storage_schema(latest, partition_by)
+        committed = [e for e in entries if e.kind == "data" and e.log_seq <= limit]
+        row_attempts = sorted({e.attempt for e in committed if e.wrote_rows})
+        removal_attempts = sorted({e.attempt for e in committed if e.wrote_removals})
+        if not row_attempts:
+            return self.spark.createDataFrame([], storage).drop(ATTEMPT)
+        rows = (
+            self.spark.read.schema(storage)
+            .option("basePath", self.rows_path)
+            .parquet(*[f"{self.rows_path}/{ATTEMPT}={a}" for a in row_attempts])
+            .where(F.col(ADDED_IN) <= limit)
+            .drop(ATTEMPT)
+        )
+        if removal_attempts:
+            removal_schema = T.StructType(
+                [
+                    T.StructField(ADDED_IN, T.LongType()),
+                    T.StructField(ORIGIN, T.LongType()),
+                    T.StructField(ROW_ID, T.LongType()),
+                    T.StructField(ATTEMPT, T.StringType()),
+                    T.StructField(REMOVED_IN, T.LongType()),
+                ]
+            )
+            removals = (
+                self.spark.read.schema(removal_schema)
+                .option("basePath", self.removals_path)
+                .parquet(*[f"{self.removals_path}/{ATTEMPT}={a}" for a in removal_attempts])
+                .where(F.col(REMOVED_IN) <= limit)
+                .select(*IDENTITY)
+            )
+            rows = rows.join(removals, on=IDENTITY, how="left_anti")
+        return rows
+
+    def read(self, snapshot_id: int | None = None) -> DataFrame:
+        """The table's rows now, or exactly as they stood at ``snapshot_id``."""
+        schema = self.schema(snapshot_id)
+        return self.versions(snapshot_id).select(*schema.fieldNames())
+
+    # -- writes -----------------------------------------------------------
+    def _next_seq(self, entries: list[LogEntry], requested: int | None) -> int:
+        last = max(e.log_seq for e in entries)
+        seq = requested if requested is not None else last + 1
+        if seq <= last:
+            raise ValueError(f"snapshot id {seq} must be greater than {last}")
+        return seq
+
+    @staticmethod
+    def _last_total(entries: list[LogEntry]) -> tuple[int | None, int]:
+        data = [e for e in entries if e.kind == "data"]
+        if not data:
+            return None, 0
+        return data[-1].snapshot_id, int(data[-1].total_rows or 0)
+
+    def _write_rows(self, df: DataFrame, attempt: str, partition_by: list[str]) -> None:
+        (
+            df.write.mode("errorifexists")
+            .partitionBy(ADDED_IN, *partition_by)
+            .parquet(f"{self.rows_path}/{ATTEMPT}={attempt}")
+        )
+
+    def _write_removals(self, df: DataFrame, attempt: str) -> None:
+        (
+            df.select(*IDENTITY, REMOVED_IN)
+            .write.mode("errorifexists")
+            .partitionBy(REMOVED_IN)
+            .parquet(f"{self.removals_path}/{ATTEMPT}={attempt}")
+        )
+
+    def append(self, df: DataFrame, snapshot_id: int | None = None) -> int:
+        """Insert ``df``'s rows (bound by position); returns the snapshot id."""
+        entries = self.entries()
+        seq = self._next_seq(entries, snapshot_id)
+        schema = [e.schema for e in entries if e.schema is not None][-1]
+        partition_by = entries[0].partition_by
+        attempt = uuid.uuid4().hex
+        obs = Observation(f"append-{attempt}")
+        rows = conform(df, schema).withColumns(
+            {
+                ORIGIN: F.lit(seq),
+                ROW_ID: F.monotonically_increasing_id(),
+                ADDED_IN: F.lit(seq),
+            }
+        )
+        self._write_rows(rows.observe(obs, F.count(F.lit(1)).alias("n")), attempt, partition_by)
+        added = int(obs.get["n"])
+        parent, total = self._last_total(entries)
+        self._write_log(
+            [
+                self._log_row(
+                    seq, "data", snapshot_id=seq, parent_id=parent, operation="append",
+                    added=added, removed=0, total=total + added, attempt=attempt,
+                    wrote_rows=True, wrote_removals=False,
+                )
+            ]
+        )
+        return seq
+
+    def delete(self, condition: Column | str, snapshot_id: int | None = None) -> int:
+        """Remove rows where ``condition`` is true (null keeps the row)."""
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        entries = self.entries()
+        seq = self._next_seq(entries, snapshot_id)
+        attempt = uuid.uuid4().hex
+        obs = Observation(f"delete-{attempt}")
+        matched = self.versions(upto_seq=seq - 1).where(F.coalesce(cond, F.lit(False)))
+        removals = matched.select(*IDENTITY).withColumn(REMOVED_IN, F.lit(seq))
+        self._write_removals(removals.observe(obs, F.count(F.lit(1)).alias("n")), attempt)
+        removed = int(obs.get["n"])
+        parent, total = self._last_total(entries)
+        self._write_log(
+            [
+                self._log_row(
+                    seq, "data", snapshot_id=seq, parent_id=parent, operation="delete",
+                    added=0, removed=removed, total=total - removed, attempt=attempt,
+                    wrote_rows=False, wrote_removals=True,
+                )
+            ]
+        )
+        return seq
+
+    def update(
+        self,
+        condition: Column | str,
+        assignments: dict[str, Column | str],
+        snapshot_id: int | None = None,
+    ) -> int:
+        """Assign new values to rows where ``condition`` is true.
+
+        Every assignment sees the old values. The matched versions are removed
+        and their changed copies added, in one snapshot.
+        """
+        cond = F.expr(condition) if isinstance(condition, str) else condition
+        entries = self.entries()
+        seq = self._next_seq(entries, snapshot_id)
+        schema = [e.schema for e in entries if e.schema is not None][-1]
+        partition_by = entries[0].partition_by
+        types = {f.name: f.dataType for f in schema.fields}
+        unknown = set(assignments) - set(types)
+        if unknown:
+            raise ValueError(f"unknown columns {sorted(unknown)}")
+        values = {
+            c: (F.expr(v) if isinstance(v, str) else v).cast(types[c]) for c, v in assignments.items()
+        }
+        attempt = uuid.uuid4().hex
+        matched = self.versions(upto_seq=seq - 1).where(F.coalesce(cond, F.lit(False)))
+        obs = Observation(f"update-{attempt}")
+        removals = matched.select(*IDENTITY).withColumn(REMOVED_IN, F.lit(seq))
+        self._write_removals(removals.observe(obs, F.count(F.lit(1)).alias("n")), attempt)
+        changed = matched.withColumns(values).withColumn(ADDED_IN, F.lit(seq))
+        self._write_rows(changed.select(*schema.fieldNames(), ORIGIN, ROW_ID, ADDED_IN), attempt, partition_by)
+        count = int(obs.get["n"])
+        parent, total = self._last_total(entries)
+        self._write_log(
+            [
+                self._log_row(
+                    seq, "data", snapshot_id=seq, parent_id=parent, operation="overwrite",
+                    added=count, removed=count, total=total, attempt=attempt,
+                    wrote_rows=True, wrote_removals=True,
+                )
+            ]
+        )
+        return seq
+
+    def add_column(self, name: str, data_type: T.DataType | str, seq: int | None = None) -> None:
+        """Add a nullable last column; no snapshot and no rewrite of any file."""
+        entries = self.entries()
+        schema = [e.schema for e in entries if e.schema is not None][-1]
+        if name in schema.fieldNames():
+            raise ValueError(f"column {name} exists")
+        dtype = T._parse_datatype_string(data_type) if isinstance(data_type, str) else data_type
+        new = T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])
+        self._write_log([self._log_row(self._next_seq(entries, seq), "schema", schema=new)])
+
+
+class Catalog:
+    """Namespaces and versioned tables under one root folder or URI."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _ns_path(self, namespace: str) -> str:
+        return f"{self.root}/{namespace}"
+
+    def namespace_exists(self, namespace: str) -> bool:
+        try:
+            self.spark.read.parquet(f"{self._ns_path(namespace)}/_namespace").limit(1).collect()
+            return True
+        except AnalysisException:
+            return False
+
+    def create_namespace(self, namespace: str, if_not_exists: bool = True) -> None:
+        """Create a namespace; with ``if_not_exists`` an existing one is kept."""
+        if self.namespace_exists(namespace):
+            if if_not_exists:
+                return
+            raise TableExists(namespace)
+        marker = self.spark.createDataFrame(
+            [(namespace, dt.datetime.now(dt.timezone.utc))], "namespace string, created_at timestamp"
+        )
+        marker.coalesce(1).write.mode("ignore").parquet(f"{self._ns_path(namespace)}/_namespace")
+
+    def table(self, namespace: str, name: str) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self._ns_path(namespace)}/{name}", namespace, name)
+
+    def create_table(
+        self,
+        namespace: str,
+        name: str,
+        schema: T.StructType,
+        partition_by: list[str] | None = None,
+        if_not_exists: bool = False,
+    ) -> VersionedTable:
+        """Create an empty typed table, optionally partitioned by column values."""
+        if not self.namespace_exists(namespace):
+            raise TableNotFound(f"namespace {namespace}")
+        table = self.table(namespace, name)
+        if table.exists():
+            if if_not_exists:
+                return table
+            raise TableExists(f"{namespace}.{name}")
+        parts = list(partition_by or [])
+        missing = set(parts) - set(schema.fieldNames())
+        if missing:
+            raise ValueError(f"partition columns {sorted(missing)} not in schema")
+        nullable = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
+        table._write_log([VersionedTable._log_row(0, "create", schema=nullable, partition_by=parts)])
+        return table
+
+    def list_tables(self, namespace: str) -> DataFrame:
+        """Tables of a namespace, shaped like ``SHOW TABLES``."""
+        shape = "namespace string, tableName string, isTemporary boolean"
+        try:
+            logs = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self._ns_path(namespace)}/*/log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], shape)
+        name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/log/[^/]+$", 1)
+        return (
+            logs.where(F.col("kind") == "create")
+            .select(F.lit(namespace).alias("namespace"), name.alias("tableName"), F.lit(False).alias("isTemporary"))
+            .distinct()
+        )
