@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from bookroll.operators import buckets, cleanse, profile, versions
 from bookroll.plans import person_tables
+from bookroll.plans import quarantine as quarantine_jobs
+from bookroll.session import fresh_folder
+from bookroll.sources import feed_lines
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,9 +62,10 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.load_counts(_feed(spark, folder))
 
 
-def cleanse_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed row with what the cleanse did to it."""
-    return cleanse.cleanse_audit(_feed(spark, folder))
+def cleanse_audit(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Every feed row with what the cleanse did to it; rows not kept are quarantined."""
+    target = quarantine or fresh_folder(spark, "cleanse-quarantine")
+    return quarantine_jobs.audit_feed(_feed(spark, folder), target)
 
 
 def lost_keys_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +100,6 @@ def _statements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 
 
 def _catalog_root(spark: SparkSession, root: str | None) -> str:
-    from bookroll.session import fresh_folder
-
     return root or fresh_folder(spark, "person-tables")
 
 
@@ -201,3 +203,28 @@ def duplicate_table_rows(spark: SparkSession, folder: str, root: str | None = No
     """Current masters rows stored more than once."""
     table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
     return person_tables.duplicate_rows(person_tables.with_extra_column(table.read()))
+
+
+# -- delivered files ------------------------------------------------------
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_lines")
+
+
+def feed_csv_typed_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed feed rows of every delivered data record, read permissively."""
+    return feed_lines.feed_rows(feed_lines.parse_delivery(_lines(spark, folder)))
+
+
+def feed_file_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered file: records, header conformity and failure counts."""
+    return feed_lines.file_summary(feed_lines.parse_delivery(_lines(spark, folder)))
+
+
+def feed_bad_lines(
+    spark: SparkSession, folder: str, quarantine: str | None = None, loaded: str | None = None
+) -> DataFrame:
+    """Quarantine failing delivered records and load the rest; returns the quarantine."""
+    q = quarantine or fresh_folder(spark, "feed-quarantine")
+    out = loaded or fresh_folder(spark, "feed-loaded")
+    quarantine_jobs.quarantine_delivery(_lines(spark, folder), q, out)
+    return quarantine_jobs.read_quarantine(spark, q)

@@ -6,11 +6,14 @@ A table is a change history under ``<root>/<namespace>/<table>/``:
     One row per commit: table creation, a schema change, or a data change
     (a *snapshot*). The log is append-only; each commit adds one file, and a
     commit becomes visible exactly when its file lands.
-``rows/_attempt=<id>/_added_in=<seq>/[partition dirs]/``
-    Row versions written by a commit. Each version carries its identity:
-    ``_origin`` (the commit that first inserted the row) and ``_row_id``.
-``removals/_attempt=<id>/_removed_in=<seq>/``
-    Identities ``(_added_in, _origin, _row_id)`` of versions a commit removed.
+``rows/_attempt=<id>/[partition dirs]/``
+    Row versions written by one write attempt (one commit, or all commits of
+    a replay). Each version carries ``_added_in`` (its commit) and its
+    identity: ``_origin`` (the commit that first inserted the row) and
+    ``_row_id``.
+``removals/_attempt=<id>/``
+    Identities ``(_added_in, _origin, _row_id)`` of removed versions, with
+    ``_removed_in``, the commit that removed them.
 
 The table at snapshot ``S`` is every version with ``_added_in <= S`` that no
 removal with ``_removed_in <= S`` names: one anti join, in the schema the log
@@ -340,17 +343,20 @@ class VersionedTable:
         return data[-1].snapshot_id, int(data[-1].total_rows or 0)
 
     def _write_rows(self, df: DataFrame, attempt: str, partition_by: list[str]) -> None:
+        # Rebalanced so that each attempt writes a few files of sensible size
+        # per partition value, however many commits the attempt holds.
         (
-            df.write.mode("errorifexists")
-            .partitionBy(ADDED_IN, *partition_by)
+            df.hint("rebalance", *partition_by)
+            .write.mode("errorifexists")
+            .partitionBy(*partition_by)
             .parquet(f"{self.rows_path}/{ATTEMPT}={attempt}")
         )
 
     def _write_removals(self, df: DataFrame, attempt: str) -> None:
         (
             df.select(*IDENTITY, REMOVED_IN)
+            .hint("rebalance")
             .write.mode("errorifexists")
-            .partitionBy(REMOVED_IN)
             .parquet(f"{self.removals_path}/{ATTEMPT}={attempt}")
         )
 
