@@ -89,3 +89,13 @@ b AS ({_murmur3_bucket_sql("SELECT DISTINCT k FROM clean")})
 SELECT b.hash_partition, count(*) AS records, count(DISTINCT clean.k) AS books
 FROM clean JOIN b USING (k) GROUP BY b.hash_partition
 """
+
+# Master records with their bucket, as the bucketed layout stores them.
+BUCKETED_MASTERS_SQL = f"""
+WITH clean AS (
+  SELECT * EXCLUDE (rn) REPLACE (CAST(NLD_ID AS VARCHAR) AS NLD_ID, trim(SO_SO_BHXH, ' ') AS SO_SO_BHXH),
+         CAST(1 AS INTEGER) AS rank
+  FROM ({_CLEAN_SQL})),
+b AS ({_murmur3_bucket_sql("SELECT DISTINCT SO_SO_BHXH AS k FROM clean")})
+SELECT clean.*, b.hash_partition FROM clean JOIN b ON b.k = clean.SO_SO_BHXH
+"""

@@ -247,3 +247,5 @@ FROM (SELECT *, {_NEWEST_FIRST_SQL} AS rn FROM insurance_feed)
 WHERE rn = 1 AND NLD_ID IS NOT NULL AND SO_SO_BHXH IS NOT NULL
 GROUP BY 1 HAVING count(*) >= 2
 """
+
+FEED_SQL = "SELECT * FROM insurance_feed"

@@ -63,6 +63,14 @@ def applied_cuts(spark: SparkSession, log_path: str) -> set[str]:
     return {r[0] for r in log.select("cut").distinct().collect()}
 
 
+def _read_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The key state, or an empty one before the first load."""
+    try:
+        return read_parquet(spark, state_path, KEY_STATE_SCHEMA)
+    except AnalysisException:
+        return spark.createDataFrame([], KEY_STATE_SCHEMA)
+
+
 def refresh_bucketed_masters(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -85,7 +93,7 @@ def refresh_bucketed_masters(
     touched = sorted(r[0] for r in per_bucket)
     arrived_rows = sum(r[1] for r in per_bucket)
     if touched:
-        old = read_parquet(spark, state_path, KEY_STATE_SCHEMA).where(F.col(BUCKET).isin(touched))
+        old = _read_state(spark, state_path).where(F.col(BUCKET).isin(touched))
         merged = latest_per_key(old.unionByName(arrived)).checkpoint(eager=True)
         replace_partitions(merged, state_path, BUCKET)
         masters = masters_from_state(merged)
