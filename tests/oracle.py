@@ -41,15 +41,22 @@ def bag(rows) -> Counter:
     return Counter(tuple(canonical(v) for v in row) for row in rows)
 
 
-def compare(df: DataFrame, sql: str, folder: str) -> tuple[bool, str]:
-    """Same columns (by name, in order) and the same bag of rows."""
+def compare(df: DataFrame, sql: str, folder: str, columns: list[str] | None = None) -> tuple[bool, str]:
+    """Same columns (by name, in order) and the same bag of rows.
+
+    With ``columns``, only those columns are compared (for results where
+    rows tied in the ordering may legitimately differ elsewhere).
+    """
     con = duck(folder)
     rel = con.sql(sql)
     names = list(rel.columns)
-    got_rows = df.collect()
-    want_rows = rel.fetchall()
     if names != df.columns:
         return False, f"columns differ: spark {df.columns} vs sql {names}"
+    if columns:
+        df = df.select(*columns)
+        rel = rel.select(*columns)
+    got_rows = df.collect()
+    want_rows = rel.fetchall()
     got, want = bag(got_rows), bag(want_rows)
     if got == want:
         return True, f"{len(got_rows)} rows match"
