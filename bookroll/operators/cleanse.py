@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import trim_spaces, worker_id_text
-from bookroll.operators.versions import latest_per_key, newest_first, with_version_rank
+from bookroll.operators.versions import latest_per_key, newest_first, rank_versions
 from bookroll.schemas import FEED_COLUMNS, KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
 
 
@@ -167,9 +167,13 @@ def trimmed_key_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
-def version_rank(feed: DataFrame) -> DataFrame:
-    """Every feed row numbered within its stored key, newest first."""
-    return with_version_rank(feed.select(RECORD_ID, KEY, VERSION_TIME)).select(
+def version_rank(feed: DataFrame, heavy_rows: int = 1_000_000) -> DataFrame:
+    """Every feed row numbered within its stored key, newest first.
+
+    Keys with more than ``heavy_rows`` versions are ranked over several tasks
+    (see :func:`~bookroll.operators.versions.rank_versions`).
+    """
+    return rank_versions(feed.select(RECORD_ID, KEY, VERSION_TIME), heavy_rows=heavy_rows).select(
         RECORD_ID, KEY, VERSION_TIME, RANK
     )
 

@@ -64,3 +64,60 @@ def latest_per_key(
     """
     ranked = with_version_rank(df, keys, RANK, time_col, id_col).where(F.col(RANK) == 1)
     return ranked if keep_rank else ranked.drop(RANK)
+
+
+def rank_versions(
+    df: DataFrame,
+    key: str = KEY,
+    rank_col: str = RANK,
+    heavy_rows: int = 1_000_000,
+    slices: int = 64,
+    time_col: str = VERSION_TIME,
+    id_col: str = RECORD_ID,
+) -> DataFrame:
+    """Exact newest-first position of every row within its key, skew-proof.
+
+    Keys with at most ``heavy_rows`` rows are ranked by an ordinary window.
+    A heavier key (at most ``rows / heavy_rows`` of them, so the list is small
+    enough to broadcast) is cut into ``slices`` time ranges at approximate
+    quantiles of its version times; each range is ranked in its own task and
+    shifted by the number of the key's rows in newer ranges. Rows with equal
+    times always share a range, and null times form the last one, so the
+    numbering equals the plain window's.
+    """
+
+    def same_key(left: DataFrame, right: DataFrame) -> Column:
+        return left[key].eqNullSafe(right["_hk"])
+
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = F.broadcast(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")))
+
+    light = df.join(heavy, same_key(df, heavy), "left_anti")
+    light = with_version_rank(light, [key], rank_col, time_col, id_col)
+
+    hot = df.join(heavy, same_key(df, heavy), "left_semi")
+    micros = F.unix_micros(F.col(time_col))
+    cuts = [i / slices for i in range(1, slices)]
+    bounds = F.broadcast(
+        hot.groupBy(key)
+        .agg(F.percentile_approx(micros, cuts, 10_000).alias("_bounds"))
+        .withColumnRenamed(key, "_hk")
+    )
+    sliced = hot.join(bounds, same_key(hot, bounds)).drop("_hk")
+    older_than = F.size(F.filter("_bounds", lambda b: b < micros))
+    sliced = sliced.withColumn(
+        "_slice", F.when(micros.isNull(), F.lit(slices)).otherwise(F.lit(slices - 1) - older_than)
+    ).drop("_bounds")
+    local = Window.partitionBy(key, "_slice").orderBy(*newest_first(time_col, id_col))
+    sliced = sliced.withColumn("_local", F.row_number().over(local))
+    sizes = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(
+        sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+        .select(F.col(key).alias("_hk"), F.col("_slice").alias("_hs"), "_offset")
+    )
+    ranked = sliced.join(
+        offsets, sliced[key].eqNullSafe(offsets["_hk"]) & (sliced["_slice"] == offsets["_hs"])
+    )
+    ranked = ranked.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
+    return light.unionByName(ranked.select(*df.columns, rank_col))

@@ -115,3 +115,23 @@ def test_null_profile_counts_nulls_not_blanks(spark):
     assert len(prof) == len(FEED_COLUMNS)
     assert prof["SO_SO_BHXH"].null_rows == 1 and prof["SO_SO_BHXH"].position == 3
     assert prof["CREATED_AT"].null_rows == 2 and prof["ID"].total_rows == len(dirty_feed.ROWS)
+
+
+def test_heavy_keys_are_ranked_exactly_across_slices(spark, data_dir):
+    import os
+
+    from tests.oracle import compare
+
+    folder = os.path.join(data_dir, "sf0.01")
+    feed = spark.read.parquet(os.path.join(folder, "insurance_feed.parquet"))
+    for heavy_rows, slices in ((20, 4), (5, 64)):
+        ranked = cleanse.version_rank(feed, heavy_rows=heavy_rows)
+        ok, message = compare(ranked, cleanse.VERSION_RANK_SQL, folder)
+        assert ok, message
+
+
+def test_heavy_null_key_group_is_ranked(spark):
+    extra = [(100 + i, 1, None, dirty_feed.D1 if i % 2 else None) for i in range(30)]
+    plain = {r.ID: r.rank for r in cleanse.version_rank(dirty_feed.feed(spark, extra)).collect()}
+    split = {r.ID: r.rank for r in cleanse.version_rank(dirty_feed.feed(spark, extra), heavy_rows=3).collect()}
+    assert plain == split
