@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -96,9 +96,10 @@ def refresh_bucketed_masters(
         old = _read_state(spark, state_path).where(F.col(BUCKET).isin(touched))
         merged = latest_per_key(old.unionByName(arrived)).checkpoint(eager=True)
         replace_partitions(merged, state_path, BUCKET)
-        masters = masters_from_state(merged)
+        seen = Observation(f"refresh-{cut}")
+        masters = masters_from_state(merged).observe(seen, F.collect_set(BUCKET).alias("buckets"))
         replace_partitions(masters, output_path, BUCKET)
-        kept = {r[0] for r in masters.select(BUCKET).distinct().collect()}
+        kept = set(seen.get["buckets"] or [])
         empty = spark.createDataFrame([], BUCKETED_MASTER_SCHEMA).drop(BUCKET)
         for bucket in sorted(set(touched) - kept):
             empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{BUCKET}={bucket}")
