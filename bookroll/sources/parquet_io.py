@@ -22,10 +22,12 @@ def overwrite_partitioned(
     new rows go too. The rows are rebalanced on ``column`` first, so each
     value's rows are written by one task (one file per directory); adaptive
     execution splits a directory that grows too large over several tasks and
-    merges small ones, which keeps file sizes even at any scale.
+    merges small ones, which keeps file sizes even at any scale. Sorting each
+    task's rows by the value lets the writer keep one file open at a time.
     """
     (
         df.hint("rebalance", column)
+        .sortWithinPartitions(column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .options(**store_options(store))
@@ -41,6 +43,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """
     (
         df.hint("rebalance", column)
+        .sortWithinPartitions(column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)

@@ -345,8 +345,11 @@ class VersionedTable:
     def _write_rows(self, df: DataFrame, attempt: str, partition_by: list[str]) -> None:
         # Rebalanced so that each attempt writes a few files of sensible size
         # per partition value, however many commits the attempt holds.
+        ordered = df.hint("rebalance", *partition_by)
+        if partition_by:
+            ordered = ordered.sortWithinPartitions(*partition_by)
         (
-            df.hint("rebalance", *partition_by)
+            ordered
             .write.mode("errorifexists")
             .partitionBy(*partition_by)
             .parquet(f"{self.rows_path}/{ATTEMPT}={attempt}")
