@@ -228,3 +228,15 @@ def feed_bad_lines(
     out = loaded or fresh_folder(spark, "feed-loaded")
     quarantine_jobs.quarantine_delivery(_lines(spark, folder), q, out)
     return quarantine_jobs.read_quarantine(spark, q)
+
+
+# -- further reports ------------------------------------------------------
+def worker_book_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Workers whose master records carry several distinct book numbers."""
+    return cleanse.worker_book_conflicts(_feed(spark, folder))
+
+
+def province_profile(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows, books, sexes and ages per province of masters_partitioned."""
+    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
+    return person_tables.province_profile(_partitioned(cat))

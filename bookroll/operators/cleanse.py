@@ -253,3 +253,33 @@ GROUP BY 1 HAVING count(*) >= 2
 """
 
 FEED_SQL = "SELECT * FROM insurance_feed"
+
+
+def worker_book_conflicts(feed: DataFrame) -> DataFrame:
+    """Workers whose master records carry two or more distinct book numbers.
+
+    Such workers are likely registered twice. Books are counted exactly with
+    a two-level aggregation (worker and book first), so a worker id shared by
+    many books (a placeholder) is pre-aggregated in every task and never
+    gathers its books in one place.
+    """
+    masters = cleanse_masters(feed).select(WORKER, KEY)
+    per_book = masters.groupBy(WORKER, KEY).agg(F.count(F.lit(1)).alias("n"))
+    return (
+        per_book.groupBy(WORKER)
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("books"),
+            F.sum("n").cast("long").alias("records"),
+            F.min(KEY).alias("first_book"),
+            F.max(KEY).alias("last_book"),
+        )
+        .where(F.col("books") >= 2)
+    )
+
+
+WORKER_BOOK_CONFLICTS_SQL = f"""
+SELECT NLD_ID, count(DISTINCT SO_SO_BHXH) AS books, count(*) AS records,
+       min(SO_SO_BHXH) AS first_book, max(SO_SO_BHXH) AS last_book
+FROM ({CLEANSE_MASTERS_SQL})
+GROUP BY NLD_ID HAVING count(DISTINCT SO_SO_BHXH) >= 2
+"""

@@ -135,3 +135,35 @@ def partition_rows(table: VersionedTable, province: int) -> DataFrame:
 def partition_row_counts(table: VersionedTable) -> DataFrame:
     """Current rows per province partition, null included."""
     return table.read().groupBy("MA_TINH").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+
+
+def province_profile(table: VersionedTable) -> DataFrame:
+    """Per province of the current rows: rows, books, sexes and ages.
+
+    Sex counts use the stored code as given ('M', 'F', anything else);
+    ages outside 0..120 are counted as implausible and left out of the
+    age figures.
+    """
+    rows = table.read()
+    plausible = F.col("TUOI").between(0, 120)
+    per_book = rows.groupBy("MA_TINH", "SO_SO_BHXH").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("GIOI_TINH") == "F", 1)).alias("_f"),
+        F.count(F.when(F.col("GIOI_TINH") == "M", 1)).alias("_m"),
+        F.count(F.when(plausible, 1)).alias("_aged"),
+        F.sum(F.when(plausible, F.col("TUOI"))).alias("_age_sum"),
+        F.min(F.when(plausible, F.col("TUOI"))).alias("_age_min"),
+        F.max(F.when(plausible, F.col("TUOI"))).alias("_age_max"),
+        F.count(F.when(F.col("TUOI").isNotNull() & ~plausible, 1)).alias("_odd_age"),
+    )
+    return per_book.groupBy("MA_TINH").agg(
+        F.sum("_n").cast("long").alias("rows"),
+        F.count(F.col("SO_SO_BHXH")).cast("long").alias("books"),
+        F.sum("_f").cast("long").alias("women"),
+        F.sum("_m").cast("long").alias("men"),
+        (F.sum("_n") - F.sum("_f") - F.sum("_m")).cast("long").alias("other_sex"),
+        F.min("_age_min").alias("min_age"),
+        F.max("_age_max").alias("max_age"),
+        (F.sum("_age_sum") / F.sum("_aged")).alias("mean_age"),
+        F.sum("_odd_age").cast("long").alias("implausible_ages"),
+    )

@@ -21,6 +21,7 @@ CASES = {
     "lost_keys_report": (jobs.lost_keys_report, cleanse.LOST_KEYS_REPORT_SQL),
     "trimmed_key_collisions": (jobs.trimmed_key_collisions, cleanse.TRIMMED_KEY_COLLISIONS_SQL),
     "hash_bucket": (jobs.hash_bucket, buckets.KEY_BUCKETS_SQL),
+    "worker_book_conflicts": (jobs.worker_book_conflicts, cleanse.WORKER_BOOK_CONFLICTS_SQL),
     "bucket_sizes": (jobs.bucket_sizes, buckets.BUCKET_SIZES_SQL),
 }
 

@@ -177,3 +177,18 @@ def test_duplicates_and_preview(spark):
     assert dups == {"BH000001": 2, "BH000002": 2}
     preview = person_tables.sorted_preview(rows, 3).collect()
     assert preview[0].HO_TEN is None and [r.HO_TEN for r in preview[1:]] == ["Hoang Van E", "Le Van C"]
+
+
+def test_province_profile(spark, folder):
+    cat = Catalog(spark, folder)
+    cat.create_namespace("bhxh")
+    p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
+    # Made-up rows: one implausible age, one unknown sex code, a repeated book.
+    extra = [("BH000009", "X", "x", "01", 130), ("BH000001", "Nguyen Van A", "M", "01", 30)]
+    p.append(spark.createDataFrame(FIRST + SECOND + extra, MASTERS_TABLE_SCHEMA))
+    prof = {r.MA_TINH: r for r in person_tables.province_profile(p).collect()}
+    one = prof[1]
+    assert (one.rows, one.books, one.women, one.men, one.other_sex) == (4, 3, 1, 2, 1)
+    assert (one.min_age, one.max_age, one.implausible_ages) == (25, 30, 1)
+    assert abs(one.mean_age - (30 + 25 + 30) / 3) < 1e-9
+    assert sum(r.rows for r in prof.values()) == 9
