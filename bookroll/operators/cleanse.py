@@ -80,13 +80,14 @@ def load_counts(feed: DataFrame) -> DataFrame:
 
 
 def _first_flags(feed: DataFrame, salts: int) -> DataFrame:
-    """Tag each row with whether it is its stored key's first, newest-first.
+    """Tag each row of a non-null key with whether it is the key's first.
 
     Two levels keep a heavy key apart: rows are ranked inside ``(key, salt)``
     groups, then only the per-salt leaders (at most ``salts`` per key) are
     ranked against each other. The salt is a hash of the whole row, so exact
-    repeats share a salt and still get distinct positions. Exactly one row of
-    each key ends up first.
+    repeats share a salt and still get distinct positions; exactly one row of
+    each key ends up first. The leaders are joined back on ``(key, salt)``,
+    the partitioning the rows already have, so the rows shuffle once.
     """
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in feed.columns]), F.lit(salts))
     local = Window.partitionBy(KEY, "_salt").orderBy(*newest_first())
@@ -96,14 +97,10 @@ def _first_flags(feed: DataFrame, salts: int) -> DataFrame:
     winners = (
         leaders.withColumn("_global", F.row_number().over(across))
         .where(F.col("_global") == 1)
-        .select(F.col(KEY).alias("_wkey"), F.col("_salt").alias("_wsalt"))
+        .select(KEY, "_salt", F.lit(True).alias("_winner"))
     )
-    joined = tagged.join(
-        winners,
-        on=[tagged[KEY].eqNullSafe(winners["_wkey"]), tagged["_salt"] == winners["_wsalt"]],
-        how="left",
-    )
-    first = (F.col("_local") == 1) & F.col("_wsalt").isNotNull()
+    joined = tagged.join(winners, on=[KEY, "_salt"], how="left")
+    first = (F.col("_local") == 1) & F.coalesce(F.col("_winner"), F.lit(False))
     return joined.select(*feed.columns, first.alias("_first"))
 
 
@@ -114,14 +111,14 @@ def cleanse_audit(feed: DataFrame, salts: int = 16) -> DataFrame:
     (newest but without worker id) or ``kept``. The kept rows are exactly the
     rows the cleanse keeps.
     """
-    flagged = _first_flags(feed.select(RECORD_ID, KEY, VERSION_TIME, WORKER), salts)
+    rows = feed.select(RECORD_ID, KEY, VERSION_TIME, WORKER)
+    flagged = _first_flags(rows.where(F.col(KEY).isNotNull()), salts)
     outcome = (
-        F.when(F.col(KEY).isNull(), "null_key")
-        .when(~F.col("_first"), "superseded")
-        .when(F.col(WORKER).isNull(), "missing_worker")
-        .otherwise("kept")
+        F.when(~F.col("_first"), "superseded").when(F.col(WORKER).isNull(), "missing_worker").otherwise("kept")
     )
-    return flagged.select(RECORD_ID, KEY, VERSION_TIME, outcome.alias("outcome"))
+    keyed = flagged.select(RECORD_ID, KEY, VERSION_TIME, outcome.alias("outcome"))
+    unkeyed = rows.where(F.col(KEY).isNull()).select(RECORD_ID, KEY, VERSION_TIME, F.lit("null_key").alias("outcome"))
+    return keyed.unionByName(unkeyed)
 
 
 def lost_keys_report(feed: DataFrame) -> DataFrame:
