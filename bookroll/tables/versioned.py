@@ -123,6 +123,20 @@ def text_to(value: Column, data_type: T.DataType) -> Column:
     return value.try_cast(data_type)
 
 
+def _literal_type(rows: list[tuple], i: int) -> T.DataType:
+    """Spark type for the i-th literal of each row: text, integer or decimal."""
+    values = [r[i] for r in rows if i < len(r) and r[i] is not None]
+    if values and all(isinstance(v, bool) for v in values):
+        return T.BooleanType()
+    if values and all(isinstance(v, int) and not isinstance(v, bool) for v in values):
+        return T.LongType()
+    if values and all(isinstance(v, (int, float)) and not isinstance(v, bool) for v in values):
+        return T.DoubleType()
+    if values and all(isinstance(v, dt.datetime) for v in values):
+        return T.TimestampType()
+    return T.StringType()
+
+
 @dataclass(frozen=True)
 class LogEntry:
     log_seq: int
@@ -392,6 +406,33 @@ class VersionedTable:
         )
         return seq
 
+    def insert_values(self, rows: list[tuple], snapshot_id: int | None = None) -> int:
+        """Insert literal rows, bound by position like ``INSERT ... VALUES``.
+
+        Values are converted to the column types as in :meth:`append`
+        (``'01'`` into a number column gives 1).
+        """
+        schema = self.schema()
+        width = max((len(r) for r in rows), default=0)
+        if width > len(schema.fields):
+            raise ValueError(f"{width} values for {len(schema.fields)} columns")
+        names = [f"_{i}" for i in range(width)]
+        literal = T.StructType(
+            [T.StructField(n, _literal_type(rows, i), True) for i, n in enumerate(names)]
+        )
+        padded = [
+            tuple(
+                str(v) if v is not None and isinstance(literal.fields[i].dataType, T.StringType) else v
+                for i, v in enumerate(tuple(r) + (None,) * (width - len(r)))
+            )
+            for r in rows
+        ]
+        return self.append(self.spark.createDataFrame(padded, literal), snapshot_id)
+
+    def create_view(self, name: str, snapshot_id: int | None = None) -> None:
+        """Expose the table (now, or at a snapshot) to SQL as a temporary view."""
+        self.read(snapshot_id).createOrReplaceTempView(name)
+
     def delete(self, condition: Column | str, snapshot_id: int | None = None) -> int:
         """Remove rows where ``condition`` is true (null keeps the row)."""
         cond = F.expr(condition) if isinstance(condition, str) else condition

@@ -192,3 +192,16 @@ def test_province_profile(spark, folder):
     assert (one.min_age, one.max_age, one.implausible_ages) == (25, 30, 1)
     assert abs(one.mean_age - (30 + 25 + 30) / 3) < 1e-9
     assert sum(r.rows for r in prof.values()) == 9
+
+
+def test_inline_values_and_sql_view(spark, folder):
+    cat = Catalog(spark, folder)
+    cat.create_namespace("bhxh")
+    p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
+    snap = p.insert_values([("BH1", "An", "M", "01", 30), ("BH2", "Binh", "F", 2, 41), ("BH3", "Chi", "F")])
+    p.create_view("masters_now")
+    rows = {r.SO_SO_BHXH: r for r in spark.sql("SELECT * FROM masters_now ORDER BY SO_SO_BHXH").collect()}
+    assert rows["BH1"].MA_TINH == 1 and rows["BH2"].MA_TINH == 2 and rows["BH3"].MA_TINH is None
+    assert rows["BH3"].TUOI is None
+    p.create_view("masters_then", snap)
+    assert spark.sql("SELECT count(*) FROM masters_then").first()[0] == 3
