@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bookroll.operators import buckets, cleanse, profile, versions
 from bookroll.plans import person_tables
+from bookroll.schemas import FEED_COLUMNS
 from bookroll.plans import quarantine as quarantine_jobs
 from bookroll.session import fresh_folder
 from bookroll.sources import feed_lines
@@ -240,3 +241,6 @@ def province_profile(spark: SparkSession, folder: str, root: str | None = None)
     """Rows, books, sexes and ages per province of masters_partitioned."""
     cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
     return person_tables.province_profile(_partitioned(cat))
+
+
+FEED_NULL_PROFILE_SQL = profile.null_profile_sql("insurance_feed", FEED_COLUMNS)

@@ -28,3 +28,13 @@ def null_profile(df: DataFrame) -> DataFrame:
         ]
     )
     return counts.select(F.inline(entries), F.col("__total").cast("long").alias("total_rows"))
+
+
+def null_profile_sql(table: str, columns: list[str]) -> str:
+    """Reference SQL (DuckDB) for :func:`null_profile` over ``table``."""
+    parts = [
+        f"SELECT '{c}' AS column_name, {i + 1} AS position, "
+        f"count(*) - count(\"{c}\") AS null_rows, count(*) AS total_rows FROM {table}"
+        for i, c in enumerate(columns)
+    ]
+    return "\nUNION ALL\n".join(parts)

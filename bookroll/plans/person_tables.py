@@ -167,3 +167,95 @@ def province_profile(table: VersionedTable) -> DataFrame:
         (F.sum("_age_sum") / F.sum("_aged")).alias("mean_age"),
         F.sum("_odd_age").cast("long").alias("implausible_ages"),
     )
+
+
+# Reference SQL (DuckDB, over views master_batches and master_changes) for the
+# rows of a person table after its statements, stated per inserted row: a row
+# survives unless a later delete names its key, and each column takes the
+# value of the last later update naming its key, else the inserted value.
+_VALUE_COLUMNS = ["HO_TEN", "GIOI_TINH", "MA_TINH", "TUOI", EXTRA_COLUMN]
+
+
+def _sql_integer(expr: str, kind: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(trim({expr}, ' '), '[+-]?[0-9]+') "
+        f"THEN TRY_CAST(trim({expr}, ' ') AS {kind}) END"
+    )
+
+
+def person_rows_sql(table: str, ops: tuple[str, ...] | None = None, upto: str | None = None) -> str:
+    """Rows of ``table`` after its statements (optionally only ``ops``, up to a change id)."""
+    numeric = table == PARTITIONED
+    kinds = {"MA_TINH": "BIGINT" if numeric else None, "TUOI": "INTEGER"}
+    op_filter = f" AND op IN ({', '.join(repr(o) for o in ops)})" if ops else ""
+    upto_filter = f" AND change_id <= ({upto})" if upto else ""
+
+    def convert(expr: str, col: str) -> str:
+        return _sql_integer(expr, kinds[col]) if kinds.get(col) else expr
+
+    picks = []
+    for col in _VALUE_COLUMNS:
+        inserted = "CAST(NULL AS VARCHAR)" if col == EXTRA_COLUMN else convert(f"i.{col}", col) if col == "MA_TINH" else f"i.{col}"
+        picks.append(
+            f"CASE WHEN u_{col}.rid IS NOT NULL THEN {convert(f'u_{col}.new_value', col)} ELSE {inserted} END AS {col}"
+        )
+    joins = "\n".join(
+        f"LEFT JOIN latest u_{c} ON u_{c}.rid = i.rid AND u_{c}.column_name = '{c}'" for c in _VALUE_COLUMNS
+    )
+    return f"""
+WITH ch AS (SELECT * FROM master_changes WHERE table_name = '{table}'{op_filter}{upto_filter}),
+ins AS (SELECT row_number() OVER () AS rid, c.change_id AS a, b.SO_SO_BHXH, b.HO_TEN, b.GIOI_TINH, b.MA_TINH, b.TUOI
+        FROM master_batches b JOIN ch c ON c.op = 'append' AND c.batch_no = b.batch_no),
+added AS (SELECT min(change_id) AS added_at FROM ch WHERE op = 'add_column' AND column_name = '{EXTRA_COLUMN}'),
+upd AS (SELECT i.rid, u.column_name, u.new_value,
+               row_number() OVER (PARTITION BY i.rid, u.column_name ORDER BY u.change_id DESC) AS k
+        FROM ins i JOIN ch u ON u.op = 'update' AND u.match_key = i.SO_SO_BHXH AND u.change_id > i.a
+        WHERE u.column_name IN ('HO_TEN', 'GIOI_TINH', 'MA_TINH', 'TUOI')
+           OR (u.column_name = '{EXTRA_COLUMN}' AND u.change_id > (SELECT added_at FROM added))),
+latest AS (SELECT * FROM upd WHERE k = 1)
+SELECT i.SO_SO_BHXH, {', '.join(picks)}
+FROM ins i
+{joins}
+WHERE NOT EXISTS (SELECT 1 FROM ch d WHERE d.op = 'delete' AND d.match_key = i.SO_SO_BHXH AND d.change_id > i.a)
+"""
+
+
+def _five(sql: str) -> str:
+    return f"SELECT SO_SO_BHXH, HO_TEN, GIOI_TINH, MA_TINH, TUOI FROM ({sql})"
+
+
+_SIX = "SO_SO_BHXH, HO_TEN, GIOI_TINH, MA_TINH, TUOI, NGHE_NGHIEP"
+_FIRST_SCHEMA_CHANGE = (
+    f"SELECT coalesce(min(change_id), 9223372036854775807) FROM master_changes "
+    f"WHERE table_name = '{MASTERS}' AND op = 'add_column'"
+)
+_LAST_BEFORE_CHANGE = (
+    f"SELECT max(change_id) FROM master_changes WHERE table_name = '{MASTERS}' "
+    f"AND op IN ('append', 'delete', 'update') AND change_id < ({_FIRST_SCHEMA_CHANGE})"
+)
+_SNAPSHOTS = f"master_changes WHERE table_name = '{MASTERS}' AND op IN ('append', 'delete', 'update')"
+
+MASTER_CHANGE_REPLAY_SQL = f"""
+SELECT 'masters' AS table_name, {_SIX} FROM ({person_rows_sql(MASTERS)})
+UNION ALL
+SELECT 'masters_partitioned', SO_SO_BHXH, HO_TEN, GIOI_TINH, CAST(MA_TINH AS VARCHAR), TUOI, NGHE_NGHIEP
+FROM ({person_rows_sql(PARTITIONED)})
+"""
+TABLE_APPEND_SQL = _five(person_rows_sql(MASTERS, ("append",)))
+TABLE_DELETE_SQL = _five(person_rows_sql(MASTERS, ("append", "delete")))
+TABLE_UPDATE_SQL = f"SELECT {_SIX} FROM ({person_rows_sql(MASTERS, ('append', 'update', 'add_column'))})"
+TABLE_ADD_COLUMN_SQL = f"SELECT {_SIX} FROM ({person_rows_sql(MASTERS, ('append', 'add_column'))})"
+TABLE_TIME_TRAVEL_SQL = _five(person_rows_sql(MASTERS, upto=_LAST_BEFORE_CHANGE))
+PARTITIONED_TABLE_BUILD_SQL = _five(person_rows_sql(PARTITIONED, ("append",)))
+PARTITION_FILTER_READ_SQL = f"{_five(person_rows_sql(PARTITIONED))} WHERE MA_TINH = 1"
+PARTITION_ROW_COUNTS_SQL = f"SELECT MA_TINH, count(*) AS rows FROM ({person_rows_sql(PARTITIONED)}) GROUP BY MA_TINH"
+DUPLICATE_TABLE_ROWS_SQL = (
+    f"SELECT {_SIX}, count(*) AS copies FROM ({person_rows_sql(MASTERS)}) GROUP BY ALL HAVING count(*) >= 2"
+)
+SNAPSHOT_DIFF_SQL = f"""
+WITH a AS (SELECT {_SIX}, -1 AS d FROM ({person_rows_sql(MASTERS, upto=f'SELECT min(change_id) FROM {_SNAPSHOTS}')})),
+b AS (SELECT {_SIX}, 1 AS d FROM ({person_rows_sql(MASTERS, upto=f'SELECT max(change_id) FROM {_SNAPSHOTS}')})),
+net AS (SELECT {_SIX}, sum(d) AS d FROM (SELECT * FROM a UNION ALL SELECT * FROM b) GROUP BY ALL HAVING sum(d) <> 0)
+SELECT CASE WHEN d > 0 THEN 'added' ELSE 'removed' END AS change, {_SIX}
+FROM net, range(CAST(abs(d) AS BIGINT)) AS copies(n)
+"""

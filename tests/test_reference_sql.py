@@ -8,6 +8,7 @@ import pytest
 
 from bookroll import jobs
 from bookroll.operators import buckets, cleanse
+from bookroll.plans import person_tables
 from tests.oracle import compare
 
 CASES = {
@@ -22,6 +23,7 @@ CASES = {
     "trimmed_key_collisions": (jobs.trimmed_key_collisions, cleanse.TRIMMED_KEY_COLLISIONS_SQL),
     "hash_bucket": (jobs.hash_bucket, buckets.KEY_BUCKETS_SQL),
     "worker_book_conflicts": (jobs.worker_book_conflicts, cleanse.WORKER_BOOK_CONFLICTS_SQL),
+    "feed_null_profile": (jobs.feed_null_profile, jobs.FEED_NULL_PROFILE_SQL),
     "bucket_sizes": (jobs.bucket_sizes, buckets.BUCKET_SIZES_SQL),
 }
 
@@ -47,3 +49,26 @@ def test_odd_tables_match_reference_sql(spark, data_dir):
         tie_free = [c for c in ("ID", "SO_SO_BHXH", "CREATED_AT", "rank") if c in df.columns]
         ok, message = compare(df, sql, folder, tie_free if "ID" in df.columns else None)
         assert ok, f"{name}: {message}"
+
+
+TABLE_CASES = {
+    "master_change_replay": (jobs.master_change_replay, person_tables.MASTER_CHANGE_REPLAY_SQL),
+    "table_append": (jobs.table_append, person_tables.TABLE_APPEND_SQL),
+    "table_delete": (jobs.table_delete, person_tables.TABLE_DELETE_SQL),
+    "table_update": (jobs.table_update, person_tables.TABLE_UPDATE_SQL),
+    "table_add_column": (jobs.table_add_column, person_tables.TABLE_ADD_COLUMN_SQL),
+    "table_time_travel": (jobs.table_time_travel, person_tables.TABLE_TIME_TRAVEL_SQL),
+    "partitioned_table_build": (jobs.partitioned_table_build, person_tables.PARTITIONED_TABLE_BUILD_SQL),
+    "partition_filter_read": (jobs.partition_filter_read, person_tables.PARTITION_FILTER_READ_SQL),
+    "partition_row_counts": (jobs.partition_row_counts, person_tables.PARTITION_ROW_COUNTS_SQL),
+    "duplicate_table_rows": (jobs.duplicate_table_rows, person_tables.DUPLICATE_TABLE_ROWS_SQL),
+    "snapshot_diff": (jobs.snapshot_diff, person_tables.SNAPSHOT_DIFF_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TABLE_CASES))
+def test_person_tables_match_reference_sql(spark, data_dir, name):
+    job, sql = TABLE_CASES[name]
+    folder = os.path.join(data_dir, "sf0.01")
+    ok, message = compare(job(spark, folder), sql, folder)
+    assert ok, message
