@@ -28,12 +28,15 @@ TABLES = {
 }
 
 
-def create_person_tables(catalog: Catalog) -> dict[str, VersionedTable]:
-    """Create the namespace and both tables unless they exist."""
+def create_person_tables(
+    catalog: Catalog, tables: tuple[str, ...] = (MASTERS, PARTITIONED)
+) -> dict[str, VersionedTable]:
+    """Create the namespace and the tables unless they exist."""
     catalog.create_namespace(NAMESPACE, if_not_exists=True)
     return {
         name: catalog.create_table(NAMESPACE, name, schema, partition_by=parts, if_not_exists=True)
         for name, (schema, parts) in TABLES.items()
+        if name in tables
     }
 
 
@@ -46,7 +49,7 @@ def replay_master_changes(
 ) -> Catalog:
     """Apply every recorded statement, in change order, to the person tables."""
     catalog = Catalog(spark, root)
-    created = create_person_tables(catalog)
+    created = create_person_tables(catalog, tables)
     for name in tables:
         replay(created[name], batches, changes.where(F.col("table_name") == name))
     return catalog

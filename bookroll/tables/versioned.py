@@ -159,6 +159,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.namespace = namespace
         self.name = name
+        self._entries: list[LogEntry] | None = None
 
     # -- layout -----------------------------------------------------------
     @property
@@ -181,6 +182,10 @@ class VersionedTable:
             raise TableNotFound(f"{self.namespace}.{self.name}") from exc
 
     def entries(self) -> list[LogEntry]:
+        """The commit log in order. Kept between calls; every write through
+        this object refreshes it."""
+        if self._entries is not None:
+            return self._entries
         rows = self.log().orderBy("log_seq").collect()
         if not rows:
             raise TableNotFound(f"{self.namespace}.{self.name}")
@@ -200,6 +205,7 @@ class VersionedTable:
                     bool(r.wrote_removals),
                 )
             )
+        self._entries = out
         return out
 
     def exists(self) -> bool:
@@ -210,7 +216,13 @@ class VersionedTable:
 
     def _write_log(self, rows: list[tuple] | DataFrame) -> None:
         df = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, LOG_SCHEMA)
+        self._entries = None
         df.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._entries = None
+
+    def refresh(self) -> None:
+        """Forget the cached log, to see commits made by other writers."""
+        self._entries = None
 
     @staticmethod
     def _log_row(
