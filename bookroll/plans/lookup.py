@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import hash_bucket, trim_spaces
+from bookroll.operators.buckets import BUCKETED_MASTERS_SQL
 from bookroll.plans.master_load import read_bucketed_masters
 from bookroll.schemas import BUCKET, BUCKET_COUNT, KEY, RECORD_ID, VERSION_TIME, WORKER
 
@@ -34,3 +35,11 @@ def lookup_masters(spark: SparkSession, masters_path: str, keys: DataFrame) -> D
     masters = read_bucketed_masters(spark, masters_path).where(F.col(BUCKET).isin(wanted))
     found = masters.join(keys, on=[KEY, BUCKET], how="left_semi")
     return found.select(KEY, RECORD_ID, WORKER, VERSION_TIME, BUCKET)
+
+
+# Reference SQL (DuckDB, over insurance_feed and master_batches).
+BUCKETED_MASTER_LOOKUP_SQL = f"""
+SELECT m.SO_SO_BHXH, m.ID, m.NLD_ID, m.CREATED_AT, m.hash_partition
+FROM ({BUCKETED_MASTERS_SQL}) m
+WHERE m.SO_SO_BHXH IN (SELECT trim(SO_SO_BHXH, ' ') FROM master_batches WHERE SO_SO_BHXH IS NOT NULL)
+"""

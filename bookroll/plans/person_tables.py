@@ -262,3 +262,16 @@ net AS (SELECT {_SIX}, sum(d) AS d FROM (SELECT * FROM a UNION ALL SELECT * FROM
 SELECT CASE WHEN d > 0 THEN 'added' ELSE 'removed' END AS change, {_SIX}
 FROM net, range(CAST(abs(d) AS BIGINT)) AS copies(n)
 """
+
+PROVINCE_PROFILE_SQL = f"""
+SELECT MA_TINH, count(*) AS rows, count(DISTINCT SO_SO_BHXH) AS books,
+       count(*) FILTER (WHERE GIOI_TINH = 'F') AS women,
+       count(*) FILTER (WHERE GIOI_TINH = 'M') AS men,
+       count(*) - count(*) FILTER (WHERE GIOI_TINH = 'F') - count(*) FILTER (WHERE GIOI_TINH = 'M') AS other_sex,
+       min(TUOI) FILTER (WHERE TUOI BETWEEN 0 AND 120) AS min_age,
+       max(TUOI) FILTER (WHERE TUOI BETWEEN 0 AND 120) AS max_age,
+       avg(TUOI) FILTER (WHERE TUOI BETWEEN 0 AND 120) AS mean_age,
+       count(*) FILTER (WHERE TUOI IS NOT NULL AND NOT (TUOI BETWEEN 0 AND 120)) AS implausible_ages
+FROM ({person_rows_sql(PARTITIONED)})
+GROUP BY MA_TINH
+"""

@@ -63,6 +63,7 @@ TABLE_CASES = {
     "partition_row_counts": (jobs.partition_row_counts, person_tables.PARTITION_ROW_COUNTS_SQL),
     "duplicate_table_rows": (jobs.duplicate_table_rows, person_tables.DUPLICATE_TABLE_ROWS_SQL),
     "snapshot_diff": (jobs.snapshot_diff, person_tables.SNAPSHOT_DIFF_SQL),
+    "province_profile": (jobs.province_profile, person_tables.PROVINCE_PROFILE_SQL),
 }
 
 
