@@ -244,3 +244,8 @@ def province_profile(spark: SparkSession, folder: str, root: str | None = None)
 
 
 FEED_NULL_PROFILE_SQL = profile.null_profile_sql("insurance_feed", FEED_COLUMNS)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows that arrived after a newer version of their book was known."""
+    return cleanse.late_arrivals(_feed(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import trim_spaces, worker_id_text
-from bookroll.operators.versions import latest_per_key, newest_first, rank_versions
+from bookroll.operators.versions import latest_per_key, max_before, newest_first, rank_versions
 from bookroll.schemas import FEED_COLUMNS, KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
 
 
@@ -280,3 +280,30 @@ SELECT NLD_ID, count(DISTINCT SO_SO_BHXH) AS books, count(*) AS records,
 FROM ({CLEANSE_MASTERS_SQL})
 GROUP BY NLD_ID HAVING count(DISTINCT SO_SO_BHXH) >= 2
 """
+
+
+def late_arrivals(feed: DataFrame, heavy_rows: int = 1_000_000) -> DataFrame:
+    """Feed rows that arrived after a newer version of their book was known.
+
+    A row is late when a row of the same stored book with a smaller record id
+    (an earlier arrival) has a later ``CREATED_AT``. Reports the book, the
+    row's id and time, the newest time already seen and the delay in seconds.
+    Rows without key, id or time are not judged.
+    """
+    rows = feed.select(KEY, RECORD_ID, VERSION_TIME).where(F.col(VERSION_TIME).isNotNull())
+    seen = max_before(rows, KEY, RECORD_ID, VERSION_TIME, "newest_seen", heavy_rows=heavy_rows)
+    late = seen.where(F.col(VERSION_TIME) < F.col("newest_seen"))
+    delay = F.unix_seconds("newest_seen") - F.unix_seconds(VERSION_TIME)
+    return late.select(KEY, RECORD_ID, VERSION_TIME, "newest_seen", delay.alias("delay_seconds"))
+
+
+LATE_ARRIVALS_SQL = """
+SELECT SO_SO_BHXH, ID, CREATED_AT, newest_seen,
+       CAST(epoch(newest_seen) - epoch(CREATED_AT) AS BIGINT) AS delay_seconds
+FROM (SELECT SO_SO_BHXH, ID, CREATED_AT,
+             max(CREATED_AT) OVER (PARTITION BY SO_SO_BHXH ORDER BY ID
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_seen
+      FROM insurance_feed
+      WHERE SO_SO_BHXH IS NOT NULL AND ID IS NOT NULL AND CREATED_AT IS NOT NULL)
+WHERE CREATED_AT < newest_seen
+"""

@@ -121,3 +121,56 @@ def rank_versions(
     )
     ranked = ranked.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
     return light.unionByName(ranked.select(*df.columns, rank_col))
+
+
+def max_before(
+    df: DataFrame,
+    key: str,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    heavy_rows: int = 1_000_000,
+    slices: int = 64,
+) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among the key's rows with a
+    strictly smaller ``order_col`` (a whole number). Rows with a null key or
+    order are left out.
+
+    Light keys use one window. A heavy key (more than ``heavy_rows`` rows) is
+    cut into ``slices`` ranges of ``order_col`` at approximate quantiles; each
+    range computes its own running maximum, and the maxima of earlier ranges
+    (one row per range) are carried in, so the result is exact and no key is
+    processed by one task.
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    heavy = F.broadcast(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")))
+    earlier = Window.partitionBy(key).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    light = rows.join(heavy, rows[key] == heavy["_hk"], "left_anti").withColumn(
+        out_col, F.max(value_col).over(earlier)
+    )
+
+    hot = rows.join(heavy, rows[key] == heavy["_hk"], "left_semi")
+    cuts = [i / slices for i in range(1, slices)]
+    bounds = F.broadcast(
+        hot.groupBy(key)
+        .agg(F.percentile_approx(F.col(order_col), cuts, 10_000).alias("_bounds"))
+        .withColumnRenamed(key, "_hk")
+    )
+    sliced = (
+        hot.join(bounds, hot[key] == bounds["_hk"])
+        .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
+        .drop("_hk", "_bounds")
+    )
+    local = Window.partitionBy(key, "_slice").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    sliced = sliced.withColumn("_local", F.max(value_col).over(local))
+    per_slice = sliced.groupBy(key, "_slice").agg(F.max(value_col).alias("_slice_max"))
+    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.broadcast(
+        per_slice.withColumn("_carry", F.max("_slice_max").over(before)).select(
+            F.col(key).alias("_hk"), F.col("_slice").alias("_hs"), "_carry"
+        )
+    )
+    joined = sliced.join(carry, (sliced[key] == carry["_hk"]) & (sliced["_slice"] == carry["_hs"]))
+    hot_out = joined.withColumn(out_col, F.greatest("_local", "_carry")).select(*df.columns, out_col)
+    return light.drop("_hk").select(*df.columns, out_col).unionByName(hot_out)

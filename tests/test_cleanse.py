@@ -135,3 +135,15 @@ def test_heavy_null_key_group_is_ranked(spark):
     plain = {r.ID: r.rank for r in cleanse.version_rank(dirty_feed.feed(spark, extra)).collect()}
     split = {r.ID: r.rank for r in cleanse.version_rank(dirty_feed.feed(spark, extra), heavy_rows=3).collect()}
     assert plain == split
+
+
+def test_late_arrivals_with_heavy_keys_split(spark, data_dir):
+    import os
+
+    from tests.oracle import compare
+
+    folder = os.path.join(data_dir, "sf0.01")
+    feed = spark.read.parquet(os.path.join(folder, "insurance_feed.parquet"))
+    for heavy_rows in (1_000_000, 10):
+        ok, message = compare(cleanse.late_arrivals(feed, heavy_rows=heavy_rows), cleanse.LATE_ARRIVALS_SQL, folder)
+        assert ok, message

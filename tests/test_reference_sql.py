@@ -24,6 +24,7 @@ CASES = {
     "hash_bucket": (jobs.hash_bucket, buckets.KEY_BUCKETS_SQL),
     "worker_book_conflicts": (jobs.worker_book_conflicts, cleanse.WORKER_BOOK_CONFLICTS_SQL),
     "feed_null_profile": (jobs.feed_null_profile, jobs.FEED_NULL_PROFILE_SQL),
+    "late_arrivals": (jobs.late_arrivals, cleanse.LATE_ARRIVALS_SQL),
     "bucket_sizes": (jobs.bucket_sizes, buckets.BUCKET_SIZES_SQL),
 }
 
