@@ -79,44 +79,22 @@ def load_counts(feed: DataFrame) -> DataFrame:
     )
 
 
-def _first_flags(feed: DataFrame, salts: int) -> DataFrame:
-    """Tag each row of a non-null key with whether it is the key's first.
-
-    Two levels keep a heavy key apart: rows are ranked inside ``(key, salt)``
-    groups, then only the per-salt leaders (at most ``salts`` per key) are
-    ranked against each other. The salt is a hash of the whole row, so exact
-    repeats share a salt and still get distinct positions; exactly one row of
-    each key ends up first. The leaders are joined back on ``(key, salt)``,
-    the partitioning the rows already have, so the rows shuffle once.
-    """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in feed.columns]), F.lit(salts))
-    local = Window.partitionBy(KEY, "_salt").orderBy(*newest_first())
-    tagged = feed.withColumn("_salt", salt).withColumn("_local", F.row_number().over(local))
-    leaders = tagged.where(F.col("_local") == 1).select(KEY, "_salt", VERSION_TIME, RECORD_ID)
-    across = Window.partitionBy(KEY).orderBy(*newest_first(), F.col("_salt"))
-    winners = (
-        leaders.withColumn("_global", F.row_number().over(across))
-        .where(F.col("_global") == 1)
-        .select(KEY, "_salt", F.lit(True).alias("_winner"))
-    )
-    joined = tagged.join(winners, on=[KEY, "_salt"], how="left")
-    first = (F.col("_local") == 1) & F.coalesce(F.col("_winner"), F.lit(False))
-    return joined.select(*feed.columns, first.alias("_first"))
-
-
-def cleanse_audit(feed: DataFrame, salts: int = 16) -> DataFrame:
+def cleanse_audit(feed: DataFrame, heavy_rows: int = 1_000_000) -> DataFrame:
     """Every feed row labelled with what the cleanse did to it.
 
     ``null_key``, ``superseded`` (not its key's newest), ``missing_worker``
     (newest but without worker id) or ``kept``. The kept rows are exactly the
-    rows the cleanse keeps.
+    rows the cleanse keeps. Positions come from
+    :func:`~bookroll.operators.versions.rank_versions`, so exactly one row of
+    each key is first even among exact repeats, and keys with more than
+    ``heavy_rows`` rows are ranked over many tasks.
     """
     rows = feed.select(RECORD_ID, KEY, VERSION_TIME, WORKER)
-    flagged = _first_flags(rows.where(F.col(KEY).isNotNull()), salts)
+    ranked = rank_versions(rows.where(F.col(KEY).isNotNull()), heavy_rows=heavy_rows)
     outcome = (
-        F.when(~F.col("_first"), "superseded").when(F.col(WORKER).isNull(), "missing_worker").otherwise("kept")
+        F.when(F.col(RANK) > 1, "superseded").when(F.col(WORKER).isNull(), "missing_worker").otherwise("kept")
     )
-    keyed = flagged.select(RECORD_ID, KEY, VERSION_TIME, outcome.alias("outcome"))
+    keyed = ranked.select(RECORD_ID, KEY, VERSION_TIME, outcome.alias("outcome"))
     unkeyed = rows.where(F.col(KEY).isNull()).select(RECORD_ID, KEY, VERSION_TIME, F.lit("null_key").alias("outcome"))
     return keyed.unionByName(unkeyed)
 

@@ -71,7 +71,7 @@ def rank_versions(
     key: str = KEY,
     rank_col: str = RANK,
     heavy_rows: int = 1_000_000,
-    slices: int = 64,
+    slices: int = 1024,
     time_col: str = VERSION_TIME,
     id_col: str = RECORD_ID,
 ) -> DataFrame:
@@ -79,11 +79,12 @@ def rank_versions(
 
     Keys with at most ``heavy_rows`` rows are ranked by an ordinary window.
     A heavier key (at most ``rows / heavy_rows`` of them, so the list is small
-    enough to broadcast) is cut into ``slices`` time ranges at approximate
-    quantiles of its version times; each range is ranked in its own task and
-    shifted by the number of the key's rows in newer ranges. Rows with equal
-    times always share a range, and null times form the last one, so the
-    numbering equals the plain window's.
+    enough to broadcast) is cut into up to ``slices`` time ranges at
+    approximate quantiles of its version times, so a range holds about
+    ``1/slices`` of that key whatever its size; each range is ranked in its
+    own task and shifted by the number of the key's rows in newer ranges.
+    Rows with equal times always share a range, and null times form the last
+    one, so the numbering equals the plain window's.
     """
 
     def same_key(left: DataFrame, right: DataFrame) -> Column:
@@ -130,7 +131,7 @@ def max_before(
     value_col: str,
     out_col: str,
     heavy_rows: int = 1_000_000,
-    slices: int = 64,
+    slices: int = 1024,
 ) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among the key's rows with a
     strictly smaller ``order_col`` (a whole number). Rows with a null key or

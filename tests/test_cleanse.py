@@ -69,7 +69,7 @@ def test_audit_labels_match_the_cleanse(spark):
 
 def test_audit_gives_one_leader_among_exact_repeats(spark):
     repeat = [(2, 10, "A", dirty_feed.D2)] * 5
-    audit = cleanse.cleanse_audit(dirty_feed.feed(spark, repeat), salts=4)
+    audit = cleanse.cleanse_audit(dirty_feed.feed(spark, repeat), heavy_rows=2)
     a = audit.where(F.col("SO_SO_BHXH") == "A").groupBy("outcome").count().collect()
     assert dict((r.outcome, r[1]) for r in a) == {"kept": 1, "superseded": 6}
 
@@ -147,3 +147,14 @@ def test_late_arrivals_with_heavy_keys_split(spark, data_dir):
     for heavy_rows in (1_000_000, 10):
         ok, message = compare(cleanse.late_arrivals(feed, heavy_rows=heavy_rows), cleanse.LATE_ARRIVALS_SQL, folder)
         assert ok, message
+
+
+def test_audit_with_heavy_keys_split_matches_reference_sql(spark, data_dir):
+    import os
+
+    from tests.oracle import compare
+
+    folder = os.path.join(data_dir, "sf0.01")
+    feed = spark.read.parquet(os.path.join(folder, "insurance_feed.parquet"))
+    ok, message = compare(cleanse.cleanse_audit(feed, heavy_rows=10), cleanse.CLEANSE_AUDIT_SQL, folder)
+    assert ok, message
