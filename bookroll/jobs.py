@@ -190,8 +190,7 @@ def table_sorted_preview(spark: SparkSession, folder: str, root: str | None = No
 def snapshot_diff(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Rows added and removed between masters' first and last snapshots."""
     table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
-    snaps = [e.snapshot_id for e in table.snapshots()]
-    return _diff_columns(person_tables.snapshot_diff(table, snaps[0], snaps[-1]))
+    return _diff_columns(person_tables.snapshot_diff(table, table.first_snapshot(), table.last_snapshot()))
 
 
 def _diff_columns(diff: DataFrame) -> DataFrame:

@@ -83,12 +83,11 @@ def history(catalog: Catalog) -> DataFrame:
 
 def snapshot_before_schema_change(table: VersionedTable) -> int:
     """The table's last snapshot before its first column addition (else its last)."""
-    entries = table.entries()
-    change = next((e.log_seq for e in entries if e.kind == "schema"), None)
-    snaps = [e.snapshot_id for e in entries if e.kind == "data" and (change is None or e.log_seq < change)]
-    if not snaps:
+    changes = [seq for seq, _ in table.state().schemas[1:]]
+    snap = table.last_snapshot_before(changes[0]) if changes else table.last_snapshot()
+    if snap is None:
         raise LookupError("no snapshot before the schema change")
-    return snaps[-1]
+    return snap
 
 
 def snapshot_diff(table: VersionedTable, older: int, newer: int) -> DataFrame:
@@ -101,7 +100,7 @@ def snapshot_diff(table: VersionedTable, older: int, newer: int) -> DataFrame:
     columns = table.schema(newer).fieldNames()
     at_old = table.versions(older)
     at_new = table.versions(newer)
-    added = at_new.where(F.col(ADDED_IN) > F.lit(table._seq_of(table.entries(), older)))
+    added = at_new.where(F.col(ADDED_IN) > F.lit(table.seq_of(older)))
     removed = at_old.join(at_new.select(*IDENTITY), on=IDENTITY, how="left_anti")
     signed = added.select(*columns, F.lit(1).alias("_d")).unionByName(
         removed.select(*columns, F.lit(-1).alias("_d"))

@@ -77,10 +77,10 @@ def stage_replay(
     Returns None when there is nothing new to apply.
     """
     spark = table.spark
-    entries = table.entries()
-    last_seq = max(e.log_seq for e in entries)
-    partition_by = entries[0].partition_by
-    base_schema = [e.schema for e in entries if e.schema is not None][-1]
+    state = table.state()
+    last_seq = state.last_seq
+    partition_by = state.partition_by
+    base_schema = state.schema_at()
     stmts = changes.where(F.col("change_id") > last_seq)
 
     # Schema changes are metadata: one row per added column.
@@ -190,7 +190,7 @@ def stage_replay(
     added = written.groupBy(F.col(ADDED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_added"))
     gone = spark.read.schema(f"{REMOVED_IN} bigint").parquet(f"{table.removals_path}/{ATTEMPT}={attempt}")
     removed = gone.groupBy(F.col(REMOVED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_removed"))
-    log = _log_rows(table, entries, stmts, added, removed, schema_steps, attempt)
+    log = _log_rows(table, stmts, added, removed, schema_steps, attempt)
     return StagedReplay(table, attempt, log)
 
 
@@ -214,7 +214,6 @@ def _conform_keep(df: DataFrame, value_columns: list[str], others: list[str], sc
 
 def _log_rows(
     table: VersionedTable,
-    entries,
     stmts: DataFrame,
     added: DataFrame,
     removed: DataFrame,
@@ -222,9 +221,7 @@ def _log_rows(
     attempt: str,
 ) -> DataFrame:
     spark = table.spark
-    data = [e for e in entries if e.kind == "data"]
-    parent0 = data[-1].snapshot_id if data else None
-    total0 = int(data[-1].total_rows or 0) if data else 0
+    parent0, total0 = table.state().last_snapshot, table.state().last_total
     now = dt.datetime.now(dt.timezone.utc)
     schemas = spark.createDataFrame(
         [(cid, s.json()) for cid, s in schema_steps] or [(None, None)], "change_id bigint, schema_json string"

@@ -22,8 +22,9 @@ so a job stopped before its commit leaves no visible trace and the next
 attempt writes beside the leftovers. Adding a column only logs the new schema;
 existing files are read with the wider schema and return null for it.
 
-The log is metadata (one row per commit) and is read on the driver; row data
-never leaves the executors.
+The driver reads only a summary of the log (one row per schema version and
+per write attempt, and the last snapshot), so it stays small however many
+commits a table has; row data never leaves the executors.
 """
 
 from __future__ import annotations
@@ -138,19 +139,40 @@ def _literal_type(rows: list[tuple], i: int) -> T.DataType:
 
 
 @dataclass(frozen=True)
-class LogEntry:
-    log_seq: int
-    kind: str
-    snapshot_id: int | None
-    operation: str | None
-    total_rows: int | None
-    schema: T.StructType | None
-    partition_by: list[str]
-    attempt: str | None
+class AttemptInfo:
+    """One write attempt named by the log: which commits it holds, what it wrote."""
+
+    attempt: str
+    first_seq: int
+    last_seq: int
     wrote_rows: bool
     wrote_removals: bool
 
 
+@dataclass(frozen=True)
+class TableState:
+    """What readers and writers need from the log, in bounded size.
+
+    It holds one entry per schema version and one per write attempt, never
+    one per commit, so it stays small however many commits a table has.
+    """
+
+    last_seq: int
+    partition_by: list[str]
+    schemas: list[tuple[int, T.StructType]]
+    attempts: list[AttemptInfo]
+    last_snapshot: int | None
+    last_total: int
+
+    def schema_at(self, seq: int | None = None) -> T.StructType:
+        current = None
+        for at, schema in self.schemas:
+            if seq is not None and at > seq:
+                break
+            current = schema
+        return current
+
+
 class VersionedTable:
     """One versioned table; every data change commits one snapshot."""
 
@@ -159,7 +181,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.namespace = namespace
         self.name = name
-        self._entries: list[LogEntry] | None = None
+        self._state: TableState | None = None
 
     # -- layout -----------------------------------------------------------
     @property
@@ -181,48 +203,60 @@ class VersionedTable:
         except AnalysisException as exc:
             raise TableNotFound(f"{self.namespace}.{self.name}") from exc
 
-    def entries(self) -> list[LogEntry]:
-        """The commit log in order. Kept between calls; every write through
-        this object refreshes it."""
-        if self._entries is not None:
-            return self._entries
-        rows = self.log().orderBy("log_seq").collect()
-        if not rows:
+    def state(self) -> TableState:
+        """The log's summary: schema versions, write attempts, last snapshot.
+
+        Three small aggregate queries over the log; kept between calls and
+        refreshed by every write through this object.
+        """
+        if self._state is not None:
+            return self._state
+        log = self.log()
+        meta = log.where(F.col("kind") != "data").select("log_seq", "schema_json", "partition_by").orderBy("log_seq").collect()
+        if not meta:
             raise TableNotFound(f"{self.namespace}.{self.name}")
-        out = []
-        for r in rows:
-            out.append(
-                LogEntry(
-                    r.log_seq,
-                    r.kind,
-                    r.snapshot_id,
-                    r.operation,
-                    r.total_rows,
-                    T.StructType.fromJson(json.loads(r.schema_json)) if r.schema_json else None,
-                    list(r.partition_by or []),
-                    r.attempt,
-                    bool(r.wrote_rows),
-                    bool(r.wrote_removals),
-                )
+        data = log.where(F.col("kind") == "data")
+        attempts = [
+            AttemptInfo(r.attempt, r.first_seq, r.last_seq, bool(r.wrote_rows), bool(r.wrote_removals))
+            for r in data.groupBy("attempt")
+            .agg(
+                F.min("log_seq").alias("first_seq"),
+                F.max("log_seq").alias("last_seq"),
+                F.max("wrote_rows").alias("wrote_rows"),
+                F.max("wrote_removals").alias("wrote_removals"),
             )
-        self._entries = out
-        return out
+            .collect()
+        ]
+        last = data.orderBy(F.col("log_seq").desc()).select("snapshot_id", "total_rows").limit(1).collect()
+        schemas = [
+            (r.log_seq, T.StructType.fromJson(json.loads(r.schema_json))) for r in meta if r.schema_json
+        ]
+        self._state = TableState(
+            last_seq=max([r.log_seq for r in meta] + [a.last_seq for a in attempts]),
+            partition_by=list(meta[0].partition_by or []),
+            schemas=schemas,
+            attempts=attempts,
+            last_snapshot=last[0].snapshot_id if last else None,
+            last_total=int(last[0].total_rows or 0) if last else 0,
+        )
+        return self._state
 
     def exists(self) -> bool:
         try:
-            return bool(self.entries())
+            self.state()
+            return True
         except TableNotFound:
             return False
 
     def _write_log(self, rows: list[tuple] | DataFrame) -> None:
         df = rows if isinstance(rows, DataFrame) else self.spark.createDataFrame(rows, LOG_SCHEMA)
-        self._entries = None
+        self._state = None
         df.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._entries = None
+        self._state = None
 
     def refresh(self) -> None:
-        """Forget the cached log, to see commits made by other writers."""
-        self._entries = None
+        """Forget the cached log summary, to see commits made by other writers."""
+        self._state = None
 
     @staticmethod
     def _log_row(
@@ -261,21 +295,30 @@ class VersionedTable:
     # -- metadata ---------------------------------------------------------
     def schema(self, snapshot_id: int | None = None) -> T.StructType:
         """The table's schema, now or as it stood at ``snapshot_id``."""
-        entries = self.entries()
-        limit = self._seq_of(entries, snapshot_id) if snapshot_id is not None else None
-        current = None
-        for e in entries:
-            if limit is not None and e.log_seq > limit:
-                break
-            if e.schema is not None:
-                current = e.schema
-        return current
+        seq = self.seq_of(snapshot_id) if snapshot_id is not None else None
+        return self.state().schema_at(seq)
 
     def partition_by(self) -> list[str]:
-        return self.entries()[0].partition_by
+        return self.state().partition_by
 
-    def snapshots(self) -> list[LogEntry]:
-        return [e for e in self.entries() if e.kind == "data"]
+    def snapshots(self) -> list[int]:
+        """Every snapshot id in commit order (one row per commit; for reports
+        prefer :meth:`history`)."""
+        data = self.log().where(F.col("kind") == "data").orderBy("log_seq")
+        return [r.snapshot_id for r in data.select("snapshot_id").collect()]
+
+    def first_snapshot(self) -> int | None:
+        first = self.log().where(F.col("kind") == "data").orderBy("log_seq").select("snapshot_id").limit(1).collect()
+        return first[0].snapshot_id if first else None
+
+    def last_snapshot(self) -> int | None:
+        return self.state().last_snapshot
+
+    def last_snapshot_before(self, seq: int) -> int | None:
+        """The newest snapshot committed before log position ``seq``."""
+        data = self.log().where((F.col("kind") == "data") & (F.col("log_seq") < seq))
+        last = data.orderBy(F.col("log_seq").desc()).select("snapshot_id").limit(1).collect()
+        return last[0].snapshot_id if last else None
 
     def history(self) -> DataFrame:
         """One row per snapshot: id, operation, row counts, commit time."""
@@ -287,12 +330,18 @@ class VersionedTable:
             .select("snapshot_id", "table_name", *HISTORY_COLUMNS[1:])
         )
 
-    @staticmethod
-    def _seq_of(entries: list[LogEntry], snapshot_id: int) -> int:
-        for e in entries:
-            if e.kind == "data" and e.snapshot_id == snapshot_id:
-                return e.log_seq
-        raise UnknownSnapshot(f"snapshot {snapshot_id} does not exist")
+    def seq_of(self, snapshot_id: int) -> int:
+        """Log position of a snapshot; an unknown id is an error."""
+        found = (
+            self.log()
+            .where((F.col("kind") == "data") & (F.col("snapshot_id") == snapshot_id))
+            .select("log_seq")
+            .limit(1)
+            .collect()
+        )
+        if not found:
+            raise UnknownSnapshot(f"snapshot {snapshot_id} does not exist")
+        return found[0].log_seq
 
     def _storage_schema(self, schema: T.StructType, partition_by: list[str]) -> T.StructType:
         fields = list(schema.fields) + [
@@ -306,19 +355,17 @@ class VersionedTable:
     # -- reads ------------------------------------------------------------
     def versions(self, snapshot_id: int | None = None, *, upto_seq: int | None = None) -> DataFrame:
         """Live row versions at a snapshot, with identity columns."""
-        entries = self.entries()
+        state = self.state()
         if upto_seq is not None:
             limit = upto_seq
         elif snapshot_id is not None:
-            limit = self._seq_of(entries, snapshot_id)
+            limit = self.seq_of(snapshot_id)
         else:
-            limit = max(e.log_seq for e in entries)
-        latest = [e.schema for e in entries if e.schema is not None][-1]
-        partition_by = entries[0].partition_by
-        storage = self._storage_schema(latest, partition_by)
-        committed = [e for e in entries if e.kind == "data" and e.log_seq <= limit]
-        row_attempts = sorted({e.attempt for e in committed if e.wrote_rows})
-        removal_attempts = sorted({e.attempt for e in committed if e.wrote_removals})
+            limit = state.last_seq
+        storage = self._storage_schema(state.schema_at(), state.partition_by)
+        committed = [a for a in state.attempts if a.first_seq <= limit]
+        row_attempts = sorted(a.attempt for a in committed if a.wrote_rows)
+        removal_attempts = sorted(a.attempt for a in committed if a.wrote_removals)
         if not row_attempts:
             return self.spark.createDataFrame([], storage).drop(ATTEMPT)
         rows = (
@@ -354,19 +401,16 @@ class VersionedTable:
         return self.versions(snapshot_id).select(*schema.fieldNames())
 
     # -- writes -----------------------------------------------------------
-    def _next_seq(self, entries: list[LogEntry], requested: int | None) -> int:
-        last = max(e.log_seq for e in entries)
+    def _next_seq(self, requested: int | None) -> int:
+        last = self.state().last_seq
         seq = requested if requested is not None else last + 1
         if seq <= last:
             raise ValueError(f"snapshot id {seq} must be greater than {last}")
         return seq
 
-    @staticmethod
-    def _last_total(entries: list[LogEntry]) -> tuple[int | None, int]:
-        data = [e for e in entries if e.kind == "data"]
-        if not data:
-            return None, 0
-        return data[-1].snapshot_id, int(data[-1].total_rows or 0)
+    def _last_total(self) -> tuple[int | None, int]:
+        state = self.state()
+        return state.last_snapshot, state.last_total
 
     def _write_rows(self, df: DataFrame, attempt: str, partition_by: list[str]) -> None:
         # Rebalanced so that each attempt writes a few files of sensible size
@@ -391,10 +435,9 @@ class VersionedTable:
 
     def append(self, df: DataFrame, snapshot_id: int | None = None) -> int:
         """Insert ``df``'s rows (bound by position); returns the snapshot id."""
-        entries = self.entries()
-        seq = self._next_seq(entries, snapshot_id)
-        schema = [e.schema for e in entries if e.schema is not None][-1]
-        partition_by = entries[0].partition_by
+        seq = self._next_seq(snapshot_id)
+        schema = self.state().schema_at()
+        partition_by = self.state().partition_by
         attempt = uuid.uuid4().hex
         obs = Observation(f"append-{attempt}")
         rows = conform(df, schema).withColumns(
@@ -406,7 +449,7 @@ class VersionedTable:
         )
         self._write_rows(rows.observe(obs, F.count(F.lit(1)).alias("n")), attempt, partition_by)
         added = int(obs.get["n"])
-        parent, total = self._last_total(entries)
+        parent, total = self._last_total()
         self._write_log(
             [
                 self._log_row(
@@ -448,15 +491,14 @@ class VersionedTable:
     def delete(self, condition: Column | str, snapshot_id: int | None = None) -> int:
         """Remove rows where ``condition`` is true (null keeps the row)."""
         cond = F.expr(condition) if isinstance(condition, str) else condition
-        entries = self.entries()
-        seq = self._next_seq(entries, snapshot_id)
+        seq = self._next_seq(snapshot_id)
         attempt = uuid.uuid4().hex
         obs = Observation(f"delete-{attempt}")
         matched = self.versions(upto_seq=seq - 1).where(F.coalesce(cond, F.lit(False)))
         removals = matched.select(*IDENTITY).withColumn(REMOVED_IN, F.lit(seq))
         self._write_removals(removals.observe(obs, F.count(F.lit(1)).alias("n")), attempt)
         removed = int(obs.get["n"])
-        parent, total = self._last_total(entries)
+        parent, total = self._last_total()
         self._write_log(
             [
                 self._log_row(
@@ -480,10 +522,9 @@ class VersionedTable:
         and their changed copies added, in one snapshot.
         """
         cond = F.expr(condition) if isinstance(condition, str) else condition
-        entries = self.entries()
-        seq = self._next_seq(entries, snapshot_id)
-        schema = [e.schema for e in entries if e.schema is not None][-1]
-        partition_by = entries[0].partition_by
+        seq = self._next_seq(snapshot_id)
+        schema = self.state().schema_at()
+        partition_by = self.state().partition_by
         types = {f.name: f.dataType for f in schema.fields}
         unknown = set(assignments) - set(types)
         if unknown:
@@ -499,7 +540,7 @@ class VersionedTable:
         changed = matched.withColumns(values).withColumn(ADDED_IN, F.lit(seq))
         self._write_rows(changed.select(*schema.fieldNames(), ORIGIN, ROW_ID, ADDED_IN), attempt, partition_by)
         count = int(obs.get["n"])
-        parent, total = self._last_total(entries)
+        parent, total = self._last_total()
         self._write_log(
             [
                 self._log_row(
@@ -513,13 +554,12 @@ class VersionedTable:
 
     def add_column(self, name: str, data_type: T.DataType | str, seq: int | None = None) -> None:
         """Add a nullable last column; no snapshot and no rewrite of any file."""
-        entries = self.entries()
-        schema = [e.schema for e in entries if e.schema is not None][-1]
+        schema = self.state().schema_at()
         if name in schema.fieldNames():
             raise ValueError(f"column {name} exists")
         dtype = T._parse_datatype_string(data_type) if isinstance(data_type, str) else data_type
         new = T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])
-        self._write_log([self._log_row(self._next_seq(entries, seq), "schema", schema=new)])
+        self._write_log([self._log_row(self._next_seq(seq), "schema", schema=new)])
 
 
 class Catalog:

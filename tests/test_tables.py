@@ -46,7 +46,7 @@ def test_lifecycle_with_verbs(spark, folder):
     t.add_column("NGHE_NGHIEP", "string")
     current = t.read()
     assert current.columns[-1] == "NGHE_NGHIEP" and current.where(F.col("NGHE_NGHIEP").isNotNull()).count() == 0
-    assert [e.snapshot_id for e in t.snapshots()] == [s1, s2, s3, s4]
+    assert t.snapshots() == [s1, s2, s3, s4]
     hist = {r.snapshot_id: r for r in t.history().collect()}
     assert (hist[s3].operation, hist[s3].removed_rows, hist[s3].total_rows) == ("delete", 1, 6)
     assert (hist[s4].operation, hist[s4].added_rows, hist[s4].removed_rows) == ("overwrite", 1, 1)
