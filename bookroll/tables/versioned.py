@@ -325,6 +325,7 @@ class VersionedTable:
         return (
             self.log()
             .where(F.col("kind") == "data")
+            .orderBy("log_seq")
             .select(*HISTORY_COLUMNS)
             .withColumn("table_name", F.lit(self.name))
             .select("snapshot_id", "table_name", *HISTORY_COLUMNS[1:])
