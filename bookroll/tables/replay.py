@@ -19,7 +19,8 @@ whole log is applied by a handful of Spark jobs:
   replay commits atomically and a stopped run leaves no visible trace.
 
 Work grows with the rows and with the statements per key, never with the
-square of either. Replaying onto a table that already has commits skips the
+square of either. Updates of the key column itself are not replayed (they
+match nothing), since later statements find rows by that key. Replaying onto a table that already has commits skips the
 statements it has seen and continues from the current rows.
 """
 
@@ -33,7 +34,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bookroll.functions.identifiers import integer_from_text
 from bookroll.session import checkpoint_root
 from bookroll.tables.versioned import (
     ADDED_IN,
@@ -44,6 +44,7 @@ from bookroll.tables.versioned import (
     REMOVED_IN,
     ROW_ID,
     VersionedTable,
+    conform,
     text_to,
 )
 
@@ -106,7 +107,7 @@ def stage_replay(
     batch_values = [c for c in batches.columns if c != batch_column]
     inserted = batches.join(appends, batch_column).select(*[F.col(f"`{c}`") for c in batch_values], "_a")
     fresh = (
-        _conform_keep(inserted, batch_values, ["_a"], schema)
+        conform(inserted, schema, keep=("_a",))
         .withColumns(
             {
                 ORIGIN: F.col("_a"),
@@ -194,24 +195,6 @@ def stage_replay(
     return StagedReplay(table, attempt, log)
 
 
-def _conform_keep(df: DataFrame, value_columns: list[str], others: list[str], schema: T.StructType) -> DataFrame:
-    """Bind ``value_columns`` to ``schema`` by position and keep ``others``."""
-    exprs = []
-    for i, field in enumerate(schema.fields):
-        if i >= len(value_columns):
-            exprs.append(F.lit(None).cast(field.dataType).alias(field.name))
-            continue
-        src = df.schema[value_columns[i]].dataType
-        col = F.col(f"`{value_columns[i]}`")
-        if src == field.dataType:
-            exprs.append(col.alias(field.name))
-        elif isinstance(src, T.StringType) and isinstance(field.dataType, T.IntegralType):
-            exprs.append(integer_from_text(col, field.dataType.simpleString()).alias(field.name))
-        else:
-            exprs.append(col.try_cast(field.dataType).alias(field.name))
-    return df.select(*exprs, *others)
-
-
 def _log_rows(
     table: VersionedTable,
     stmts: DataFrame,

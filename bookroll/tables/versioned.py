@@ -89,14 +89,15 @@ class UnknownSnapshot(LookupError):
     pass
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bind ``df``'s columns to ``schema`` by position, converting types.
 
     Text going into an integer column is read as a base-10 integer after its
     edge spaces are removed (anything else gives null); other differences are
-    converted with ``try_cast``. Missing trailing columns are null.
+    converted with ``try_cast``. Missing trailing columns are null. Columns
+    named in ``keep`` are not bound and are passed through at the end.
     """
-    src = df.columns
+    src = [c for c in df.columns if c not in keep]
     if len(src) > len(schema.fields):
         raise ValueError(f"{len(src)} values for {len(schema.fields)} columns")
     out = []
@@ -105,14 +106,14 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             out.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
         value = F.col(f"`{src[i]}`")
-        src_type = df.schema.fields[i].dataType
+        src_type = df.schema[src[i]].dataType
         if src_type == field.dataType:
             out.append(value.alias(field.name))
         elif isinstance(src_type, T.StringType) and isinstance(field.dataType, T.IntegralType):
             out.append(integer_from_text(value, field.dataType.simpleString()).alias(field.name))
         else:
             out.append(value.try_cast(field.dataType).alias(field.name))
-    return df.select(*out)
+    return df.select(*out, *[F.col(f"`{c}`") for c in keep])
 
 
 def text_to(value: Column, data_type: T.DataType) -> Column:
