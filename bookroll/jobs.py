@@ -248,3 +248,8 @@ FEED_NULL_PROFILE_SQL = profile.null_profile_sql("insurance_feed", FEED_COLUMNS)
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows that arrived after a newer version of their book was known."""
     return cleanse.late_arrivals(_feed(spark, folder))
+
+
+def master_field_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed column, how often a book's newest version changes it."""
+    return cleanse.master_field_drift(_feed(spark, folder))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import trim_spaces, worker_id_text
-from bookroll.operators.versions import latest_per_key, max_before, newest_first, rank_versions
+from bookroll.operators.versions import latest_per_key, max_before, newest_first, rank_versions, with_version_rank
 from bookroll.schemas import FEED_COLUMNS, KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
 
 
@@ -285,3 +285,70 @@ FROM (SELECT SO_SO_BHXH, ID, CREATED_AT,
       WHERE SO_SO_BHXH IS NOT NULL AND ID IS NOT NULL AND CREATED_AT IS NOT NULL)
 WHERE CREATED_AT < newest_seen
 """
+
+
+def master_field_drift(feed: DataFrame) -> DataFrame:
+    """Per feed column, how often a book's newest version changes it.
+
+    For every stored book with at least two versions, the newest version is
+    compared with the one before it (newest-first order as in the cleanse);
+    a change is any difference, null against a value included. One row per
+    compared column: books compared, books whose value changed, and the
+    share. Only each key's two leading rows leave the map tasks
+    (``WindowGroupLimit``), so a heavy key costs no more than any other, and
+    the per-key comparison holds just those two rows.
+    """
+    compared = [c for c in FEED_COLUMNS if c not in (KEY,)]
+    top2 = with_version_rank(feed.where(F.col(KEY).isNotNull())).where(F.col(RANK) <= 2)
+    # At most two rows per key reach this aggregation, so the list is bounded.
+    paired = (
+        top2.groupBy(KEY)
+        .agg(F.collect_list(F.struct(*compared)).alias("_v"))
+        .where(F.size("_v") == 2)
+    )
+    first, second = F.col("_v")[0], F.col("_v")[1]
+    totals = paired.agg(
+        F.count(F.lit(1)).alias("_books"),
+        *[
+            F.count(F.when(~first[c].eqNullSafe(second[c]), 1)).alias(f"_c{i}")
+            for i, c in enumerate(compared)
+        ],
+    )
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(FEED_COLUMNS.index(c) + 1).alias("position"),
+                F.col(f"_c{i}").cast("long").alias("changed_books"),
+            )
+            for i, c in enumerate(compared)
+        ]
+    )
+    out = totals.select(F.col("_books").cast("long").alias("compared_books"), F.inline(entries))
+    return out.select(
+        "column_name",
+        "position",
+        "compared_books",
+        "changed_books",
+        (F.col("changed_books") / F.col("compared_books")).alias("changed_share"),
+    )
+
+
+def _drift_sql() -> str:
+    compared = [c for c in FEED_COLUMNS if c != KEY]
+    picks = ", ".join(f'a."{c}" AS "a_{c}", b."{c}" AS "b_{c}"' for c in compared)
+    parts = [
+        f"SELECT '{c}' AS column_name, {FEED_COLUMNS.index(c) + 1} AS position, count(*) AS compared_books, "
+        f'count(*) FILTER (WHERE "a_{c}" IS DISTINCT FROM "b_{c}") AS changed_books, '
+        f'count(*) FILTER (WHERE "a_{c}" IS DISTINCT FROM "b_{c}") / count(*) AS changed_share FROM pairs'
+        for c in compared
+    ]
+    return f"""
+WITH ranked AS (SELECT *, {_NEWEST_FIRST_SQL} AS rn FROM insurance_feed WHERE SO_SO_BHXH IS NOT NULL),
+pairs AS (SELECT {picks}
+          FROM (SELECT * FROM ranked WHERE rn = 1) a
+          JOIN (SELECT * FROM ranked WHERE rn = 2) b ON a.SO_SO_BHXH = b.SO_SO_BHXH)
+""" + "\nUNION ALL\n".join(parts)
+
+
+MASTER_FIELD_DRIFT_SQL = _drift_sql()
