@@ -102,7 +102,7 @@ def summary(recs):
     for f, rs in recs.items():
         header, data = rs[0], rs[1:]
         h = header[2][:]
-        if h and h[0] is not None and h[0].startswith("﻿"):
+        if h and h[0] is not None and h[0].startswith("\ufeff"):
             h[0] = h[0][1:]
         seen, rep = set(), 0
         for _, _, c in data:
