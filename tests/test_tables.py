@@ -205,3 +205,33 @@ def test_inline_values_and_sql_view(spark, folder):
     assert rows["BH3"].TUOI is None
     p.create_view("masters_then", snap)
     assert spark.sql("SELECT count(*) FROM masters_then").first()[0] == 3
+
+
+def test_namespaces_and_listing(spark, folder):
+    cat = Catalog(spark, folder)
+    assert cat.list_tables("none_yet").count() == 0
+    cat.create_namespace("a")
+    with pytest.raises(TableExists):
+        cat.create_namespace("a", if_not_exists=False)
+    cat.create_namespace("b")
+    cat.create_table("a", "t1", MASTERS_TABLE_SCHEMA)
+    cat.create_table("a", "t2", MASTERS_TABLE_SCHEMA)
+    cat.create_table("b", "t3", MASTERS_TABLE_SCHEMA)
+    assert sorted(r.tableName for r in cat.list_tables("a").collect()) == ["t1", "t2"]
+    assert [tuple(r) for r in cat.list_tables("b").collect()] == [("b", "t3", False)]
+
+
+def test_append_stopped_before_commit_is_invisible(spark, folder):
+    cat = Catalog(spark, folder)
+    cat.create_namespace("bhxh")
+    t = cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA)
+    s1 = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
+    # Rows of a second append land on storage, but its log row never does.
+    leftover = spark.createDataFrame(SECOND, MASTERS_TABLE_SCHEMA).withColumns(
+        {"_origin": F.lit(s1 + 1), "_row_id": F.monotonically_increasing_id(), "_added_in": F.lit(s1 + 1)}
+    )
+    t._write_rows(leftover, "stopped", [])
+    assert t.read().count() == 5
+    s2 = t.append(spark.createDataFrame(SECOND[:1], MASTERS_TABLE_SCHEMA))
+    assert s2 == s1 + 1
+    assert t.read().count() == 6 and t.read(s1).count() == 5
