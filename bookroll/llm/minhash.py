@@ -8,11 +8,12 @@ is its value. Two documents agree in a coordinate with a probability equal to
 their weighted Jaccard similarity. Only darts that arrive early enough to matter
 are thrown, so a signature costs about the same for short and long texts.
 
-Documents that agree in a band of coordinates meet in a bucket. There the most
-connected document leads: all others are compared with it, on their real
-shingles. Buckets whose documents are not all in one group then choose further
-leaders among the rest, until every pair of different groups was compared. So
-large groups of copies take few comparisons, and no link between groups is lost.
+Documents that agree in a band of coordinates meet in a bucket; buckets with the
+same documents are one. There their shingles are compared: those linked to a
+document join its group and are compared with the rest in turn, until no
+document can join any more. So large groups of copies take few comparisons, no
+group is missed, and a bucket returns one link per document, never all pairs.
+Very large buckets are dealt out in tiles that bring every two documents together.
 """
 
 from __future__ import annotations
@@ -20,10 +21,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookroll.llm.components import connected_components
@@ -34,8 +36,8 @@ SIMILARITY = 0.8
 #: A pair at the threshold shares no band with a probability of 0.0002.
 BANDS, BAND_ROWS = 28, 6
 COORDINATES = BANDS * BAND_ROWS
-#: Leaders that a bucket adds at a time once its first one is done.
-NEXT_LEADERS = 8
+#: Documents of a bucket that a tile takes two times of.
+TILE_DOCUMENTS = 500
 TEXTS_AT_ONCE = 1000
 
 ODD = 0x9E3779B97F4A7C15
@@ -83,10 +85,31 @@ def cells(text: str | None) -> np.ndarray:
     return found
 
 
-def similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two results of :func:`cells`."""
-    both = len(np.intersect1d(a, b, assume_unique=True))
-    return both / max(len(a) + len(b) - both, 1)
+def groups_of(documents: list[np.ndarray], least: float) -> np.ndarray:
+    """The first member of each document's group, by weighted Jaccard similarity of :func:`cells`."""
+    sizes = np.array([len(d) for d in documents])
+    distinct, numbers = np.unique(np.concatenate(documents), return_inverse=True)
+    places = np.split(numbers, np.cumsum(sizes)[:-1])
+    first, rest, waiting = np.arange(len(documents)), np.arange(len(documents)), []
+    of_rest, owner = numbers, np.repeat(rest, sizes)
+    while len(rest):
+        if not waiting:
+            waiting, seed = [rest[0]], rest[0]
+            joined = rest[:1]
+        else:
+            here = waiting.pop()
+            marked = np.zeros(len(distinct), bool)
+            marked[places[here]] = True
+            both = np.bincount(owner, marked[of_rest], len(documents))[rest]
+            joined = rest[both >= least * (sizes[rest] + sizes[here] - both) - 1e-9]
+            waiting += joined.tolist()
+            first[joined] = seed
+        if len(joined):
+            out = np.zeros(len(documents), bool)
+            out[joined] = True
+            rest, keep = rest[~out[rest]], ~out[owner]
+            of_rest, owner = of_rest[keep], owner[keep]
+    return first
 
 
 def signatures(documents: list[np.ndarray]) -> np.ndarray:
@@ -144,27 +167,36 @@ def _banded(documents: DataFrame) -> DataFrame:
     return rows.mapInArrow(sign, "doc_id long, digest binary, keys array<long>")
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts are at least ``least`` similar."""
+def _with_cells(documents: DataFrame) -> DataFrame:
+    """``doc`` and the first halves of its text's cells, as little-endian 32-bit numbers."""
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
+    def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = [(cells(text.as_py()) >> np.uint64(32)).astype("<u4").tobytes() for text in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(halves, pa.binary())], ["doc", "cells"])
 
-        def of(doc_id: int, text: pa.Scalar) -> np.ndarray:
-            if doc_id not in known:
-                if len(known) >= 200:
-                    known.clear()
-                known[doc_id] = cells(text.as_py())
-            return known[doc_id]
+    return documents.mapInArrow(halve, "doc long, cells binary")
 
-        for batch in batches:
-            a, b = batch["a"].to_pylist(), batch["b"].to_pylist()
-            near = [similarity(of(i, s), of(j, t)) >= least for i, j, s, t in zip(a, b, batch["text_a"], batch["text_b"])]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+def _links(tiles: DataFrame, least: float) -> DataFrame:
+    """Links ``a``-``b`` of the groups within each tile; a tile's rows follow each other."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                yield from zip(*(batch[name].to_pylist() for name in ("key", "tile", "doc", "cells")))
+
+        a, b = [], []
+        for _, tile in groupby(rows(), key=lambda row: row[:2]):
+            documents = {doc: np.frombuffer(raw, "<u4") for _, _, doc, raw in tile}
+            ids = list(documents)
+            for i, j in enumerate(groups_of(list(documents.values()), least).tolist()):
+                if i != j:
+                    a.append(ids[i])
+                    b.append(ids[j])
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return tiles.select("key", "tile", "doc", "cells").mapInArrow(link, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -180,33 +212,19 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     banded = _banded(documents).checkpoint()
     classes = banded.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys"))
     keyed = classes.select("doc", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    members = keyed.join(shared, "key").checkpoint()
-    weights = members.groupBy("doc").agg(F.sum("size").alias("weight")).checkpoint()
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(weights, F.col("doc_id") == F.col("doc"), "left_semi")
-    texts = texts.checkpoint()
-
-    waiting = members.select("key", "doc").join(weights, "doc").checkpoint()
-    central = F.struct("weight", (-F.col("doc")).alias("order"))
-    leaders = waiting.groupBy("key").agg(F.max_by("doc", central).alias("leader"))
-    pairs = waiting.join(leaders, "key").where("doc != leader")
-    links = None
-    while True:
-        compared = pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
-        found = _similar(compared, texts, least)
-        links = (found if links is None else links.unionByName(found)).checkpoint()
-        groups = connected_components(links)
-        led = leaders.select("key", F.col("leader").alias("doc"))
-        waiting = waiting.join(led, ["key", "doc"], "left_anti").checkpoint()
-        grouped = waiting.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-        main = grouped.groupBy("key", "group").count().groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-        others = grouped.join(main, "key").where("group != main").select("key", "doc", "weight", "group").checkpoint()
-        if others.isEmpty():
-            break
-        order = Window.partitionBy("key").orderBy(F.desc("weight"), "doc")
-        leaders = others.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEXT_LEADERS)
-        leaders = leaders.select("key", F.col("doc").alias("leader"), F.col("group").alias("leader_group")).checkpoint()
-        pairs = grouped.select("key", "doc", "group").join(leaders, "key").where("group != leader_group")
+    same = [F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"set_{i}") for i in range(2)]
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("size"), *same).where("size > 1")
+    buckets = buckets.groupBy("size", "set_0", "set_1").agg(F.min("key").alias("key")).select("key", "size")
+    members = keyed.join(buckets, "key").checkpoint()
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    blocks = F.ceil(F.col("size") / TILE_DOCUMENTS).cast("int")
+    own = F.pmod(F.xxhash64("doc", "key"), blocks).cast("int")
+    tile = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
+    tiles = members.select("key", "doc", F.explode(tile).alias("tile")).join(_with_cells(texts), "doc")
+    tiles = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "doc")
+    groups = connected_components(_links(tiles, least))
 
     of_class = classes.select("digest", "doc").join(groups, F.col("doc") == F.col("node"), "left")
     group = banded.select("doc_id", "digest").join(of_class, "digest").select("doc_id", F.coalesce("component", "doc").alias("group_id"))
