@@ -191,10 +191,11 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     def told(name: str) -> Column:
         return F.nullif(F.regexp_extract(about, rf"(?m)^{name}: (-?\d+)", 1), F.lit("")).cast("long")
 
-    captures = assemble(read_records(spark, path)).select(
+    checkpoint_root(spark)
+    records = read_records(spark, path)
+    small = F.when(~F.col("record_type").isin(CAPTURES), F.col("payload"))
+    captures = assemble(records.withColumn("payload", small).checkpoint()).select(
         told("capture-id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", told("refers-to").alias("refers_to")
     )
-    checkpoint_root(spark)
-    result = captures.checkpoint()
     remove_folder(spark, path)
-    return result
+    return captures
