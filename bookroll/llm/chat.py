@@ -58,11 +58,12 @@ def branches(messages: DataFrame) -> DataFrame:
     from a circle of replies have no first message and are left out. Returns
     ``tree_id``, ``leaf_id``, ``message_id`` and ``above`` (steps above the leaf).
     """
-    *jumps, endless = _jumps(messages)  # the longest first, so that short threads stay one row until the end
+    *jumps, endless = _jumps(messages)
     key = ["tree_id", "message_id"]
     answered = messages.select("tree_id", F.col("parent_id").alias("message_id")).where(F.col("message_id").isNotNull())
     leaves = messages.select(key).join(answered, key, "left_anti").join(endless, key, "left_anti")
     found = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("above"))
+    # The longest jumps come first, so that short threads stay one row until the end.
     for k, up in reversed(list(enumerate(jumps))):
         here = F.struct("message_id", "above")
         there = F.struct(F.col("up").alias("message_id"), (F.col("above") + 2**k).alias("above"))
