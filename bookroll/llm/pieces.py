@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from operator import add
@@ -29,7 +30,20 @@ from pyspark.sql import types as T
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stretches and pairs remembered by each process; older ones are worked out anew.
-REMEMBERED = 600_000
+REMEMBERED = 500_000
+
+
+class Stretches(dict):
+    """Ids of stretches of text as 32-bit numbers, worked out when first asked for."""
+
+    def __init__(self, encode):
+        self.encode = encode
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        found = self[text] = self.encode(text)
+        return found
 
 
 class PieceModel:
@@ -66,7 +80,7 @@ class PieceModel:
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         inside = any(pair[1] == SPACE != pair[0] for pair in self.neighbours)
         self.stretches = re.compile("(?s).+" if inside else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = Stretches(self._stretch)
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -115,42 +129,27 @@ class PieceModel:
                 at = starts.pop()
         return pieces[1:]
 
-    def _cut_ids(self, text: str) -> tuple[int, ...]:
-        """Ids of a stretch; characters that the vocabulary lacks are spelt in bytes."""
+    def _ids_of(self, piece: str) -> list[int]:
+        """The id of a piece; a character that the vocabulary lacks is spelt in bytes."""
+        if piece in self.ids:
+            return [self.ids[piece]]
+        return [self.byte_ids[b] for b in piece.encode()] if self.bytes_known else [self.unknown]
+
+    def _stretch(self, text: str) -> bytes:
+        """Ids of a stretch; its independent parts may be known."""
+        breaks = [i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in self.neighbours]
+        if breaks:
+            return b"".join([self.known[text[a:b]] for a, b in zip([0, *breaks], [*breaks, len(text)])])
         pieces = self.cut(text)
         try:
-            return tuple([self.ids[piece] for piece in pieces])
+            ids = [self.ids[piece] for piece in pieces]
         except KeyError:
-            spelt = (self.unknown,) if not self.bytes_known else None
-            parts = [
-                (self.ids[p],) if p in self.ids else spelt or tuple(self.byte_ids[b] for b in p.encode()) for p in pieces
-            ]
-            return tuple(i for part in parts for i in part)
-
-    def _stretch(self, text: str) -> tuple[int, ...]:
-        """Ids of a stretch not seen lately; its independent parts may be known."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        breaks = [i for i, pair in enumerate(map(add, text, text[1:]), 1) if pair not in self.neighbours]
-        if not breaks:
-            found = self.known[text] = self._cut_ids(text)
-            return found
-        ids: list[int] = []
-        for a, b in zip([0, *breaks], [*breaks, len(text)]):
-            part = text[a:b]
-            found = self.known.get(part)
-            if found is None:
-                found = self.known[part] = self._cut_ids(part)
-            ids += found
-        found = self.known[text] = tuple(ids)
-        return found
+            ids = [i for piece in pieces for i in self._ids_of(piece)]
+        return array("i", ids).tobytes()
 
-    def encode(self, text: str) -> list[int]:
-        known, ids = self.known, []
-        for stretch in self.stretches.findall(self.normalize(text)):
-            found = known.get(stretch)
-            ids += self._stretch(stretch) if found is None else found
-        return ids
+    def encode(self, text: str) -> np.ndarray:
+        stretches = self.stretches.findall(self.normalize(text))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, without the space that encoding puts in front."""
@@ -184,7 +183,7 @@ def encode_texts(rows: DataFrame, model: str, source: str = "text", target: str
     def encode(texts: pa.Array) -> pa.Array:
         encoder, lengths, ids = piece_model(model), [0], []
         for text in texts:
-            ids.append(np.array(encoder.encode(text.as_py() or ""), np.int32))
+            ids.append(encoder.encode(text.as_py() or ""))
             lengths.append(len(ids[-1]))
         values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(values))
