@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookroll.llm.batches import small_batches
+
 UNDETERMINED = "und"
 #: Sequences are hashed to this many places.
 PLACES = 1 << 14
@@ -119,19 +121,17 @@ def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFram
     names = [*kept.columns, "lang_pred", "score"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for first in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(first, TEXTS_AT_ONCE)
-                lettered = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(False)
-                if model is None:
-                    lettered[:] = False
-                    scores = np.zeros((batch.num_rows, 1))
-                else:
-                    scores = model.scores(batch["text"].to_pylist())
-                best = scores.argmax(1)
-                language = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered)]
-                score = np.where(lettered, np.clip(scores.max(1), 0, 1), 0.0)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(language, pa.string()), pa.array(score)], names)
+        for batch in small_batches(batches, TEXTS_AT_ONCE):
+            lettered = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(False)
+            if model is None:
+                lettered[:] = False
+                scores = np.zeros((batch.num_rows, 1))
+            else:
+                scores = model.scores(batch["text"].to_pylist())
+            best = scores.argmax(1)
+            language = [model.languages[i] if ok else UNDETERMINED for i, ok in zip(best, lettered)]
+            score = np.where(lettered, np.clip(scores.max(1), 0, 1), 0.0)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(language, pa.string()), pa.array(score)], names)
 
     schema = T.StructType([*kept.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return kept.mapInArrow(predict, schema)

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookroll.llm.batches import small_batches
 from bookroll.llm.components import connected_components
 from bookroll.session import checkpoint_root
 
@@ -38,7 +39,6 @@ BANDS, BAND_ROWS = 28, 6
 COORDINATES = BANDS * BAND_ROWS
 #: Documents of a bucket that a tile takes two times of.
 TILE_DOCUMENTS = 500
-TEXTS_AT_ONCE = 1000
 
 ODD = 0x9E3779B97F4A7C15
 GOLDEN = np.uint64(ODD)
@@ -149,19 +149,16 @@ def _banded(documents: DataFrame) -> DataFrame:
     """``doc_id``, a digest of the text and its band keys; without texts that have no words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(start, TEXTS_AT_ONCE)
-                texts = batch["text"].to_pylist()
-                found = [cells(text) for text in texts]
-                some = np.array([len(f) > 0 for f in found], bool)
-                keys = band_keys(signatures([f for f in found if len(f)]))
-                digests = [hashlib.blake2b(t.encode(), digest_size=16).digest() for t, ok in zip(texts, some) if ok]
-                offsets = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].filter(pa.array(some)), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))],
-                    ["doc_id", "digest", "keys"],
-                )
+        for batch in small_batches(batches):
+            texts = batch["text"].to_pylist()
+            found = [cells(text) for text in texts]
+            some = np.array([len(f) > 0 for f in found], bool)
+            keys = band_keys(signatures([f for f in found if len(f)]))
+            digests = [hashlib.blake2b(t.encode(), digest_size=16).digest() for t, ok in zip(texts, some) if ok]
+            offsets = pa.array(np.arange(len(keys) + 1) * BANDS, pa.int32())
+            listed = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))
+            columns = [batch["doc_id"].filter(pa.array(some)), pa.array(digests, pa.binary()), listed]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "keys"])
 
     rows = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     return rows.mapInArrow(sign, "doc_id long, digest binary, keys array<long>")
@@ -171,7 +168,7 @@ def _with_cells(documents: DataFrame) -> DataFrame:
     """``doc`` and the first halves of its text's cells, as little-endian 32-bit numbers."""
 
     def halve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             halves = [(cells(text.as_py()) >> np.uint64(32)).astype("<u4").tobytes() for text in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(halves, pa.binary())], ["doc", "cells"])
 

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookroll.llm.batches import small_batches
+
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -58,7 +60,7 @@ def token_windows(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_pair_encoding(vocabulary)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), end_id).astype("<u4")

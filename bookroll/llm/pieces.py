@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookroll.llm.batches import small_batches
+
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Stretches and pairs remembered by each process; older ones are worked out anew.
@@ -170,7 +172,7 @@ def _added(rows: DataFrame, source: str, target: str, kind: T.DataType, change)
     names = [f.name for f in schema]
 
     def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = change(batch[source])
             yield pa.RecordBatch.from_arrays([*(batch[n] for n in names[:-1]), made], names)
 

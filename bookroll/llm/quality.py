@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bookroll.llm.batches import small_batches
+
 #: Most texts of each kind, good and unlabelled, that a model is trained on.
 TRAINING_TEXTS = 10_000
 ACCEPTED = 0.3
@@ -142,7 +144,7 @@ def with_quality(documents: DataFrame, model: QualityModel | None) -> DataFrame:
     names = [*kept.columns, "score"]
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             styles = np.array([style(text.as_py()) for text in batch["text"]]).reshape(batch.num_rows, -1)
             scores = model.score(styles) if model and len(styles) else np.full(batch.num_rows, 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names)
