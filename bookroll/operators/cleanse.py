@@ -330,7 +330,7 @@ def master_field_drift(feed: DataFrame) -> DataFrame:
         "position",
         "compared_books",
         "changed_books",
-        (F.col("changed_books") / F.col("compared_books")).alias("changed_share"),
+        F.try_divide("changed_books", "compared_books").alias("changed_share"),
     )
 
 

@@ -47,6 +47,10 @@ REFRESH_LOG_SCHEMA = T.StructType(
 )
 
 
+class MissingKeyState(RuntimeError):
+    """The masters to refresh were loaded without their key state."""
+
+
 @dataclass(frozen=True)
 class RefreshReport:
     cut: str
@@ -63,12 +67,21 @@ def applied_cuts(spark: SparkSession, log_path: str) -> set[str]:
     return {r[0] for r in log.select("cut").distinct().collect()}
 
 
-def _read_state(spark: SparkSession, state_path: str) -> DataFrame:
-    """The key state, or an empty one before the first load."""
+def _read_state(spark: SparkSession, state_path: str, output_path: str) -> DataFrame:
+    """The key state, or an empty one before the first load.
+
+    Masters without a key state cannot be merged with new rows; taking their
+    state as empty would drop them.
+    """
     try:
         return read_parquet(spark, state_path, KEY_STATE_SCHEMA)
+    except AnalysisException:
+        pass
+    try:
+        read_parquet(spark, output_path, BUCKETED_MASTER_SCHEMA)
     except AnalysisException:
         return spark.createDataFrame([], KEY_STATE_SCHEMA)
+    raise MissingKeyState(f"{output_path} holds masters, but {state_path} holds no key state; load them again with a state path")
 
 
 def refresh_bucketed_masters(
@@ -93,7 +106,7 @@ def refresh_bucketed_masters(
     touched = sorted(r[0] for r in per_bucket)
     arrived_rows = sum(r[1] for r in per_bucket)
     if touched:
-        old = _read_state(spark, state_path).where(F.col(BUCKET).isin(touched))
+        old = _read_state(spark, state_path, output_path).where(F.col(BUCKET).isin(touched))
         merged = latest_per_key(old.unionByName(arrived)).checkpoint(eager=True)
         replace_partitions(merged, state_path, BUCKET)
         seen = Observation(f"refresh-{cut}")

@@ -40,7 +40,9 @@ def start_masters_stream(
     arrivals = reader.parquet(landing_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        refresh_bucketed_masters(spark, batch, output_path, state_path, log_path, cut=f"batch-{batch_id}")
+        # Batches are numbered anew for each checkpoint, so the stream's id is part of the name.
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        refresh_bucketed_masters(spark, batch, output_path, state_path, log_path, cut=f"{stream}-batch-{batch_id}")
 
     writer = arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
     if processing_time:

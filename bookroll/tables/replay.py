@@ -133,6 +133,8 @@ def stage_replay(
 
     # Key-matching statements; an update of a column that does not exist yet
     # matches nothing.
+    if not stmts.where((F.col("op") == "update") & (F.col("column_name") == key)).isEmpty():
+        raise ValueError(f"updates of {key}, by which statements find their rows, cannot be replayed")
     known = F.col("column_name").isin(*[f.name for f in base_schema.fields])
     for name, at in added_at.items():
         known = known | ((F.col("column_name") == name) & (F.col("change_id") > at))

@@ -3,6 +3,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bookroll.operators.cleanse import cleanse_masters
@@ -106,3 +107,13 @@ def test_lookup_reads_only_the_keys_buckets(spark, folder):
     found = lookup.lookup_masters(spark, f"{folder}/out", keys)
     assert sorted((r.SO_SO_BHXH, r.ID) for r in found.collect()) == [("A", 2), ("A", 10), ("E", 12)]
     assert "PartitionFilters: [hash_partition" in plan_text(found) and " IN (" in plan_text(found)
+
+
+def test_refresh_of_masters_without_key_state_is_refused(spark, data_dir, folder):
+    feed = _feed(spark, data_dir)
+    out = f"{folder}/out"
+    master_load.write_bucketed_masters(feed, out)
+    before = bag(master_load.read_bucketed_masters(spark, out).collect())
+    with pytest.raises(refresh.MissingKeyState):
+        refresh.refresh_bucketed_masters(spark, feed.limit(1), out, f"{folder}/state", f"{folder}/log", cut="c1")
+    assert bag(master_load.read_bucketed_masters(spark, out).collect()) == before

@@ -25,3 +25,13 @@ def test_stream_with_restart_equals_batch_cleanse(spark, data_dir, folder):
     land(2)  # a re-sent file: its rows are already known
     start_masters_stream(spark, landing, out, state, log, ckpt).awaitTermination()
     assert bag(published_masters(spark, out).collect()) == bag(cleanse_masters(feed).collect())
+
+
+def test_new_checkpoint_with_an_old_log_loses_nothing(spark, data_dir, folder):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "insurance_feed.parquet"))
+    out, state, log = (f"{folder}/{n}" for n in ("out", "state", "log"))
+    for part in range(2):
+        landing = f"{folder}/landing-{part}"
+        feed.where(F.pmod(F.xxhash64(*feed.columns), F.lit(2)) == part).write.parquet(landing)
+        start_masters_stream(spark, landing, out, state, log, f"{folder}/ckpt-{part}").awaitTermination()
+    assert bag(published_masters(spark, out).collect()) == bag(cleanse_masters(feed).collect())

@@ -14,15 +14,16 @@ from bookroll.tables.versioned import Catalog, TableExists, UnknownSnapshot
 from tests.conftest import plan_text
 from tests import person_model
 
-# Made-up person rows in the shape of the insert statements.
+# Made up for these tests: one key begins two others, provinces differ in size,
+# and names repeat, are missing or very long.
 FIRST = [
-    ("BH000001", "Nguyen Van A", "M", "01", 30),
-    ("BH000002", "Tran Thi B", "F", "01", 25),
-    ("BH000003", "Le Van C", "M", "02", 40),
-    ("BH000004", "Pham Thi D", "F", "03", 35),
-    ("BH000005", "Hoang Van E", "M", "04", 50),
+    ("777", "same name", "F", "48", 61),
+    ("81", "same name", "M", "79", None),
+    ("82", None, None, "48", 0),
+    ("83", "long " * 60, "M", "01", 18),
+    ("84", "Ánh", "F", "92", 44),
 ]
-SECOND = [("BH0000010", "Vo Thi F", "F", "03", 28), ("BH0000012", "Do Van G", "M", "04", 33)]
+SECOND = [("7770", "longer key", "M", "48", 33), ("7771", "longer key", "F", "92", 33)]
 
 
 def _rows(df):
@@ -38,11 +39,11 @@ def test_lifecycle_with_verbs(spark, folder):
     s1 = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
     s2 = t.append(spark.createDataFrame(SECOND, MASTERS_TABLE_SCHEMA))
     assert t.read().count() == 7 and t.read(s1).count() == 5 and t.read(s2).count() == 7
-    s3 = t.delete(F.col("SO_SO_BHXH") == "BH000001")
+    s3 = t.delete(F.col("SO_SO_BHXH") == "777")
     assert t.read().count() == 6
-    assert t.read().where(F.col("SO_SO_BHXH").startswith("BH000001")).count() == 2
-    s4 = t.update(F.col("SO_SO_BHXH") == "BH000002", {"HO_TEN": F.lit("Tran Thi Moi")})
-    assert {r.HO_TEN for r in t.read().where(F.col("SO_SO_BHXH") == "BH000002").collect()} == {"Tran Thi Moi"}
+    assert t.read().where(F.col("SO_SO_BHXH").startswith("777")).count() == 2
+    s4 = t.update(F.col("SO_SO_BHXH") == "81", {"HO_TEN": F.lit("renamed")})
+    assert {r.HO_TEN for r in t.read().where(F.col("SO_SO_BHXH") == "81").collect()} == {"renamed"}
     t.add_column("NGHE_NGHIEP", "string")
     current = t.read()
     assert current.columns[-1] == "NGHE_NGHIEP" and current.where(F.col("NGHE_NGHIEP").isNotNull()).count() == 0
@@ -69,12 +70,12 @@ def test_partitioned_table_prunes_partitions(spark, folder):
     tables = {r.tableName for r in cat.list_tables("bhxh").collect()}
     assert tables == {"masters_partitioned"}
     counts = {r.MA_TINH: r.rows for r in person_tables.partition_row_counts(p).collect()}
-    assert counts == {1: 2, 2: 1, 3: 2, 4: 2}
-    one = person_tables.partition_rows(p, 3)
-    assert one.count() == 2
-    assert "PartitionFilters: [isnotnull(MA_TINH" in plan_text(one) and "= 3)" in plan_text(one)
+    assert counts == {1: 1, 48: 3, 79: 1, 92: 2}
+    one = person_tables.partition_rows(p, 48)
+    assert one.count() == 3
+    assert "PartitionFilters: [isnotnull(MA_TINH" in plan_text(one) and "= 48)" in plan_text(one)
     dirs = os.listdir(os.path.join(p.rows_path, os.listdir(p.rows_path)[0]))
-    assert sorted(d for d in dirs if d.startswith("MA_TINH=")) == [f"MA_TINH={i}" for i in (1, 2, 3, 4)]
+    assert sorted(d for d in dirs if d.startswith("MA_TINH=")) == [f"MA_TINH={i}" for i in (1, 48, 79, 92)]
 
 
 def test_stopped_write_stays_invisible(spark, folder, data_dir):
@@ -158,15 +159,15 @@ def test_snapshot_diff_is_a_bag_difference(spark, folder):
     t = cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA)
     a = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
     t.append(spark.createDataFrame(FIRST[:1], MASTERS_TABLE_SCHEMA))
-    t.update(F.col("SO_SO_BHXH") == "BH000002", {"HO_TEN": F.lit("Moi")})
-    b = t.delete(F.col("SO_SO_BHXH") == "BH000003")
+    t.update(F.col("SO_SO_BHXH") == "81", {"HO_TEN": F.lit("Moi")})
+    b = t.delete(F.col("SO_SO_BHXH") == "82")
     diff = Counter((r.change, r.SO_SO_BHXH, r.HO_TEN) for r in person_tables.snapshot_diff(t, a, b).collect())
     assert diff == Counter(
         {
-            ("added", "BH000001", "Nguyen Van A"): 1,
-            ("added", "BH000002", "Moi"): 1,
-            ("removed", "BH000002", "Tran Thi B"): 1,
-            ("removed", "BH000003", "Le Van C"): 1,
+            ("added", "777", "same name"): 1,
+            ("added", "81", "Moi"): 1,
+            ("removed", "81", "same name"): 1,
+            ("removed", "82", None): 1,
         }
     )
 
@@ -174,9 +175,9 @@ def test_snapshot_diff_is_a_bag_difference(spark, folder):
 def test_duplicates_and_preview(spark):
     rows = spark.createDataFrame(FIRST + FIRST[:2] + [(None, None, None, None, None)], MASTERS_TABLE_SCHEMA)
     dups = {r.SO_SO_BHXH: r.copies for r in person_tables.duplicate_rows(rows).collect()}
-    assert dups == {"BH000001": 2, "BH000002": 2}
+    assert dups == {"777": 2, "81": 2}
     preview = person_tables.sorted_preview(rows, 3).collect()
-    assert preview[0].HO_TEN is None and [r.HO_TEN for r in preview[1:]] == ["Hoang Van E", "Le Van C"]
+    assert [r.HO_TEN for r in preview] == [None, None, "long " * 60]
 
 
 def test_province_profile(spark, folder):
@@ -184,13 +185,13 @@ def test_province_profile(spark, folder):
     cat.create_namespace("bhxh")
     p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
     # Made-up rows: one implausible age, one unknown sex code, a repeated book.
-    extra = [("BH000009", "X", "x", "01", 130), ("BH000001", "Nguyen Van A", "M", "01", 30)]
+    extra = [("9201", "x", "x", "92", 130), FIRST[4]]
     p.append(spark.createDataFrame(FIRST + SECOND + extra, MASTERS_TABLE_SCHEMA))
     prof = {r.MA_TINH: r for r in person_tables.province_profile(p).collect()}
-    one = prof[1]
-    assert (one.rows, one.books, one.women, one.men, one.other_sex) == (4, 3, 1, 2, 1)
-    assert (one.min_age, one.max_age, one.implausible_ages) == (25, 30, 1)
-    assert abs(one.mean_age - (30 + 25 + 30) / 3) < 1e-9
+    one = prof[92]
+    assert (one.rows, one.books, one.women, one.men, one.other_sex) == (4, 3, 3, 0, 1)
+    assert (one.min_age, one.max_age, one.implausible_ages) == (33, 44, 1)
+    assert abs(one.mean_age - (44 + 33 + 44) / 3) < 1e-9
     assert sum(r.rows for r in prof.values()) == 9
 
 
