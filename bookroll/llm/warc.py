@@ -141,11 +141,15 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 elif held:
                     rows.append(_row(*_parsed(held)[:2]))
                 held, held_file = b"", file
-                fields, block, missing = _parsed(part)
-                if missing > 0:
-                    held = part
-                elif fields:
-                    rows.append(_row(fields, block))
+                while part:
+                    fields, block, missing = _parsed(part)
+                    if missing > 0:
+                        held = part
+                    elif fields:
+                        rows.append(_row(fields, block))
+                    # Spark can overlook a mark that follows line breaks; the next record is then still here.
+                    rest = part[len(part) + missing :] if missing < 0 else b""
+                    part = rest[len(BETWEEN) :] if rest.startswith(BETWEEN.encode()) else b""
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(names), kinds)], names)
         if held:
             last = _row(*_parsed(held)[:2])

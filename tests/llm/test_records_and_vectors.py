@@ -26,6 +26,12 @@ def test_archives_give_back_what_was_written(spark, folder):
         assert ("refers-to: 0" in row.metadata[0].fields) == (i in (1, 7))
 
 
+def test_no_record_is_lost_between_read_buffers(spark, folder):
+    table = spark.range(30_000).selectExpr("id AS capture_id", "concat('http://example.org/', id) AS url", "repeat(id, id % 40) AS payload")
+    warc.write_captures(table.coalesce(2), f"{folder}/archive")
+    assert warc.read_records(spark, f"{folder}/archive").select("record_id").distinct().count() == 90_000
+
+
 def test_best_branch_of_a_reply_tree(spark):
     # Made-up turns; one imitates control strings, tree 2 is a circle with a tail.
     rows = [
