@@ -23,6 +23,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,7 +60,7 @@ class PieceModel:
         self.normalize = model.normalize
         self.score: dict[str, float] = {}
         self.ids: dict[str, int] = {}
-        self.surface: list[bytes] = []
+        surface: list[bytes] = []
         self.byte_ids = [0] * 256
         self.unknown = model.unk_id()
         self.matches = ahocorasick.Automaton()
@@ -68,16 +69,17 @@ class PieceModel:
             if model.is_byte(i):
                 value = int(piece[3:-1], 16)
                 self.byte_ids[value] = i
-                self.surface.append(bytes([value]))
+                surface.append(bytes([value]))
             elif model.is_control(i) or model.is_unknown(i):
-                self.surface.append(b" \xe2\x81\x87 " if model.is_unknown(i) else b"")
+                surface.append(b" \xe2\x81\x87 " if model.is_unknown(i) else b"")
             else:
-                self.surface.append(piece.replace(SPACE, " ").encode())
+                surface.append(piece.replace(SPACE, " ").encode())
                 if not model.is_unused(i):
                     self.score[piece], self.ids[piece] = model.get_score(i), i
                     if len(piece) > 1:
                         self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
+        self.surfaces = pa.array(surface, pa.large_binary())
         self.bytes_known = any(self.byte_ids)
         self.neighbours = {piece[i : i + 2] for piece in self.ids for i in range(len(piece) - 1)}
         inside = any(pair[1] == SPACE != pair[0] for pair in self.neighbours)
@@ -153,10 +155,17 @@ class PieceModel:
         stretches = self.stretches.findall(self.normalize(text))
         return np.frombuffer(b"".join(map(self.known.__getitem__, stretches)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids, without the space that encoding puts in front."""
-        text = b"".join(map(self.surface.__getitem__, ids)).decode(errors="replace")
-        return text[1:] if text[:1] == " " else text
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The text of each list of ids, without the space that encoding puts in front."""
+        spelt = self.surfaces.take(ids.flatten())
+        if not len(spelt):
+            return [""] * len(ids)
+        _, places, written = spelt.buffers()
+        lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        bounds = np.frombuffer(places, np.int64)[np.cumsum([0, *lengths])].tolist()
+        written = memoryview(written)
+        texts = [str(written[a:b], "utf-8", "replace") for a, b in zip(bounds, bounds[1:])]
+        return [text[1:] if text[:1] == " " else text for text in texts]
 
 
 @lru_cache(maxsize=2)
@@ -197,8 +206,7 @@ def decode_ids(rows: DataFrame, model: str, source: str = "ids", target: str = "
     """Adds the text of each array of ids; null gives an empty text."""
 
     def decode(ids: pa.Array) -> pa.Array:
-        decoder = piece_model(model)
-        return pa.array([decoder.decode(x.values.to_pylist() if x.is_valid else []) for x in ids], pa.string())
+        return pa.array(piece_model(model).decode(ids), pa.string())
 
     return _added(rows, source, target, T.StringType(), decode)
 
