@@ -32,7 +32,7 @@ from bookroll.llm.batches import small_batches
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Stretches and pairs remembered by each process; older ones are worked out anew.
+#: Stretches and pairs remembered by each process; ones not met for long are worked out anew.
 REMEMBERED = 500_000
 
 
@@ -41,11 +41,16 @@ class Stretches(dict):
 
     def __init__(self, encode):
         self.encode = encode
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= REMEMBERED:
+        found = self.older.get(text)
+        if found is None:
+            found = self.encode(text)
+        if len(self) >= REMEMBERED // 2:
+            self.older = dict(self)
             self.clear()
-        found = self[text] = self.encode(text)
+        self[text] = found
         return found
 
 
