@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookroll.operators import buckets, cleanse, profile, versions
+from bookroll.operators import buckets, cleanse, deliveries, insurance, profile, versions
 from bookroll.plans import person_tables
 from bookroll.schemas import FEED_COLUMNS
 from bookroll.plans import quarantine as quarantine_jobs
@@ -253,3 +253,29 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def master_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed column, how often a book's newest version changes it."""
     return cleanse.master_field_drift(_feed(spark, folder))
+
+
+def participation_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of unchanged participation status per book and kind of insurance."""
+    return insurance.participation_periods(_feed(spark, folder))
+
+
+def employer_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """Contribution arrears per employer unit and kind of insurance."""
+    return insurance.employer_arrears(_feed(spark, folder))
+
+
+def coverage_by_province(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Registered persons per province and social-insurance status."""
+    persons = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,))).read()
+    return insurance.coverage_by_province(persons, _feed(spark, folder))
+
+
+def delivery_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, which listed records arrived and what the cleanse did with them."""
+    return deliveries.delivery_load_audit(read_table(spark, folder, "delivery_records"), _feed(spark, folder))
+
+
+def versioned_table_list(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The person tables with their current columns and row counts."""
+    return person_tables.table_list(_replayed(spark, folder, root))

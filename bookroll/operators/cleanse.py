@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import trim_spaces, worker_id_text
-from bookroll.operators.versions import latest_per_key, max_before, newest_first, rank_versions, with_version_rank
+from bookroll.operators.versions import latest_per_key, max_before, rank_versions, with_version_rank
 from bookroll.schemas import FEED_COLUMNS, KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
 
 
@@ -113,12 +113,12 @@ def lost_keys_report(feed: DataFrame) -> DataFrame:
         .select(KEY, VERSION_TIME, RECORD_ID, WORKER)
         .groupBy(KEY)
         .agg(
-            F.max(F.struct(VERSION_TIME, RECORD_ID, F.col(WORKER).isNull().alias("lacks"))).alias("newest"),
+            F.max(F.struct(VERSION_TIME, RECORD_ID, F.col(WORKER).isNotNull().alias("ok"))).alias("newest"),
             F.max(valid_order).alias("valid"),
             F.count(F.lit(1)).alias("versions"),
         )
     )
-    return per_key.where(F.col("newest.lacks") & F.col("valid").isNotNull()).select(
+    return per_key.where(~F.col("newest.ok") & F.col("valid").isNotNull()).select(
         KEY,
         F.col("newest.ID").alias("newest_id"),
         F.col("newest.CREATED_AT").alias("newest_created_at"),
@@ -157,7 +157,7 @@ def version_rank(feed: DataFrame, heavy_rows: int = 1_000_000) -> DataFrame:
 # report returns; the test suite compares the Spark jobs with it.
 _NEWEST_FIRST_SQL = (
     "row_number() OVER (PARTITION BY SO_SO_BHXH "
-    "ORDER BY CREATED_AT DESC NULLS LAST, ID DESC NULLS LAST)"
+    "ORDER BY CREATED_AT DESC NULLS LAST, ID DESC NULLS LAST, NLD_ID DESC NULLS LAST)"
 )
 
 CLEANSE_MASTERS_SQL = f"""

@@ -1,7 +1,9 @@
 """Ordering record versions within a business key.
 
 A key's versions are ordered newest first: version time descending with null
-after every time, then record id descending with null last. The order is a
+after every time, then record id descending with null last. Of versions equal in
+both, the one with the highest worker id leads, so that every report and load
+picks alike. The order is a
 window specification, so Spark plans the top-1 case as a ``WindowGroupLimit``
 that keeps only the leading row of each key inside every map task before the
 shuffle: a key that holds a large share of the feed sends one row per task
@@ -14,23 +16,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from bookroll.schemas import KEY, RANK, RECORD_ID, VERSION_TIME
+from bookroll.schemas import KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
 
 
 def newest_first(
-    time_col: str = VERSION_TIME, id_col: str = RECORD_ID
+    df: DataFrame, time_col: str = VERSION_TIME, id_col: str = RECORD_ID
 ) -> list[Column]:
-    """Sort keys for newest-first order with nulls after every value."""
-    return [F.col(time_col).desc_nulls_last(), F.col(id_col).desc_nulls_last()]
+    """Sort keys for newest-first order of ``df`` with nulls after every value."""
+    columns = [time_col, id_col, *(c for c in df.columns if c == WORKER)]
+    return [F.col(c).desc_nulls_last() for c in columns]
 
 
 def version_window(
+    df: DataFrame,
     keys: list[str | Column] | None = None,
     time_col: str = VERSION_TIME,
     id_col: str = RECORD_ID,
 ) -> WindowSpec:
     """Window over each key's versions, newest first."""
-    return Window.partitionBy(*(keys or [KEY])).orderBy(*newest_first(time_col, id_col))
+    return Window.partitionBy(*(keys or [KEY])).orderBy(*newest_first(df, time_col, id_col))
 
 
 def with_version_rank(
@@ -41,7 +45,7 @@ def with_version_rank(
     id_col: str = RECORD_ID,
 ) -> DataFrame:
     """Number each key's rows 1, 2, 3 ... newest first, with no gaps or ties."""
-    w = version_window(keys, time_col, id_col)
+    w = version_window(df, keys, time_col, id_col)
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
@@ -109,7 +113,7 @@ def rank_versions(
     sliced = sliced.withColumn(
         "_slice", F.when(micros.isNull(), F.lit(slices)).otherwise(F.lit(slices - 1) - older_than)
     ).drop("_bounds")
-    local = Window.partitionBy(key, "_slice").orderBy(*newest_first(time_col, id_col))
+    local = Window.partitionBy(key, "_slice").orderBy(*newest_first(df, time_col, id_col))
     sliced = sliced.withColumn("_local", F.row_number().over(local))
     sizes = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

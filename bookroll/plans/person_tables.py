@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookroll.operators.insurance import coverage_by_province_sql
 from bookroll.schemas import MASTERS_PARTITIONED_SCHEMA, MASTERS_TABLE_SCHEMA
 from bookroll.tables.replay import replay
 from bookroll.tables.versioned import ADDED_IN, IDENTITY, Catalog, VersionedTable
@@ -72,6 +73,15 @@ def current_rows(catalog: Catalog) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def table_list(catalog: Catalog) -> DataFrame:
+    """Each person table with its current columns and its number of rows, both from its log."""
+    rows = []
+    for name in TABLES:
+        state = catalog.table(NAMESPACE, name).state()
+        rows.append((name, [f"{f.name} {f.dataType.simpleString()}" for f in state.schema_at()], state.last_total))
+    return catalog.spark.createDataFrame(rows, "table_name string, columns array<string>, rows bigint")
+
+
 def history(catalog: Catalog) -> DataFrame:
     """Snapshots of both tables."""
     out = None
@@ -274,3 +284,5 @@ SELECT MA_TINH, count(*) AS rows, count(DISTINCT SO_SO_BHXH) AS books,
 FROM ({person_rows_sql(PARTITIONED)})
 GROUP BY MA_TINH
 """
+
+COVERAGE_BY_PROVINCE_SQL = coverage_by_province_sql(person_rows_sql(MASTERS))

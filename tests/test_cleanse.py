@@ -26,7 +26,7 @@ def test_older_valid_record_is_not_promoted(spark):
     out = cleanse.cleanse_masters(dirty_feed.feed(spark))
     assert out.where(F.col("ID") == 7).count() == 0
     promoted = {r.ID for r in cleanse.latest_valid_per_key(dirty_feed.feed(spark)).collect()}
-    assert 7 in promoted and 10 not in promoted or 2 not in promoted
+    assert 7 in promoted
 
 
 def test_latest_valid_keys_are_unique_and_cover_the_cleanse(spark):
@@ -42,6 +42,19 @@ def test_exact_repeats_change_nothing(spark):
     assert cleanse.cleanse_masters(dirty_feed.feed(spark, repeat)).count() == base
 
 
+def test_all_reports_pick_the_same_of_tied_versions(spark):
+    tied = [(20, None, "T", dirty_feed.D1), (20, 95, "T", dirty_feed.D1)]
+    for extra in (tied, tied[::-1]):
+        feed = dirty_feed.feed(spark, extra)
+        kept = cleanse.cleanse_masters(feed)
+        assert kept.where("ID = 20").first().NLD_ID == "95"
+        assert cleanse.load_counts(feed).first().clean_rows == kept.count()
+        for heavy_rows in (1, 1_000_000):
+            audit = cleanse.cleanse_audit(feed, heavy_rows).where("ID = 20").collect()
+            assert sorted(r.outcome for r in audit) == ["kept", "superseded"]
+        assert cleanse.lost_keys_report(feed).where("SO_SO_BHXH = 'T'").isEmpty()
+
+
 def test_top_one_is_limited_before_the_shuffle(spark):
     text = plan_text(cleanse.cleanse_masters(dirty_feed.feed(spark)))
     assert "WindowGroupLimit" in text and "Partial" in text

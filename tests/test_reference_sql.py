@@ -7,7 +7,7 @@ import os
 import pytest
 
 from bookroll import jobs
-from bookroll.operators import buckets, cleanse
+from bookroll.operators import buckets, cleanse, deliveries, insurance
 from bookroll.plans import person_tables
 from tests.oracle import compare
 
@@ -27,6 +27,9 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, cleanse.LATE_ARRIVALS_SQL),
     "master_field_drift": (jobs.master_field_drift, cleanse.MASTER_FIELD_DRIFT_SQL),
     "bucket_sizes": (jobs.bucket_sizes, buckets.BUCKET_SIZES_SQL),
+    "participation_periods": (jobs.participation_periods, insurance.PARTICIPATION_PERIODS_SQL),
+    "employer_arrears": (jobs.employer_arrears, insurance.EMPLOYER_ARREARS_SQL),
+    "delivery_load_audit": (jobs.delivery_load_audit, deliveries.DELIVERY_LOAD_AUDIT_SQL),
 }
 
 
@@ -46,8 +49,8 @@ def test_odd_tables_match_reference_sql(spark, data_dir):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables next to the test data")
     # Which two versions lead a key is open when three or more tie in the
-    # version order (the odd tables have such keys), so drift counts may differ.
-    tie_dependent = {"master_field_drift"}
+    # version order (the odd tables have such keys), so drift counts and ratios may differ.
+    tie_dependent = {"master_field_drift", "employer_arrears"}
     for name, (job, sql) in CASES.items():
         if name in tie_dependent:
             continue
@@ -70,6 +73,7 @@ TABLE_CASES = {
     "partition_row_counts": (jobs.partition_row_counts, person_tables.PARTITION_ROW_COUNTS_SQL),
     "duplicate_table_rows": (jobs.duplicate_table_rows, person_tables.DUPLICATE_TABLE_ROWS_SQL),
     "snapshot_diff": (jobs.snapshot_diff, person_tables.SNAPSHOT_DIFF_SQL),
+    "coverage_by_province": (jobs.coverage_by_province, person_tables.COVERAGE_BY_PROVINCE_SQL),
     "province_profile": (jobs.province_profile, person_tables.PROVINCE_PROFILE_SQL),
 }
 
@@ -80,3 +84,12 @@ def test_person_tables_match_reference_sql(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.01")
     ok, message = compare(job(spark, folder), sql, folder)
     assert ok, message
+
+
+def test_table_list_counts_the_current_rows(spark, data_dir, folder):
+    source = os.path.join(data_dir, "sf0.001")
+    listed = {r.table_name: r for r in jobs.versioned_table_list(spark, source, folder).collect()}
+    rows = dict(jobs.master_change_replay(spark, source).groupBy("table_name").count().collect())
+    assert {name: r.rows for name, r in listed.items()} == {"masters": 0, "masters_partitioned": 0} | rows
+    assert "MA_TINH string" in listed["masters"].columns
+    assert "MA_TINH bigint" in listed["masters_partitioned"].columns
