@@ -8,16 +8,19 @@ layout. A refresh
 
 1. finds the buckets that the new rows' trimmed keys fall in (at most 200);
 2. reads the key state of just those buckets (partition pruning), merges the
-   new rows into it and keeps each key's newest row; the merge result is
-   checkpointed to the shared checkpoint folder so the rewrite does not read
-   the files it replaces;
-3. rewrites the key state and the master output of the touched buckets only
-   (dynamic partition overwrite); a touched bucket left with no master record
-   is replaced by an empty one;
-4. appends the applied cut to a refresh log.
-
-Keeping the newest row is idempotent, so a refresh stopped at any step can
-simply be run again; the log lets a rerun of a finished refresh skip the work.
+   new rows into it, keeps each key's newest row and writes the result to a
+   folder of its own on the shared checkpoint storage;
+3. names that folder in the refresh log;
+4. replaces the key state and the master output of the touched buckets by what
+   the folder holds; a touched bucket left with no master record is replaced by
+   an empty one;
+5. marks the cut as applied in the log and removes the folder.
+
+Replacing a bucket deletes its old files before the new ones are in place. If a
+refresh stops there, the log still names the complete folder, and the next
+refresh, of whatever cut, repeats the replacement from it before anything else.
+That folder then stays on the checkpoint storage. Only one refresh of an output
+may run at a time.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from bookroll.functions.identifiers import hash_bucket, trim_spaces
 from bookroll.operators.versions import latest_per_key
 from bookroll.plans.master_load import KEY_STATE_SCHEMA, masters_from_state
 from bookroll.schemas import BUCKET, BUCKET_COUNT, BUCKETED_MASTER_SCHEMA, FEED_COLUMNS, KEY
-from bookroll.session import checkpoint_root
+from bookroll.session import fresh_folder, remove_folder
 from bookroll.sources.parquet_io import read_parquet, replace_partitions
 
 REFRESH_LOG_SCHEMA = T.StructType(
@@ -43,6 +46,8 @@ REFRESH_LOG_SCHEMA = T.StructType(
         T.StructField("touched_buckets", T.IntegerType(), False),
         T.StructField("new_rows", T.LongType(), False),
         T.StructField("applied_at", T.TimestampType(), False),
+        # Where the merged rows wait to be put in place; null once they are.
+        T.StructField("merged_path", T.StringType(), True),
     ]
 )
 
@@ -58,13 +63,21 @@ class RefreshReport:
     skipped: bool
 
 
-def applied_cuts(spark: SparkSession, log_path: str) -> set[str]:
-    """Cuts already applied, as recorded in the refresh log."""
+def _log(spark: SparkSession, log_path: str) -> DataFrame:
     try:
-        log = spark.read.schema(REFRESH_LOG_SCHEMA).parquet(log_path)
+        return spark.read.schema(REFRESH_LOG_SCHEMA).parquet(log_path)
     except AnalysisException:
-        return set()
-    return {r[0] for r in log.select("cut").distinct().collect()}
+        return spark.createDataFrame([], REFRESH_LOG_SCHEMA)
+
+
+def _write_log(spark: SparkSession, log_path: str, cut: str, touched: int, new_rows: int, merged_path: str | None) -> None:
+    entry = [(cut, touched, new_rows, dt.datetime.now(dt.timezone.utc), merged_path)]
+    spark.createDataFrame(entry, REFRESH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+
+
+def is_applied(spark: SparkSession, log_path: str, cut: str) -> bool:
+    """Does the refresh log hold ``cut`` as applied?"""
+    return not _log(spark, log_path).where((F.col("cut") == cut) & F.col("merged_path").isNull()).isEmpty()
 
 
 def _read_state(spark: SparkSession, state_path: str, output_path: str) -> DataFrame:
@@ -84,6 +97,30 @@ def _read_state(spark: SparkSession, state_path: str, output_path: str) -> DataF
     raise MissingKeyState(f"{output_path} holds masters, but {state_path} holds no key state; load them again with a state path")
 
 
+def _put_in_place(spark: SparkSession, merged_path: str, output_path: str, state_path: str) -> None:
+    """Replaces the buckets of the merged rows; can be repeated after a stop at any point."""
+    merged = read_parquet(spark, merged_path, KEY_STATE_SCHEMA)
+    replace_partitions(merged, state_path, BUCKET)
+    seen = Observation()
+    touched = merged.observe(seen, F.collect_set(BUCKET).alias("touched"))
+    kept = Observation()
+    masters = masters_from_state(touched).observe(kept, F.collect_set(BUCKET).alias("buckets"))
+    replace_partitions(masters, output_path, BUCKET)
+    empty = spark.createDataFrame([], BUCKETED_MASTER_SCHEMA).drop(BUCKET)
+    for bucket in sorted(set(seen.get["touched"]) - set(kept.get["buckets"])):
+        empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{BUCKET}={bucket}")
+
+
+def finish_stopped_refreshes(spark: SparkSession, output_path: str, state_path: str, log_path: str) -> None:
+    """Puts the merged rows of a refresh in place that stopped while doing so."""
+    applied = F.count_if(F.col("merged_path").isNull())
+    last = F.max_by(F.struct("merged_path", "touched_buckets", "new_rows"), "applied_at").alias("last")
+    # A refresh finishes its predecessor first, so there is one at most.
+    for row in _log(spark, log_path).groupBy("cut").agg(applied.alias("applied"), last).where("applied = 0").collect():
+        _put_in_place(spark, row.last.merged_path, output_path, state_path)
+        _write_log(spark, log_path, row.cut, row.last.touched_buckets, row.last.new_rows, None)
+
+
 def refresh_bucketed_masters(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -94,9 +131,9 @@ def refresh_bucketed_masters(
     buckets: int = BUCKET_COUNT,
 ) -> RefreshReport:
     """Merge ``new_rows`` (feed columns) into the bucketed output and key state."""
-    if cut in applied_cuts(spark, log_path):
+    finish_stopped_refreshes(spark, output_path, state_path, log_path)
+    if is_applied(spark, log_path, cut):
         return RefreshReport(cut, [], skipped=True)
-    checkpoint_root(spark)
     arrived = (
         new_rows.select(*FEED_COLUMNS)
         .where(F.col(KEY).isNotNull())
@@ -105,17 +142,14 @@ def refresh_bucketed_masters(
     per_bucket = arrived.groupBy(BUCKET).count().collect()
     touched = sorted(r[0] for r in per_bucket)
     arrived_rows = sum(r[1] for r in per_bucket)
+    merged_path = None
     if touched:
         old = _read_state(spark, state_path, output_path).where(F.col(BUCKET).isin(touched))
-        merged = latest_per_key(old.unionByName(arrived)).checkpoint(eager=True)
-        replace_partitions(merged, state_path, BUCKET)
-        seen = Observation(f"refresh-{cut}")
-        masters = masters_from_state(merged).observe(seen, F.collect_set(BUCKET).alias("buckets"))
-        replace_partitions(masters, output_path, BUCKET)
-        kept = set(seen.get["buckets"] or [])
-        empty = spark.createDataFrame([], BUCKETED_MASTER_SCHEMA).drop(BUCKET)
-        for bucket in sorted(set(touched) - kept):
-            empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{BUCKET}={bucket}")
-    entry = [(cut, len(touched), arrived_rows, dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(entry, REFRESH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
+        merged_path = fresh_folder(spark, "refresh")
+        latest_per_key(old.unionByName(arrived)).write.parquet(merged_path)
+        _write_log(spark, log_path, cut, len(touched), arrived_rows, merged_path)
+        _put_in_place(spark, merged_path, output_path, state_path)
+    _write_log(spark, log_path, cut, len(touched), arrived_rows, None)
+    if merged_path:
+        remove_folder(spark, merged_path)
     return RefreshReport(cut, touched, skipped=False)

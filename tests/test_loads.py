@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,3 +118,28 @@ def test_refresh_of_masters_without_key_state_is_refused(spark, data_dir, folder
     with pytest.raises(refresh.MissingKeyState):
         refresh.refresh_bucketed_masters(spark, feed.limit(1), out, f"{folder}/state", f"{folder}/log", cut="c1")
     assert bag(master_load.read_bucketed_masters(spark, out).collect()) == before
+
+
+@pytest.mark.parametrize("damaged", ["state", "out"])
+def test_refresh_stopped_while_replacing_buckets_is_finished_by_the_next(spark, data_dir, folder, monkeypatch, damaged):
+    feed = spark.read.parquet(os.path.join(data_dir, "sf0.001", "insurance_feed.parquet"))
+    parts = [feed.where(F.pmod(F.xxhash64(*feed.columns), F.lit(3)) == i) for i in range(3)]
+    out, state, log = (f"{folder}/{n}" for n in ("out", "state", "log"))
+    master_load.write_bucketed_masters(parts[0], out, state_path=state)
+    replace = refresh.replace_partitions
+
+    def stop(df, path, column):
+        if path != f"{folder}/{damaged}":
+            return replace(df, path, column)
+        # Old files of a bucket are gone, new ones not yet there.
+        shutil.rmtree(sorted(glob.glob(f"{path}/{BUCKET}=*"))[0])
+        raise InterruptedError
+
+    monkeypatch.setattr(refresh, "replace_partitions", stop)
+    with pytest.raises(InterruptedError):
+        refresh.refresh_bucketed_masters(spark, parts[1], out, state, log, cut="second")
+    monkeypatch.setattr(refresh, "replace_partitions", replace)
+    refresh.refresh_bucketed_masters(spark, parts[2], out, state, log, cut="third")
+    assert refresh.refresh_bucketed_masters(spark, parts[1], out, state, log, cut="second").skipped
+    back = master_load.read_bucketed_masters(spark, out).drop(BUCKET)
+    assert bag(back.collect()) == bag(cleanse_masters(feed).collect())
