@@ -19,9 +19,10 @@ whole log is applied by a handful of Spark jobs:
   replay commits atomically and a stopped run leaves no visible trace.
 
 Work grows with the rows and with the statements per key, never with the
-square of either. Updates of the key column itself are not replayed (they
-match nothing), since later statements find rows by that key. Replaying onto a table that already has commits skips the
-statements it has seen and continues from the current rows.
+square of either. Updates of the key column itself give rows another key, by
+which later statements find them; following the keys takes one join for each
+time that a row's key changes. Replaying onto a table that already has commits
+skips the statements it has seen and continues from the current rows.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,7 +101,6 @@ def stage_replay(
     if stmts.limit(1).count() == 0:
         return None
     values = [f.name for f in schema.fields]
-    updatable = [c for c in values if c != key]
     types = {f.name: f.dataType for f in schema.fields}
 
     # Base versions: rows live now, plus every inserted row.
@@ -133,18 +134,18 @@ def stage_replay(
 
     # Key-matching statements; an update of a column that does not exist yet
     # matches nothing.
-    if not stmts.where((F.col("op") == "update") & (F.col("column_name") == key)).isEmpty():
-        raise ValueError(f"updates of {key}, by which statements find their rows, cannot be replayed")
     known = F.col("column_name").isin(*[f.name for f in base_schema.fields])
     for name, at in added_at.items():
         known = known | ((F.col("column_name") == name) & (F.col("change_id") > at))
     events = stmts.where(
         F.col("match_key").isNotNull()
-        & ((F.col("op") == "delete") | ((F.col("op") == "update") & known & (F.col("column_name") != key)))
-    ).select(F.col("match_key").alias("_k"), F.col("change_id").alias("_s"), "op", "column_name", "new_value")
+        & ((F.col("op") == "delete") | ((F.col("op") == "update") & known))
+    ).select(F.col("match_key").alias("_borne"), F.col("change_id").alias("_s"), "op", "column_name", "new_value")
 
     groups = base.select(F.col(key).alias("_k"), F.col(ADDED_IN).alias("_a")).distinct()
-    pairs = groups.join(events, on="_k").where(F.col("_s") > F.col("_a"))
+    renames = events.where((F.col("op") == "update") & (F.col("column_name") == key))
+    in_time = (F.col("_s") > F.col("_since")) & (F.col("_until").isNull() | (F.col("_s") <= F.col("_until")))
+    pairs = _keys_borne(groups, renames).join(events, on="_borne").where(in_time).drop("_since", "_until")
     per_group = Window.partitionBy("_k", "_a")
     timeline = per_group.orderBy("_s")
     upto = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -158,13 +159,13 @@ def stage_replay(
                 f"_set_{i}": F.last(
                     F.when(F.col("column_name") == c, F.struct(F.col("new_value").alias("v"))), ignorenulls=True
                 ).over(upto)
-                for i, c in enumerate(updatable)
+                for i, c in enumerate(values)
             },
         }
     )
     first_event = pairs.select("_k", "_a", "_first").distinct()
     update_versions = pairs.where(F.col("op") == "update").select(
-        "_k", "_a", "_s", "_next", *[f"_set_{i}" for i in range(len(updatable))]
+        "_k", "_a", "_s", "_next", *[f"_set_{i}" for i in range(len(values))]
     )
 
     keyed = base.withColumns({"_k": F.col(key), "_a": F.col(ADDED_IN)})
@@ -176,7 +177,7 @@ def stage_replay(
     changed = keyed.join(update_versions, on=["_k", "_a"])
     new_values = {
         c: F.when(F.col(f"_set_{i}").isNotNull(), text_to(F.col(f"_set_{i}.v"), types[c])).otherwise(F.col(c))
-        for i, c in enumerate(updatable)
+        for i, c in enumerate(values)
     }
     upd_rows = changed.withColumns(new_values).select(
         *values, ORIGIN, ROW_ID, F.col("_s").alias(ADDED_IN)
@@ -197,6 +198,25 @@ def stage_replay(
     return StagedReplay(table, attempt, log)
 
 
+def _keys_borne(groups: DataFrame, renames: DataFrame) -> DataFrame:
+    """The keys that each group bears in turn: ``_borne`` after ``_since`` up to ``_until``.
+
+    ``_until`` is the statement that changes the key, null for the last one.
+    """
+    current = groups.withColumns({"_borne": F.col("_k"), "_since": F.col("_a")})
+    renames = renames.select("_borne", "_s", "new_value").where(~F.col("_borne").eqNullSafe(F.col("new_value")))
+    if renames.isEmpty():
+        return current.withColumn("_until", F.lit(None).cast("long"))
+    spans = []
+    while not spans or not current.isEmpty():
+        later = current.join(renames, "_borne").where(F.col("_s") > F.col("_since"))
+        ends = later.groupBy("_k", "_a").agg(F.min("_s").alias("_until"), F.min_by("new_value", "_s").alias("_next"))
+        span = current.join(ends, ["_k", "_a"], "left").checkpoint()
+        spans.append(span.drop("_next"))
+        current = span.where(F.col("_next").isNotNull()).select("_k", "_a", F.col("_next").alias("_borne"), F.col("_until").alias("_since"))
+    return reduce(DataFrame.unionByName, spans)
+
+
 def _log_rows(
     table: VersionedTable,
     stmts: DataFrame,

@@ -61,7 +61,7 @@ def replay(batches, changes, table, ops=None):
         elif op == "update":
             col = ch["column_name"]
             n = 0
-            if col in columns and col != "SO_SO_BHXH" and ch["match_key"] is not None:
+            if col in columns and ch["match_key"] is not None:
                 for r in rows:
                     if r["SO_SO_BHXH"] == ch["match_key"]:
                         r[col] = convert(ch["new_value"], col)

@@ -120,8 +120,9 @@ def test_replay_matches_statement_by_statement_model(spark, folder, data_dir, sc
             assert got == person_model.bag(rows_at, cols_at)
 
 
-def test_random_statement_logs_match_model(spark, folder):
-    rnd = random.Random(7)
+@pytest.mark.parametrize("seed", [7, 8, 9])
+def test_random_statement_logs_match_model(spark, folder, seed):
+    rnd = random.Random(seed)
     keys = ["K1", "K2", " K1", "K3", None]
     batches = []
     for b in range(1, 5):
@@ -129,9 +130,9 @@ def test_random_statement_logs_match_model(spark, folder):
             batches.append((b, rnd.choice(keys), rnd.choice(["An", "Binh", None]), "M", rnd.choice(["01", " 2", "x"]), rnd.choice([1, None])))
     changes = []
     cid = 100
-    for _ in range(25):
+    for _ in range(40):
         cid += rnd.randint(1, 3)
-        op = rnd.choice(["append", "append", "delete", "update", "update", "add_column"])
+        op = rnd.choice(["append", "append", "delete", "update", "update", "rename", "add_column"])
         if op == "append":
             changes.append((cid, "masters", op, rnd.randint(1, 4), None, None, None))
         elif op == "delete":
@@ -139,6 +140,8 @@ def test_random_statement_logs_match_model(spark, folder):
         elif op == "update":
             col = rnd.choice(["HO_TEN", "TUOI", "NGHE_NGHIEP", "MA_TINH"])
             changes.append((cid, "masters", op, None, rnd.choice(keys), col, rnd.choice(["7", "abc", None, " 9"])))
+        elif op == "rename":
+            changes.append((cid, "masters", "update", None, rnd.choice(keys), "SO_SO_BHXH", rnd.choice(keys)))
         else:
             changes.append((cid, "masters", op, None, None, "NGHE_NGHIEP", "string"))
     bdf = spark.createDataFrame(batches, "batch_no bigint, SO_SO_BHXH string, HO_TEN string, GIOI_TINH string, MA_TINH string, TUOI int")
