@@ -17,6 +17,8 @@ from bookroll.schemas import FEED_COLUMNS
 from bookroll.plans import quarantine as quarantine_jobs
 from bookroll.session import fresh_folder
 from bookroll.sources import feed_lines
+from bookroll.tables.merge import merge_batches
+from bookroll.tables.versioned import Catalog
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,6 +97,12 @@ def feed_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile.null_profile(_feed(spark, folder))
 
 
+def payload_amounts(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Months and amounts in the master records' raw responses; unreadable responses are quarantined."""
+    target = quarantine or fresh_folder(spark, "response-quarantine")
+    return quarantine_jobs.payload_amounts(cleanse_masters(spark, folder), target)
+
+
 # -- versioned person tables ----------------------------------------------
 def _statements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "master_batches"), read_table(spark, folder, "master_changes")
@@ -111,6 +119,16 @@ def _replayed(spark, folder, root, where=None, tables=(person_tables.MASTERS, pe
     return person_tables.replay_master_changes(spark, batches, changes, _catalog_root(spark, root), tables)
 
 
+def table_merge(spark: SparkSession, folder: str, root: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Insert batches merged into the masters table by book number; rejected rows are quarantined."""
+    batches, changes = _statements(spark, folder)
+    catalog = Catalog(spark, _catalog_root(spark, root))
+    masters = person_tables.create_person_tables(catalog, (person_tables.MASTERS,))[person_tables.MASTERS]
+    merges = changes.where((F.col("op") == "append") & (F.col("table_name") == person_tables.MASTERS))
+    merge_batches(masters, batches, merges, quarantine or fresh_folder(spark, "merge-quarantine"))
+    return masters.read()
+
+
 def _masters(catalog):
     return catalog.table(person_tables.NAMESPACE, person_tables.MASTERS)
 

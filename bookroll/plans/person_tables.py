@@ -286,3 +286,16 @@ GROUP BY MA_TINH
 """
 
 COVERAGE_BY_PROVINCE_SQL = coverage_by_province_sql(person_rows_sql(MASTERS))
+
+# Book by book, the row of the last batch that held exactly one for it.
+TABLE_MERGE_SQL = """
+WITH arrived AS (
+    SELECT DISTINCT change_id, SO_SO_BHXH, HO_TEN, GIOI_TINH, MA_TINH, TUOI
+    FROM master_changes JOIN master_batches USING (batch_no)
+    WHERE op = 'append' AND table_name = 'masters' AND SO_SO_BHXH IS NOT NULL
+), accepted AS (
+    SELECT * FROM arrived QUALIFY count(*) OVER (PARTITION BY change_id, SO_SO_BHXH) = 1
+)
+SELECT SO_SO_BHXH, HO_TEN, GIOI_TINH, MA_TINH, TUOI FROM accepted
+QUALIFY row_number() OVER (PARTITION BY SO_SO_BHXH ORDER BY change_id DESC) = 1
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookroll.operators.cleanse import cleanse_audit
+from bookroll.operators.payloads import AMOUNT_COLUMNS, RESPONSE, unpacked_responses
+from bookroll.schemas import KEY, RECORD_ID
 from bookroll.sources import feed_lines
 from bookroll.sources.parquet_io import overwrite_parquet
 
@@ -37,3 +39,11 @@ def audit_feed(feed: DataFrame, quarantine_path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def payload_amounts(masters: DataFrame, quarantine_path: str) -> DataFrame:
+    """Months and amounts of the master records' responses; unreadable ones go to ``quarantine_path``."""
+    unpacked = unpacked_responses(masters)
+    unreadable = unpacked.where("entry_no is null").select(RECORD_ID, KEY, RESPONSE)
+    overwrite_parquet(unreadable, quarantine_path)
+    return unpacked.where("entry_no is not null").select(AMOUNT_COLUMNS)

@@ -1,0 +1,57 @@
+"""Merging insert batches into a versioned table by key.
+
+Each merge commits one snapshot: rows of known keys are replaced, others
+inserted. All merges run in one set of jobs. A key's row lasts from the merge that
+brought it to the next one that accepts a row of this key.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from bookroll.session import checkpoint_root
+from bookroll.sources.parquet_io import overwrite_parquet
+from bookroll.tables.replay import log_rows
+from bookroll.tables.versioned import ADDED_IN, IDENTITY, ORIGIN, REMOVED_IN, ROW_ID, VersionedTable, conform
+
+
+def merge_batches(
+    table: VersionedTable, batches: DataFrame, merges: DataFrame, quarantine_path: str, key: str = "SO_SO_BHXH"
+) -> None:
+    """Apply ``merges`` (``change_id``, ``batch_no``), in the order of their ids.
+
+    ``batches`` holds ``batch_no`` and values bound to the table by position. Equal
+    rows of a batch count as one. Rows without key, and all rows of a key with
+    different rows in one batch, are written to ``quarantine_path`` with their
+    ``change_id``. Merges that the table has seen are skipped; a merge without
+    batch changes nothing but has its snapshot.
+    """
+    merges = merges.where(F.col("change_id") > table.state().last_seq).select("change_id", "batch_no")
+    if merges.isEmpty():
+        return
+    schema = table.schema()
+    names = schema.fieldNames()
+    arrived = batches.join(merges, "batch_no").drop("batch_no")
+    arrived = conform(arrived, schema, keep=("change_id",)).distinct()
+    per_key = arrived.where(F.col(key).isNotNull()).groupBy("change_id", F.col(key).alias("_k"))
+    single = per_key.agg(F.count("*").alias("_rows"), F.first(F.struct(*names)).alias("_row")).where("_rows = 1")
+    checkpoint_root(table.spark)
+    # Row ids must be the same in every job that reads them.
+    accepted = single.select("change_id", "_row.*").withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint()
+    overwrite_parquet(arrived.join(accepted.select("change_id", key), ["change_id", key], "left_anti"), quarantine_path)
+
+    following = F.lead("change_id").over(Window.partitionBy(key).orderBy("change_id"))
+    rows = accepted.withColumns({ORIGIN: F.col("change_id"), ADDED_IN: F.col("change_id"), REMOVED_IN: following})
+    first = accepted.groupBy(key).agg(F.min("change_id").alias(REMOVED_IN))
+    replaced = table.versions().join(first, key).select(*IDENTITY, REMOVED_IN)
+    removals = rows.where(F.col(REMOVED_IN).isNotNull()).select(*IDENTITY, REMOVED_IN).unionByName(replaced)
+
+    attempt = uuid.uuid4().hex
+    table._write_rows(rows.select(*names, ORIGIN, ROW_ID, ADDED_IN), attempt, table.partition_by())
+    table._write_removals(removals, attempt)
+    added = accepted.groupBy("change_id").agg(F.count("*").alias("_added"))
+    removed = removals.groupBy(F.col(REMOVED_IN).alias("change_id")).agg(F.count("*").alias("_removed"))
+    table._write_log(log_rows(table, merges.withColumn("op", F.lit("update")), added, removed, [], attempt))

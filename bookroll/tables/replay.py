@@ -194,7 +194,7 @@ def stage_replay(
     added = written.groupBy(F.col(ADDED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_added"))
     gone = spark.read.schema(f"{REMOVED_IN} bigint").parquet(f"{table.removals_path}/{ATTEMPT}={attempt}")
     removed = gone.groupBy(F.col(REMOVED_IN).alias("change_id")).agg(F.count(F.lit(1)).alias("_removed"))
-    log = _log_rows(table, stmts, added, removed, schema_steps, attempt)
+    log = log_rows(table, stmts, added, removed, schema_steps, attempt)
     return StagedReplay(table, attempt, log)
 
 
@@ -217,7 +217,7 @@ def _keys_borne(groups: DataFrame, renames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, spans)
 
 
-def _log_rows(
+def log_rows(
     table: VersionedTable,
     stmts: DataFrame,
     added: DataFrame,

@@ -64,6 +64,7 @@ def test_odd_tables_match_reference_sql(spark, data_dir):
 TABLE_CASES = {
     "master_change_replay": (jobs.master_change_replay, person_tables.MASTER_CHANGE_REPLAY_SQL),
     "table_append": (jobs.table_append, person_tables.TABLE_APPEND_SQL),
+    "table_merge": (jobs.table_merge, person_tables.TABLE_MERGE_SQL),
     "table_delete": (jobs.table_delete, person_tables.TABLE_DELETE_SQL),
     "table_update": (jobs.table_update, person_tables.TABLE_UPDATE_SQL),
     "table_add_column": (jobs.table_add_column, person_tables.TABLE_ADD_COLUMN_SQL),
