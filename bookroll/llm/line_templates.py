@@ -8,6 +8,10 @@ has one key for itself and one for each field left out; lines that share a key
 share a template. Keys are hashes, so that texts are not shuffled to compare
 them, and only smallest and largest ids are kept of each.
 
+Very short lines ("Thank you.") also recur by chance, the more often the shorter
+they are and the more documents there are. They count as recurring from a number
+of documents on that grows with both.
+
 A template's first document keeps its lines; others lose them. Only DataFrame
 operations are used.
 """
@@ -17,21 +21,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Shorter lines recur by chance and are always kept.
-LEAST_WORDS = 5
+from bookroll.session import checkpoint_root
+
+#: Lines with as many words or bytes don't recur by chance: two documents are enough.
+LONG_WORDS, LONG_BYTES = 5, 40
+#: Shorter lines recur in this many documents at least, and in this share of all
+#: documents if they have one word; each further word divides the share by ten.
+SHORT_DOCUMENTS, ONE_WORD_SHARE = 10, 0.02
 #: Lines with fewer words have no variable field apart from numbers.
 LEAST_WORDS_WITH_FIELD = 12
 LEADING_WORDS = 3
 FIELDS = 4
+#: White space other than the space character.
+OTHER_SPACES = r"[\t\x0B\f\r\x85\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
+#: Scripts that don't divide words by spaces; two characters count as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{1,2})"
 
 
-def _keys(line: Column) -> Column:
-    """The keys of a line's templates; none for a short line."""
-    words = F.filter(F.split(F.regexp_replace(line, r"\d+", "0"), " "), lambda w: w != "")
-    return F.transform(F.array(words), _of_words)[0]
+def _words(line: Column) -> Column:
+    plain = F.regexp_replace(F.regexp_replace(line, r"\d+", "0"), OTHER_SPACES, " ")
+    # Only texts with many bytes a character can be in these scripts for the most part.
+    spaced = F.when(F.octet_length(line) > F.length(line) * 1.5, F.regexp_replace(plain, UNSPACED, " $1 ")).otherwise(plain)
+    return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
 def _of_words(words: Column) -> Column:
+    """``words``, ``long`` and ``keys`` of a line."""
     count = F.size(words)
     length = F.ceil((count - LEADING_WORDS) / FIELDS).cast("int")
     node = F.xxhash64(count, F.slice(words, 1, LEADING_WORDS))
@@ -43,15 +58,35 @@ def _of_words(words: Column) -> Column:
         own = F.xxhash64(node, F.lit(-1), *each)
         return F.when(count >= LEAST_WORDS_WITH_FIELD, F.array(own, *left_out)).otherwise(F.array(own))
 
-    return F.when(count >= LEAST_WORDS, F.transform(F.array(F.array(*fields)), keys)[0]).otherwise(F.array().cast("array<bigint>"))
+    short = F.array(F.xxhash64(count, words))
+    long = (count >= LONG_WORDS) | (F.octet_length(F.array_join(words, "")) >= LONG_BYTES)
+    found = F.when(count >= LONG_WORDS, F.transform(F.array(F.array(*fields)), keys)[0]).otherwise(short)
+    return F.struct(count.alias("words"), long.alias("long"), found.alias("keys"))
+
+
+def _lines(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, ``words``, ``long`` and ``keys`` of each line that is not blank."""
+    lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    found = lines.select("doc_id", "line_no", F.explode(F.transform(F.array(_words(F.col("line"))), _of_words)).alias("found"))
+    return found.select("doc_id", "line_no", "found.*").where("words > 0")
+
+
+def _in_many(keys: DataFrame, documents: DataFrame) -> DataFrame:
+    """``key`` and ``first`` document of the keys that more documents share than by chance."""
+    total = documents.agg(F.count_distinct("doc_id").alias("total"))
+    shared = keys.select("key", "words", "doc_id").distinct().groupBy("key", "words").agg(F.min("doc_id").alias("first"), F.count("*").alias("sharing"))
+    chance = F.col("total") * ONE_WORD_SHARE * F.pow(F.lit(10.0), 1 - F.col("words"))
+    return shared.where(F.col("sharing") >= SHORT_DOCUMENTS).join(F.broadcast(total)).where(F.col("sharing") >= chance).select("key", "first")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of its lines that an earlier document has."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keys = lines.select("doc_id", "line_no", F.explode(_keys(F.col("line"))).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = keys.join(shared.select("key", "first"), "key").where("doc_id > first")
+    checkpoint_root(documents.sparkSession)
+    lines = _lines(documents).checkpoint()
+    keys = lines.select("doc_id", "line_no", "words", "long", F.explode("keys").alias("key"))
+    shared = keys.where("long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = shared.select("key", "first").union(_in_many(keys.where("not long"), documents))
+    later = keys.join(shared, "key").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
 

@@ -155,3 +155,20 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert found == {
         0: (texts[0], 0), 1: ("second own line\n", 2), 2: (texts[2], 0), 3: (None, 0), 4: ("", 0), 5: ("", 2),
     }
+
+
+def dropped_lines(spark, texts):
+    found = line_templates.drop_recurring_lines(documents(spark, texts)).collect()
+    return [r.dropped_lines for r in sorted(found, key=lambda r: r.doc_id)]
+
+
+def test_short_lines_recur_if_many_documents_share_them(spark):
+    texts = [f"{'abcdefghijkl'[i] * 9}\nAll rights\treserved.\n{'Thank you' if i < 4 else 'Yours ' + 'abcdefghijkl'[i]}" for i in range(12)]
+    assert dropped_lines(spark, texts) == [0] + [1] * 11
+    assert dropped_lines(spark, ["Go on.\n" * 20, "Go on."]) == [0, 0]
+
+
+def test_lines_without_spaces_recur(spark):
+    chinese = "本网站所有内容均受版权保护未经许可不得转载"
+    tabs = "name\tprice\tstock\tcolour\tsize"
+    assert dropped_lines(spark, [f"{chinese}\n{tabs}", f"{tabs}\n{chinese}", "\u3000\n\t", "\u3000\n\t"]) == [0, 2, 0, 0]
