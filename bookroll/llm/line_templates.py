@@ -8,9 +8,17 @@ has one key for itself and one for each field left out; lines that share a key
 share a template. Keys are hashes, so that texts are not shuffled to compare
 them, and only smallest and largest ids are kept of each.
 
+Templates with several variable parts ("Posted by <name> in <section> on Monday")
+are told by counts over all documents. Here a leaf holds the lines of a length
+that begin, or that end, with the same two words. At each place of the line it is
+counted how many lines of the leaf have which word. Constant words are commoner
+than what fills the variable parts, so lines of one template agree in the commoner
+two thirds of their words, wherever these are.
+
 Very short lines ("Thank you.") also recur by chance, the more often the shorter
 they are and the more documents there are. They count as recurring from a number
-of documents on that grows with both.
+of documents on that grows with both; the same holds for the constant words of a
+template with several variable parts.
 
 A template's first document keeps its lines; others lose them. Only DataFrame
 operations are used.
@@ -21,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookroll.session import checkpoint_root
+from bookroll.session import fresh_folder
 
 #: Lines with as many words or bytes don't recur by chance: two documents are enough.
 LONG_WORDS, LONG_BYTES = 5, 40
@@ -32,6 +40,12 @@ SHORT_DOCUMENTS, ONE_WORD_SHARE = 10, 0.02
 LEAST_WORDS_WITH_FIELD = 12
 LEADING_WORDS = 3
 FIELDS = 4
+#: Templates with several variable parts recur in this many documents at least.
+TEMPLATE_DOCUMENTS = 5
+#: Longer lines are cut into this many places of several words each.
+PLACES = 12
+#: Words at the beginning or end that lines of a leaf share.
+END_WORDS = 2
 #: White space other than the space character.
 OTHER_SPACES = r"[\t\x0B\f\r\x85\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 #: Scripts that don't divide words by spaces; two characters count as a word.
@@ -45,8 +59,19 @@ def _words(line: Column) -> Column:
     return F.filter(F.split(spaced, " "), lambda w: w != "")
 
 
+def _places(words: Column) -> Column:
+    """Hashes of the words at each place of a line."""
+    count = F.size(words)
+    places = F.least(count, F.lit(PLACES))
+
+    def start(i: Column) -> Column:
+        return F.floor(i * count / places).cast("int")
+
+    return F.transform(F.sequence(F.lit(0), places - 1), lambda i: F.hash(F.slice(words, start(i) + 1, start(i + 1) - start(i))))
+
+
 def _of_words(words: Column) -> Column:
-    """``words``, ``long`` and ``keys`` of a line."""
+    """``words``, ``long``, ``keys``, ``leaves`` and ``places`` of a line; the last two are null for a short line."""
     count = F.size(words)
     length = F.ceil((count - LEADING_WORDS) / FIELDS).cast("int")
     node = F.xxhash64(count, F.slice(words, 1, LEADING_WORDS))
@@ -61,32 +86,66 @@ def _of_words(words: Column) -> Column:
     short = F.array(F.xxhash64(count, words))
     long = (count >= LONG_WORDS) | (F.octet_length(F.array_join(words, "")) >= LONG_BYTES)
     found = F.when(count >= LONG_WORDS, F.transform(F.array(F.array(*fields)), keys)[0]).otherwise(short)
-    return F.struct(count.alias("words"), long.alias("long"), found.alias("keys"))
+    leaves = F.array(F.xxhash64(count, F.lit(0), F.slice(words, 1, END_WORDS)), F.xxhash64(count, F.lit(1), F.slice(words, -END_WORDS, END_WORDS)))
+    counted = [F.when(count >= LONG_WORDS, c).alias(name) for c, name in ((leaves, "leaves"), (_places(words), "places"))]
+    return F.struct(count.alias("words"), long.alias("long"), found.alias("keys"), *counted)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``words``, ``long`` and ``keys`` of each line that is not blank."""
+    """``doc_id``, ``line_no`` and what :func:`_of_words` finds for each line that is not blank."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     found = lines.select("doc_id", "line_no", F.explode(F.transform(F.array(_words(F.col("line"))), _of_words)).alias("found"))
     return found.select("doc_id", "line_no", "found.*").where("words > 0")
 
 
+def _written(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, computed once; its size is known, so that a small one is joined without a shuffle."""
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def _in_many(keys: DataFrame, documents: DataFrame) -> DataFrame:
     """``key`` and ``first`` document of the keys that more documents share than by chance."""
     total = documents.agg(F.count_distinct("doc_id").alias("total"))
     shared = keys.select("key", "words", "doc_id").distinct().groupBy("key", "words").agg(F.min("doc_id").alias("first"), F.count("*").alias("sharing"))
     chance = F.col("total") * ONE_WORD_SHARE * F.pow(F.lit(10.0), 1 - F.col("words"))
-    return shared.where(F.col("sharing") >= SHORT_DOCUMENTS).join(F.broadcast(total)).where(F.col("sharing") >= chance).select("key", "first")
+    least = F.when(F.col("words") >= LONG_WORDS, TEMPLATE_DOCUMENTS).otherwise(F.greatest(F.lit(SHORT_DOCUMENTS), chance))
+    return shared.where(F.col("sharing") >= TEMPLATE_DOCUMENTS).join(F.broadcast(total)).where(F.col("sharing") >= least).select("key", "first")
+
+
+def _counted_templates(lines: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, ``key`` and constant ``words`` of lines that may have several variable parts."""
+    own = F.col("keys")[0].alias("own")
+    branches = lines.where("leaves is not null").select("doc_id", "line_no", "words", own, "places", F.explode("leaves").alias("leaf"))
+    ends = [f(c).alias(f"{name}_{c}") for c in ("doc_id", "own") for f, name in ((F.min, "first"), (F.max, "last"))]
+    leaves = branches.groupBy("leaf").agg(F.count("*").alias("size"), *ends)
+    leaves = leaves.where(f"size >= {TEMPLATE_DOCUMENTS} and first_doc_id < last_doc_id and first_own < last_own").select("leaf")
+    leaves = _written(leaves, "line-leaves")
+    # Equal lines of a leaf are one variant, so that a very common line is counted once.
+    members = branches.join(leaves, "leaf").withColumn("variant", F.xxhash64("leaf", "own"))
+    variants = members.groupBy("variant").agg(F.count("*").alias("lines"), *(F.first(c).alias(c) for c in ("leaf", "words", "places")))
+    placed = variants.select("variant", "leaf", "words", "lines", F.posexplode("places").alias("place", "field"))
+    common = placed.groupBy("leaf", "place", "field").agg(F.sum("lines").alias("common"))
+    ranked = placed.join(common, ["leaf", "place", "field"]).groupBy("variant").agg(
+        F.first("leaf").alias("leaf"), F.first("words").alias("words"),
+        F.sort_array(F.collect_list(F.struct((-F.col("common")).alias("rarity"), "place", "field"))).alias("fields"),
+    )
+    constant = F.ceil(F.size("fields") * 2 / 3).cast("int")
+    key = F.xxhash64("leaf", F.slice("fields", 1, constant)).alias("key")
+    templates = ranked.select("variant", key, F.floor(F.col("words") * constant / F.size("fields")).cast("int").alias("words"))
+    return members.select("doc_id", "line_no", "variant").join(templates, "variant").select("doc_id", "line_no", "words", "key")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of its lines that an earlier document has."""
-    checkpoint_root(documents.sparkSession)
-    lines = _lines(documents).checkpoint()
+    lines = _written(_lines(documents), "line-keys")
     keys = lines.select("doc_id", "line_no", "words", "long", F.explode("keys").alias("key"))
     shared = keys.where("long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = shared.select("key", "first").union(_in_many(keys.where("not long"), documents))
-    later = keys.join(shared, "key").where("doc_id > first")
+    templates = _written(_counted_templates(lines), "line-templates")
+    counted = keys.where("not long").select(templates.columns).union(templates)
+    shared = shared.select("key", "first").union(_in_many(counted, documents))
+    later = keys.select(templates.columns).union(templates).join(shared, "key").where("doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
 
 

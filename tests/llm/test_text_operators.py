@@ -172,3 +172,15 @@ def test_lines_without_spaces_recur(spark):
     chinese = "本网站所有内容均受版权保护未经许可不得转载"
     tabs = "name\tprice\tstock\tcolour\tsize"
     assert dropped_lines(spark, [f"{chinese}\n{tabs}", f"{tabs}\n{chinese}", "\u3000\n\t", "\u3000\n\t"]) == [0, 2, 0, 0]
+
+
+def test_templates_with_several_variable_parts_recur(spark):
+    # Names and sections are made up for the test.
+    names = ["Ada", "Ben", "Cem", "Dora", "Eli", "Fay"]
+    sections = ["sports", "travel", "sports", "food", "music", "travel"]
+    begins = "Posted by {} in {} on Monday"
+    ends = "{} wrote about {} for all of our readers"
+    long = "the weekly letter from {} tells every member of the club what is new in {} and when the next meeting will be held"
+    texts = ["\n".join(line.format(name, section) for line in (begins, ends, long)) for name, section in zip(names, sections)]
+    assert dropped_lines(spark, texts) == [0] + [3] * 5
+    assert dropped_lines(spark, ["Posted by Ada in sports on Monday", "Posted by Ben in travel on Monday"]) == [0, 0]
