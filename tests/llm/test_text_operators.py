@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from bookroll.llm import language_id, line_templates, minhash, packing, pieces, quality
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -184,3 +185,10 @@ def test_templates_with_several_variable_parts_recur(spark):
     texts = ["\n".join(line.format(name, section) for line in (begins, ends, long)) for name, section in zip(names, sections)]
     assert dropped_lines(spark, texts) == [0] + [3] * 5
     assert dropped_lines(spark, ["Posted by Ada in sports on Monday", "Posted by Ben in travel on Monday"]) == [0, 0]
+
+
+def test_repeated_rows_leave_one_document(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50)), (None, "a"), (None, "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 3]
