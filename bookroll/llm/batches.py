@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts that a task works on at a time; bounds its memory.
 TEXTS_AT_ONCE = 500
+#: The same in bytes of text; a longer text is worked on alone.
+BYTES_AT_ONCE = 2_000_000
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = TEXTS_AT_ONCE) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
+
+
+def batches_by_bytes(batches: Iterator[pa.RecordBatch], most: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Slices of batches with a ``text`` that have about ``most`` bytes of it."""
+    for batch in batches:
+        size = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        group = np.cumsum(size, dtype=np.int64) // most
+        borders = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
+        for first, end in zip(borders, borders[1:]):
+            if end > first:
+                yield batch.slice(first, end - first)
