@@ -1,6 +1,6 @@
 """Run one report over a folder of tables and write its result as Parquet.
 
-    python -m bookroll REPORT TABLES_FOLDER OUTPUT_PATH
+    python -m bookroll REPORT TABLES_FOLDER OUTPUT_PATH [--endpoint URL --access-key K --secret-key S]
     python -m bookroll --list
 
 ``TABLES_FOLDER`` holds ``<table>.parquet`` datasets (``insurance_feed``,
@@ -13,9 +13,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
-
 from bookroll import jobs
+from bookroll.sources.object_store import add_store_arguments, session_for
 
 
 def reports() -> dict[str, object]:
@@ -35,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("report", nargs="?")
     parser.add_argument("tables")
     parser.add_argument("output")
+    add_store_arguments(parser)
     known = reports()
     if argv is not None and argv[:1] == ["--list"]:
         print("\n".join(sorted(known)))
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.report not in known:
         parser.error(f"unknown report {args.report!r}; choose from: {', '.join(sorted(known))}")
-    spark = SparkSession.builder.appName(f"bookroll {args.report}").getOrCreate()
+    spark = session_for(f"bookroll {args.report}", args)
     known[args.report](spark, args.tables).write.mode("overwrite").parquet(args.output)
 
 

@@ -14,7 +14,6 @@ Run as a standalone job::
 from __future__ import annotations
 
 import argparse
-import os
 import uuid
 from dataclasses import dataclass
 
@@ -28,7 +27,7 @@ from bookroll.plans.refresh import refresh_bucketed_masters
 from bookroll.schemas import FEED_SCHEMA
 from bookroll.session import fresh_folder, remove_folder
 from bookroll.sources.feed_lines import FILE
-from bookroll.sources.object_store import ObjectStore
+from bookroll.sources.object_store import add_store_arguments, session_for
 
 LOADED_FILES_SCHEMA = "file_name string, run string, loaded_at timestamp"
 
@@ -94,18 +93,9 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Load newly landed feed files into the master records.")
     parser.add_argument("landing")
     parser.add_argument("output")
-    parser.add_argument("--endpoint", default=os.environ.get("S3_ENDPOINT"))
-    parser.add_argument("--access-key", default=os.environ.get("S3_ACCESS_KEY"))
-    parser.add_argument("--secret-key", default=os.environ.get("S3_SECRET_KEY"))
-    parser.add_argument("--no-path-style", action="store_true")
-    parser.add_argument("--no-ssl", action="store_true")
+    add_store_arguments(parser)
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName("bookroll landed files")
-    if args.endpoint:
-        store = ObjectStore(args.endpoint, args.access_key, args.secret_key, not args.no_path_style, not args.no_ssl)
-        for name, value in store.session_settings().items():
-            builder = builder.config(name, value)
-    report = load_landed_files(builder.getOrCreate(), args.landing, args.output)
+    report = load_landed_files(session_for("bookroll landed files", args), args.landing, args.output)
     print(f"files: {report.files}  raw rows: {report.raw_rows}  clean rows: {report.clean_rows}")
 
 

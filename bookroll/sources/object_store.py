@@ -10,8 +10,12 @@ with the deployment.
 
 from __future__ import annotations
 
+import argparse
+import os
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -43,3 +47,22 @@ class ObjectStore:
 def store_options(store: ObjectStore | None) -> dict[str, str]:
     """Reader and writer options for ``store``; none for local or HDFS paths."""
     return store.options() if store is not None else {}
+
+
+def add_store_arguments(parser: argparse.ArgumentParser) -> None:
+    """Command-line arguments for the object store that a job reads and writes."""
+    parser.add_argument("--endpoint", default=os.environ.get("S3_ENDPOINT"))
+    parser.add_argument("--access-key", default=os.environ.get("S3_ACCESS_KEY"))
+    parser.add_argument("--secret-key", default=os.environ.get("S3_SECRET_KEY"))
+    parser.add_argument("--no-path-style", action="store_true")
+    parser.add_argument("--no-ssl", action="store_true")
+
+
+def session_for(name: str, args: argparse.Namespace) -> SparkSession:
+    """A session whose reads and writes all use the store given by the arguments, if any."""
+    builder = SparkSession.builder.appName(name)
+    if args.endpoint:
+        store = ObjectStore(args.endpoint, args.access_key, args.secret_key, not args.no_path_style, not args.no_ssl)
+        for setting, value in store.session_settings().items():
+            builder = builder.config(setting, value)
+    return builder.getOrCreate()

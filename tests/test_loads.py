@@ -143,3 +143,19 @@ def test_refresh_stopped_while_replacing_buckets_is_finished_by_the_next(spark,
     assert refresh.refresh_bucketed_masters(spark, parts[1], out, state, log, cut="second").skipped
     back = master_load.read_bucketed_masters(spark, out).drop(BUCKET)
     assert bag(back.collect()) == bag(cleanse_masters(feed).collect())
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, data_dir, folder):
+    # Made-up payloads on top of the feed: line breaks of both kinds, quotes and blank lines within cells.
+    payload = F.concat(F.lit('{"a":\r\n\n"'), F.repeat(F.lit('x, "",\n'), F.pmod(F.hash("ID"), F.lit(40))), F.lit('"}\r'))
+    feed = _feed(spark, data_dir).withColumn("RAW_RESPONSE", F.when(F.hash("ID") % 3 == 0, payload).otherwise(F.col("RAW_RESPONSE")))
+    feed_csv.write_feed_csv(feed.coalesce(1), f"{folder}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        blocks = feed_csv.csv_records(spark, [f"{folder}/csv"]).select("first_line.block").distinct().count()
+        split = bag(feed_csv.read_feed_csv(spark, f"{folder}/csv").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert blocks > 10
+    assert split == bag(feed_csv.read_feed_csv(spark, f"{folder}/csv", split_files=False).collect()) == bag(feed.collect())
