@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from bookroll.schemas import KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
+from bookroll.session import fresh_folder
 
 
 def newest_first(
@@ -70,6 +71,50 @@ def latest_per_key(
     return ranked if keep_rank else ranked.drop(RANK)
 
 
+def _kept(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, computed once: later stages see the same cuts even if tasks are repeated.
+
+    Its size is known then, so Spark broadcasts it if it is small.
+    """
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def heavy_keys(df: DataFrame, key: str, heavy_rows: int) -> DataFrame:
+    """``_hk``: the keys with more than ``heavy_rows`` rows."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return _kept(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")), "heavy-keys")
+
+
+def _cuts(slices: int) -> list[float]:
+    return [i / slices for i in range(1, slices)]
+
+
+def with_slices(hot: DataFrame, key: str, most_rows: int, slices: int, time_col: str, id_col: str) -> DataFrame:
+    """Add ``_slice``, which rises from a key's newest rows to its oldest.
+
+    Times are cut at approximate quantiles. A time at which a cut lies is a slice
+    of its own, and so are the rows without time. If such a slice has more than
+    ``most_rows`` rows it is cut again at quantiles of the record ids. Rows equal in
+    time and id share a slice.
+    """
+    micros = F.unix_micros(F.col(time_col))
+    times = hot.groupBy(F.col(key).alias("_hk")).agg(F.percentile_approx(micros, _cuts(slices), 10_000).alias("_times"))
+    times = _kept(times, "version-times")
+    newer = F.size(F.filter("_times", lambda t: t > micros)) * 2 + F.array_contains("_times", micros).cast("int")
+    placed = hot.join(times, hot[key].eqNullSafe(times["_hk"])).drop("_hk")
+    placed = placed.withColumn("_time", F.when(micros.isNull(), F.lit(2 * slices + 1)).otherwise(newer)).drop("_times")
+
+    one_time = placed.where("_time % 2 = 1").groupBy(F.col(key).alias("_hk"), F.col("_time").alias("_ht"))
+    ids = one_time.agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(id_col, _cuts(slices), 10_000).alias("_ids"))
+    ids = _kept(ids.where(F.col("_n") > most_rows).drop("_n"), "version-ids")
+    found = placed.join(ids, placed[key].eqNullSafe(ids["_hk"]) & (placed["_time"] == ids["_ht"]), "left")
+    higher = F.when(F.col(id_col).isNull(), F.lit(slices)).otherwise(F.size(F.filter("_ids", lambda i: i > F.col(id_col))))
+    part = F.when(F.col("_ids").isNull(), F.lit(0)).otherwise(higher)
+    return found.withColumn("_slice", F.struct(F.col("_time").alias("time"), part.alias("ids"))).drop("_hk", "_ht", "_ids", "_time")
+
+
 def rank_versions(
     df: DataFrame,
     key: str = KEY,
@@ -81,49 +126,24 @@ def rank_versions(
 ) -> DataFrame:
     """Exact newest-first position of every row within its key, skew-proof.
 
-    Keys with at most ``heavy_rows`` rows are ranked by an ordinary window.
-    A heavier key (at most ``rows / heavy_rows`` of them, so the list is small
-    enough to broadcast) is cut into up to ``slices`` time ranges at
-    approximate quantiles of its version times, so a range holds about
-    ``1/slices`` of that key whatever its size; each range is ranked in its
-    own task and shifted by the number of the key's rows in newer ranges.
-    Rows with equal times always share a range, and null times form the last
-    one, so the numbering equals the plain window's.
+    Keys with at most ``heavy_rows`` rows are ranked by an ordinary window. Heavier
+    ones are cut into slices (:func:`with_slices`); each slice is ranked in its own
+    task and shifted by the number of the key's rows in newer slices, so the
+    numbering equals the plain window's.
     """
-
-    def same_key(left: DataFrame, right: DataFrame) -> Column:
-        return left[key].eqNullSafe(right["_hk"])
-
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = F.broadcast(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")))
-
-    light = df.join(heavy, same_key(df, heavy), "left_anti")
-    light = with_version_rank(light, [key], rank_col, time_col, id_col)
-
-    hot = df.join(heavy, same_key(df, heavy), "left_semi")
-    micros = F.unix_micros(F.col(time_col))
-    cuts = [i / slices for i in range(1, slices)]
-    bounds = F.broadcast(
-        hot.groupBy(key)
-        .agg(F.percentile_approx(micros, cuts, 10_000).alias("_bounds"))
-        .withColumnRenamed(key, "_hk")
-    )
-    sliced = hot.join(bounds, same_key(hot, bounds)).drop("_hk")
-    older_than = F.size(F.filter("_bounds", lambda b: b < micros))
-    sliced = sliced.withColumn(
-        "_slice", F.when(micros.isNull(), F.lit(slices)).otherwise(F.lit(slices - 1) - older_than)
-    ).drop("_bounds")
+    heavy = heavy_keys(df, key, heavy_rows)
+    if heavy.isEmpty():
+        return with_version_rank(df, [key], rank_col, time_col, id_col)
+    is_heavy = df[key].eqNullSafe(heavy["_hk"])
+    light = with_version_rank(df.join(heavy, is_heavy, "left_anti"), [key], rank_col, time_col, id_col)
+
+    sliced = with_slices(df.join(heavy, is_heavy, "left_semi"), key, heavy_rows, slices, time_col, id_col)
+    sizes = sliced.groupBy(F.col(key).alias("_hk"), F.col("_slice").alias("_hs")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("_hk").orderBy("_hs").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_hk", "_hs", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(key, "_slice").orderBy(*newest_first(df, time_col, id_col))
     sliced = sliced.withColumn("_local", F.row_number().over(local))
-    sizes = sliced.groupBy(key, "_slice").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(
-        sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
-        .select(F.col(key).alias("_hk"), F.col("_slice").alias("_hs"), "_offset")
-    )
-    ranked = sliced.join(
-        offsets, sliced[key].eqNullSafe(offsets["_hk"]) & (sliced["_slice"] == offsets["_hs"])
-    )
+    ranked = sliced.join(offsets, sliced[key].eqNullSafe(offsets["_hk"]) & (sliced["_slice"] == offsets["_hs"]))
     ranked = ranked.withColumn(rank_col, (F.col("_local") + F.col("_offset")).cast("int"))
     return light.unionByName(ranked.select(*df.columns, rank_col))
 
@@ -148,20 +168,17 @@ def max_before(
     processed by one task.
     """
     rows = df.where(F.col(key).isNotNull() & F.col(order_col).isNotNull())
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    heavy = F.broadcast(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")))
+    heavy = heavy_keys(rows, key, heavy_rows)
     earlier = Window.partitionBy(key).orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
+    if heavy.isEmpty():
+        return rows.withColumn(out_col, F.max(value_col).over(earlier))
     light = rows.join(heavy, rows[key] == heavy["_hk"], "left_anti").withColumn(
         out_col, F.max(value_col).over(earlier)
     )
 
     hot = rows.join(heavy, rows[key] == heavy["_hk"], "left_semi")
-    cuts = [i / slices for i in range(1, slices)]
-    bounds = F.broadcast(
-        hot.groupBy(key)
-        .agg(F.percentile_approx(F.col(order_col), cuts, 10_000).alias("_bounds"))
-        .withColumnRenamed(key, "_hk")
-    )
+    bounds = hot.groupBy(F.col(key).alias("_hk")).agg(F.percentile_approx(F.col(order_col), _cuts(slices), 10_000).alias("_bounds"))
+    bounds = _kept(bounds, "order-cuts")
     sliced = (
         hot.join(bounds, hot[key] == bounds["_hk"])
         .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))
@@ -171,10 +188,8 @@ def max_before(
     sliced = sliced.withColumn("_local", F.max(value_col).over(local))
     per_slice = sliced.groupBy(key, "_slice").agg(F.max(value_col).alias("_slice_max"))
     before = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.broadcast(
-        per_slice.withColumn("_carry", F.max("_slice_max").over(before)).select(
-            F.col(key).alias("_hk"), F.col("_slice").alias("_hs"), "_carry"
-        )
+    carry = per_slice.withColumn("_carry", F.max("_slice_max").over(before)).select(
+        F.col(key).alias("_hk"), F.col("_slice").alias("_hs"), "_carry"
     )
     joined = sliced.join(carry, (sliced[key] == carry["_hk"]) & (sliced["_slice"] == carry["_hs"]))
     hot_out = joined.withColumn(out_col, F.greatest("_local", "_carry")).select(*df.columns, out_col)
