@@ -15,10 +15,10 @@ from bookroll.operators import buckets, cleanse, deliveries, insurance, profile,
 from bookroll.plans import person_tables
 from bookroll.schemas import FEED_COLUMNS
 from bookroll.plans import quarantine as quarantine_jobs
+from bookroll.plans.statements import StatementLog, merge_batches
 from bookroll.session import fresh_folder
 from bookroll.sources import feed_lines
-from bookroll.tables.merge import merge_batches
-from bookroll.tables.versioned import Catalog
+from bookroll.sources.parquet_io import overwrite_parquet
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,124 +103,94 @@ def payload_amounts(spark: SparkSession, folder: str, quarantine: str | None = N
     return quarantine_jobs.payload_amounts(cleanse_masters(spark, folder), target)
 
 
-# -- versioned person tables ----------------------------------------------
-def _statements(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "master_batches"), read_table(spark, folder, "master_changes")
+# -- person tables --------------------------------------------------------
+MASTERS, PARTITIONED = person_tables.MASTERS, person_tables.PARTITIONED
 
 
-def _catalog_root(spark: SparkSession, root: str | None) -> str:
-    return root or fresh_folder(spark, "person-tables")
+def _person_table(spark: SparkSession, folder: str, name: str = MASTERS, ops: tuple[str, ...] | None = None) -> StatementLog:
+    batches, changes = (read_table(spark, folder, t) for t in ("master_batches", "master_changes"))
+    return person_tables.person_table(name, batches, changes, ops)
 
 
-def _replayed(spark, folder, root, where=None, tables=(person_tables.MASTERS, person_tables.PARTITIONED)):
-    batches, changes = _statements(spark, folder)
-    if where is not None:
-        changes = changes.where(where)
-    return person_tables.replay_master_changes(spark, batches, changes, _catalog_root(spark, root), tables)
+def _stored(spark: SparkSession, folder: str, location: str | None, name: str) -> DataFrame:
+    return person_tables.store_table(_person_table(spark, folder, name), location or fresh_folder(spark, "person-tables"))
 
 
-def table_merge(spark: SparkSession, folder: str, root: str | None = None, quarantine: str | None = None) -> DataFrame:
+def table_merge(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Insert batches merged into the masters table by book number; rejected rows are quarantined."""
-    batches, changes = _statements(spark, folder)
-    catalog = Catalog(spark, _catalog_root(spark, root))
-    masters = person_tables.create_person_tables(catalog, (person_tables.MASTERS,))[person_tables.MASTERS]
-    merges = changes.where((F.col("op") == "append") & (F.col("table_name") == person_tables.MASTERS))
-    merge_batches(masters, batches, merges, quarantine or fresh_folder(spark, "merge-quarantine"))
-    return masters.read()
+    batches, changes = (read_table(spark, folder, t) for t in ("master_batches", "master_changes"))
+    merges = changes.where((F.col("op") == "append") & (F.col("table_name") == MASTERS))
+    rows, rejected = merge_batches(person_tables.SCHEMAS[MASTERS], batches, merges)
+    overwrite_parquet(rejected, quarantine or fresh_folder(spark, "merge-quarantine"))
+    return rows
 
 
-def _masters(catalog):
-    return catalog.table(person_tables.NAMESPACE, person_tables.MASTERS)
+def master_change_replay(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Rows of both person tables after every statement, stored at ``location``."""
+    return person_tables.current_rows({name: _stored(spark, folder, location, name) for name in (MASTERS, PARTITIONED)})
 
 
-def _partitioned(catalog):
-    return catalog.table(person_tables.NAMESPACE, person_tables.PARTITIONED)
+def table_append(spark: SparkSession, folder: str) -> DataFrame:
+    """masters rows after its appends alone."""
+    return _person_table(spark, folder, ops=("append",)).rows()
 
 
-def master_change_replay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current rows of both person tables after replaying every statement."""
-    return person_tables.current_rows(_replayed(spark, folder, root))
+def table_delete(spark: SparkSession, folder: str) -> DataFrame:
+    """masters rows after its appends and deletes."""
+    return _person_table(spark, folder, ops=("append", "delete")).rows()
 
 
-def table_append(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current masters rows after its appends alone."""
-    cat = _replayed(spark, folder, root, F.col("op") == "append", (person_tables.MASTERS,))
-    return _masters(cat).read()
+def table_update(spark: SparkSession, folder: str) -> DataFrame:
+    """masters rows after its appends, updates and column additions."""
+    return person_tables.with_extra_column(_person_table(spark, folder, ops=("append", "update", "add_column")).rows())
 
 
-def table_delete(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current masters rows after its appends and deletes."""
-    cat = _replayed(spark, folder, root, F.col("op").isin("append", "delete"), (person_tables.MASTERS,))
-    return _masters(cat).read()
+def table_add_column(spark: SparkSession, folder: str) -> DataFrame:
+    """masters rows after its appends and column additions."""
+    return person_tables.with_extra_column(_person_table(spark, folder, ops=("append", "add_column")).rows())
 
 
-def table_update(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current masters rows after its appends, updates and column additions."""
-    cat = _replayed(
-        spark, folder, root, F.col("op").isin("append", "update", "add_column"), (person_tables.MASTERS,)
-    )
-    return person_tables.with_extra_column(_masters(cat).read())
-
-
-def table_add_column(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current masters rows after its appends and column additions."""
-    cat = _replayed(spark, folder, root, F.col("op").isin("append", "add_column"), (person_tables.MASTERS,))
-    return person_tables.with_extra_column(_masters(cat).read())
-
-
-def table_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def table_history(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshots of both person tables with operation and row counts."""
-    return person_tables.history(_replayed(spark, folder, root))
+    return _person_table(spark, folder, MASTERS).history().unionByName(_person_table(spark, folder, PARTITIONED).history())
 
 
-def table_time_travel(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """masters as it stood at its last snapshot before the column addition."""
-    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
-    return table.read(person_tables.snapshot_before_schema_change(table))
+def table_time_travel(spark: SparkSession, folder: str, snapshot: int | None = None) -> DataFrame:
+    """masters as it stood at a snapshot; by default the last one before the column addition."""
+    table = _person_table(spark, folder)
+    return table.rows(table.last_before_new_column() if snapshot is None else snapshot)
 
 
-def partitioned_table_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Current masters_partitioned rows after its appends alone."""
-    cat = _replayed(spark, folder, root, F.col("op") == "append", (person_tables.PARTITIONED,))
-    return _partitioned(cat).read()
+def partitioned_table_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """masters_partitioned rows after its appends alone, stored by province."""
+    table = _person_table(spark, folder, PARTITIONED, ("append",))
+    return person_tables.store_table(table, location or fresh_folder(spark, "person-tables"))
 
 
-def partition_filter_read(
-    spark: SparkSession, folder: str, root: str | None = None, province: int = 1
-) -> DataFrame:
+def partition_filter_read(spark: SparkSession, folder: str, location: str | None = None, province: int = 1) -> DataFrame:
     """Current rows of one province of masters_partitioned."""
-    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
-    return person_tables.partition_rows(_partitioned(cat), province)
+    return person_tables.partition_rows(_stored(spark, folder, location, PARTITIONED), province)
 
 
-def partition_row_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def partition_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows per province of masters_partitioned."""
-    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
-    return person_tables.partition_row_counts(_partitioned(cat))
+    return person_tables.partition_row_counts(_person_table(spark, folder, PARTITIONED).rows())
 
 
-def table_sorted_preview(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def table_sorted_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 current masters rows by name."""
-    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
-    return person_tables.sorted_preview(person_tables.with_extra_column(table.read()))
+    return person_tables.sorted_preview(person_tables.with_extra_column(_person_table(spark, folder).rows()))
 
 
-def snapshot_diff(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Rows added and removed between masters' first and last snapshots."""
-    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
-    return _diff_columns(person_tables.snapshot_diff(table, table.first_snapshot(), table.last_snapshot()))
-
-
-def _diff_columns(diff: DataFrame) -> DataFrame:
-    if person_tables.EXTRA_COLUMN not in diff.columns:
-        diff = diff.withColumn(person_tables.EXTRA_COLUMN, F.lit(None).cast("string"))
-    return diff.select("change", *person_tables.OUTPUT_COLUMNS)
+    table = _person_table(spark, folder)
+    return person_tables.snapshot_diff(table, table.first_snapshot(), table.last_snapshot())
 
 
-def duplicate_table_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def duplicate_table_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Current masters rows stored more than once."""
-    table = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,)))
-    return person_tables.duplicate_rows(person_tables.with_extra_column(table.read()))
+    return person_tables.duplicate_rows(person_tables.with_extra_column(_person_table(spark, folder).rows()))
 
 
 # -- delivered files ------------------------------------------------------
@@ -254,10 +224,9 @@ def worker_book_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return cleanse.worker_book_conflicts(_feed(spark, folder))
 
 
-def province_profile(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def province_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, books, sexes and ages per province of masters_partitioned."""
-    cat = _replayed(spark, folder, root, tables=(person_tables.PARTITIONED,))
-    return person_tables.province_profile(_partitioned(cat))
+    return person_tables.province_profile(_person_table(spark, folder, PARTITIONED).rows())
 
 
 FEED_NULL_PROFILE_SQL = profile.null_profile_sql("insurance_feed", FEED_COLUMNS)
@@ -283,10 +252,9 @@ def employer_arrears(spark: SparkSession, folder: str) -> DataFrame:
     return insurance.employer_arrears(_feed(spark, folder))
 
 
-def coverage_by_province(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def coverage_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Registered persons per province and social-insurance status."""
-    persons = _masters(_replayed(spark, folder, root, tables=(person_tables.MASTERS,))).read()
-    return insurance.coverage_by_province(persons, _feed(spark, folder))
+    return insurance.coverage_by_province(_person_table(spark, folder).rows(), _feed(spark, folder))
 
 
 def delivery_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,6 +262,6 @@ def delivery_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_load_audit(read_table(spark, folder, "delivery_records"), _feed(spark, folder))
 
 
-def versioned_table_list(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The person tables with their current columns and row counts."""
-    return person_tables.table_list(_replayed(spark, folder, root))
+def versioned_table_list(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The person tables, stored at ``location``, with their current columns and row counts."""
+    return person_tables.table_list({name: _stored(spark, folder, location, name) for name in (MASTERS, PARTITIONED)})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 from bookroll.schemas import KEY, RANK, RECORD_ID, VERSION_TIME, WORKER
-from bookroll.session import fresh_folder
+from bookroll.session import written
 
 
 def newest_first(
@@ -71,20 +71,10 @@ def latest_per_key(
     return ranked if keep_rank else ranked.drop(RANK)
 
 
-def _kept(frame: DataFrame, label: str) -> DataFrame:
-    """``frame``, computed once: later stages see the same cuts even if tasks are repeated.
-
-    Its size is known then, so Spark broadcasts it if it is small.
-    """
-    path = fresh_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
-
-
 def heavy_keys(df: DataFrame, key: str, heavy_rows: int) -> DataFrame:
     """``_hk``: the keys with more than ``heavy_rows`` rows."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return _kept(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")), "heavy-keys")
+    return written(counts.where(F.col("_n") > heavy_rows).select(F.col(key).alias("_hk")), "heavy-keys")
 
 
 def _cuts(slices: int) -> list[float]:
@@ -101,14 +91,14 @@ def with_slices(hot: DataFrame, key: str, most_rows: int, slices: int, time_col:
     """
     micros = F.unix_micros(F.col(time_col))
     times = hot.groupBy(F.col(key).alias("_hk")).agg(F.percentile_approx(micros, _cuts(slices), 10_000).alias("_times"))
-    times = _kept(times, "version-times")
+    times = written(times, "version-times")
     newer = F.size(F.filter("_times", lambda t: t > micros)) * 2 + F.array_contains("_times", micros).cast("int")
     placed = hot.join(times, hot[key].eqNullSafe(times["_hk"])).drop("_hk")
     placed = placed.withColumn("_time", F.when(micros.isNull(), F.lit(2 * slices + 1)).otherwise(newer)).drop("_times")
 
     one_time = placed.where("_time % 2 = 1").groupBy(F.col(key).alias("_hk"), F.col("_time").alias("_ht"))
     ids = one_time.agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(id_col, _cuts(slices), 10_000).alias("_ids"))
-    ids = _kept(ids.where(F.col("_n") > most_rows).drop("_n"), "version-ids")
+    ids = written(ids.where(F.col("_n") > most_rows).drop("_n"), "version-ids")
     found = placed.join(ids, placed[key].eqNullSafe(ids["_hk"]) & (placed["_time"] == ids["_ht"]), "left")
     higher = F.when(F.col(id_col).isNull(), F.lit(slices)).otherwise(F.size(F.filter("_ids", lambda i: i > F.col(id_col))))
     part = F.when(F.col("_ids").isNull(), F.lit(0)).otherwise(higher)
@@ -178,7 +168,7 @@ def max_before(
 
     hot = rows.join(heavy, rows[key] == heavy["_hk"], "left_semi")
     bounds = hot.groupBy(F.col(key).alias("_hk")).agg(F.percentile_approx(F.col(order_col), _cuts(slices), 10_000).alias("_bounds"))
-    bounds = _kept(bounds, "order-cuts")
+    bounds = written(bounds, "order-cuts")
     sliced = (
         hot.join(bounds, hot[key] == bounds["_hk"])
         .withColumn("_slice", F.size(F.filter("_bounds", lambda b: b < F.col(order_col))))

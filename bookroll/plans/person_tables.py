@@ -1,59 +1,62 @@
-"""The two versioned person tables and the reports over them.
+"""The two person tables and the reports over them.
 
 ``masters`` keeps the province code as text; ``masters_partitioned`` keeps it
-as a number and stores one directory per province. Both start empty and are
-changed only by replaying recorded statements (appends of insert batches,
-deletes and updates by book number, column additions), each statement one
-commit.
+as a number and is stored with one directory per province. Both start empty and
+are changed only by recorded statements (appends of insert batches, deletes and
+updates by book number, column additions); see :mod:`bookroll.plans.statements`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookroll.operators.insurance import coverage_by_province_sql
+from bookroll.plans.statements import StatementLog
 from bookroll.schemas import MASTERS_PARTITIONED_SCHEMA, MASTERS_TABLE_SCHEMA
-from bookroll.tables.replay import replay
-from bookroll.tables.versioned import ADDED_IN, IDENTITY, Catalog, VersionedTable
+from bookroll.sources.parquet_io import overwrite_parquet, overwrite_partitioned, read_parquet
 
-NAMESPACE = "bhxh"
 MASTERS = "masters"
 PARTITIONED = "masters_partitioned"
+PROVINCE = "MA_TINH"
 EXTRA_COLUMN = "NGHE_NGHIEP"
 OUTPUT_COLUMNS = ["SO_SO_BHXH", "HO_TEN", "GIOI_TINH", "MA_TINH", "TUOI", EXTRA_COLUMN]
+SCHEMAS = {MASTERS: MASTERS_TABLE_SCHEMA, PARTITIONED: MASTERS_PARTITIONED_SCHEMA}
+
 
-TABLES = {
-    MASTERS: (MASTERS_TABLE_SCHEMA, []),
-    PARTITIONED: (MASTERS_PARTITIONED_SCHEMA, ["MA_TINH"]),
-}
-
-
-def create_person_tables(
-    catalog: Catalog, tables: tuple[str, ...] = (MASTERS, PARTITIONED)
-) -> dict[str, VersionedTable]:
-    """Create the namespace and the tables unless they exist."""
-    catalog.create_namespace(NAMESPACE, if_not_exists=True)
-    return {
-        name: catalog.create_table(NAMESPACE, name, schema, partition_by=parts, if_not_exists=True)
-        for name, (schema, parts) in TABLES.items()
-        if name in tables
-    }
-
-
-def replay_master_changes(
-    spark: SparkSession,
-    batches: DataFrame,
-    changes: DataFrame,
-    root: str,
-    tables: tuple[str, ...] = (MASTERS, PARTITIONED),
-) -> Catalog:
-    """Apply every recorded statement, in change order, to the person tables."""
-    catalog = Catalog(spark, root)
-    created = create_person_tables(catalog, tables)
-    for name in tables:
-        replay(created[name], batches, changes.where(F.col("table_name") == name))
-    return catalog
+def person_table(name: str, batches: DataFrame, changes: DataFrame, ops: tuple[str, ...] | None = None) -> StatementLog:
+    """The states of one of the tables."""
+    return StatementLog(name, SCHEMAS[name], batches, changes, ops=ops)
+
+
+def store_table(table: StatementLog, location: str) -> DataFrame:
+    """Writes the current rows as Parquet to ``location`` and reads them back.
+
+    Each state lies in its own folder, ``upto=<last statement>``. Spark makes files
+    visible only when all are written, so a stopped run leaves earlier states as
+    they were, and the next run replaces what it left.
+    """
+    path = f"{location.rstrip('/')}/{table.name}/upto={table.last_snapshot() or 0}"
+    if table.name == PARTITIONED:
+        overwrite_partitioned(table.rows(), path, PROVINCE)
+    else:
+        overwrite_parquet(table.rows(), path)
+    return read_parquet(table.batches.sparkSession, path, table.schema())
+
+
+def register_table(spark: SparkSession, namespace: str, table: StatementLog, location: str) -> None:
+    """Stores the table and makes it known as ``namespace.name`` to SQL, replacing an earlier state there."""
+    store_table(table, location)
+    path = f"{location.rstrip('/')}/{table.name}/upto={table.last_snapshot() or 0}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    spark.sql(f"DROP TABLE IF EXISTS `{namespace}`.`{table.name}`")
+    partitions = f"PARTITIONED BY ({PROVINCE})" if table.name == PARTITIONED else ""
+    spark.sql(f"CREATE TABLE `{namespace}`.`{table.name}` ({columns}) USING parquet {partitions} LOCATION '{path}'")
+    if partitions:
+        spark.sql(f"ALTER TABLE `{namespace}`.`{table.name}` RECOVER PARTITIONS")
 
 
 def with_extra_column(df: DataFrame) -> DataFrame:
@@ -63,64 +66,35 @@ def with_extra_column(df: DataFrame) -> DataFrame:
     return df.select(*OUTPUT_COLUMNS)
 
 
-def current_rows(catalog: Catalog) -> DataFrame:
-    """Current rows of both tables, province code as text, with table_name."""
+def current_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows of both tables, province code as text, with table_name."""
     parts = []
     for name in (MASTERS, PARTITIONED):
-        rows = with_extra_column(catalog.table(NAMESPACE, name).read())
-        rows = rows.withColumn("MA_TINH", F.col("MA_TINH").cast("string"))
+        rows = with_extra_column(tables[name]).withColumn(PROVINCE, F.col(PROVINCE).cast("string"))
         parts.append(rows.select(F.lit(name).alias("table_name"), *OUTPUT_COLUMNS))
     return parts[0].unionByName(parts[1])
 
 
-def table_list(catalog: Catalog) -> DataFrame:
-    """Each person table with its current columns and its number of rows, both from its log."""
-    rows = []
-    for name in TABLES:
-        state = catalog.table(NAMESPACE, name).state()
-        rows.append((name, [f"{f.name} {f.dataType.simpleString()}" for f in state.schema_at()], state.last_total))
-    return catalog.spark.createDataFrame(rows, "table_name string, columns array<string>, rows bigint")
-
-
-def history(catalog: Catalog) -> DataFrame:
-    """Snapshots of both tables."""
-    out = None
-    for name in (MASTERS, PARTITIONED):
-        h = catalog.table(NAMESPACE, name).history()
-        out = h if out is None else out.unionByName(h)
-    return out
-
-
-def snapshot_before_schema_change(table: VersionedTable) -> int:
-    """The table's last snapshot before its first column addition (else its last)."""
-    changes = [seq for seq, _ in table.state().schemas[1:]]
-    snap = table.last_snapshot_before(changes[0]) if changes else table.last_snapshot()
-    if snap is None:
-        raise LookupError("no snapshot before the schema change")
-    return snap
+def table_list(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each table with its columns and its number of rows."""
+    parts = []
+    for name, rows in tables.items():
+        columns = F.array(*(F.lit(f"{f.name} {f.dataType.simpleString()}") for f in rows.schema))
+        parts.append(rows.agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), columns.alias("columns"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def snapshot_diff(table: VersionedTable, older: int, newer: int) -> DataFrame:
+def snapshot_diff(table: StatementLog, older: int, newer: int) -> DataFrame:
     """Rows added and removed between two snapshots, compared as bags.
 
-    Only versions that changed are compared: those added after ``older`` and
-    live at ``newer``, against those live at ``older`` and gone by ``newer``.
-    A row value held m times before and n times after gives |n - m| rows.
+    A row value held m times before and n times after gives |n - m| rows. Columns
+    that ``older`` lacks read null.
     """
-    columns = table.schema(newer).fieldNames()
-    at_old = table.versions(older)
-    at_new = table.versions(newer)
-    added = at_new.where(F.col(ADDED_IN) > F.lit(table.seq_of(older)))
-    removed = at_old.join(at_new.select(*IDENTITY), on=IDENTITY, how="left_anti")
-    signed = added.select(*columns, F.lit(1).alias("_d")).unionByName(
-        removed.select(*columns, F.lit(-1).alias("_d"))
-    )
-    net = signed.groupBy(*columns).agg(F.sum("_d").alias("_d")).where(F.col("_d") != 0)
-    return net.select(
-        F.when(F.col("_d") > 0, "added").otherwise("removed").alias("change"),
-        *columns,
-        F.explode(F.array_repeat(F.lit(1), F.abs(F.col("_d")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    before, after = with_extra_column(table.rows(older)), with_extra_column(table.rows(newer))
+    signed = after.withColumn("_d", F.lit(1)).unionByName(before.withColumn("_d", F.lit(-1)))
+    net = signed.groupBy(*OUTPUT_COLUMNS).agg(F.sum("_d").alias("_d")).where("_d != 0")
+    copies = F.explode(F.sequence(F.lit(1), F.abs("_d")))
+    return net.select(F.when(F.col("_d") > 0, "added").otherwise("removed").alias("change"), *OUTPUT_COLUMNS, copies).drop("col")
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
@@ -139,24 +113,23 @@ def sorted_preview(rows: DataFrame, n: int = 20) -> DataFrame:
     return rows.orderBy(F.col("HO_TEN").asc_nulls_first()).limit(n)
 
 
-def partition_rows(table: VersionedTable, province: int) -> DataFrame:
-    """Current rows of one province; only that partition's files are read."""
-    return table.read().where(F.col("MA_TINH") == F.lit(province).cast("bigint"))
+def partition_rows(rows: DataFrame, province: int) -> DataFrame:
+    """Stored rows of one province; only that partition's files are read."""
+    return rows.where(F.col("MA_TINH") == F.lit(province).cast("bigint"))
 
 
-def partition_row_counts(table: VersionedTable) -> DataFrame:
-    """Current rows per province partition, null included."""
-    return table.read().groupBy("MA_TINH").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+def partition_row_counts(rows: DataFrame) -> DataFrame:
+    """Rows per province, null included."""
+    return rows.groupBy("MA_TINH").agg(F.count(F.lit(1)).cast("long").alias("rows"))
 
 
-def province_profile(table: VersionedTable) -> DataFrame:
-    """Per province of the current rows: rows, books, sexes and ages.
+def province_profile(rows: DataFrame) -> DataFrame:
+    """Per province: rows, books, sexes and ages.
 
     Sex counts use the stored code as given ('M', 'F', anything else);
     ages outside 0..120 are counted as implausible and left out of the
     age figures.
     """
-    rows = table.read()
     plausible = F.col("TUOI").between(0, 120)
     per_book = rows.groupBy("MA_TINH", "SO_SO_BHXH").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -35,6 +35,17 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def written(frame: DataFrame, label: str) -> DataFrame:
+    """``frame``, computed once and read back from the shared folder.
+
+    Later stages see the same rows even if tasks are repeated. Spark knows the size
+    then and broadcasts a small result by itself.
+    """
+    path = fresh_folder(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that this run made with :func:`fresh_folder`."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

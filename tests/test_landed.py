@@ -1,4 +1,4 @@
-"""Landed files, the amounts in raw responses, and merges."""
+"""Landed files and the amounts in raw responses."""
 
 from __future__ import annotations
 
@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 
 from bookroll.operators.cleanse import cleanse_masters
 from bookroll.operators.payloads import entries
-from bookroll.plans import landed, master_load, person_tables, quarantine
+from bookroll.plans import landed, master_load, quarantine
 from bookroll.schemas import BUCKET
 from bookroll.sources import feed_lines
-from bookroll.tables.merge import merge_batches
-from bookroll.tables.versioned import Catalog
 from tests.oracle import bag
 
 
@@ -67,23 +65,3 @@ def test_unreadable_responses_are_quarantined(spark, folder):
     amounts = quarantine.payload_amounts(masters, f"{folder}/q")
     assert [tuple(r) for r in amounts.collect()] == [(1, "A", 0, None, None, None, 3)]
     assert [tuple(r) for r in spark.read.parquet(f"{folder}/q").collect()] == [(2, "B", "no")]
-
-
-def test_merges_keep_earlier_snapshots(spark, folder):
-    # Made-up persons: batch 2 holds two different rows of A1 and an equal pair of B2.
-    rows = [(1, "A1", "x"), (1, None, "y"), (2, "A1", "p"), (2, "A1", "q"), (2, "B2", "r"), (2, "B2", "r"), (3, "A1", None)]
-    batches = spark.createDataFrame(rows, "batch_no long, SO_SO_BHXH string, HO_TEN string")
-    merges = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 3), (50, None)], "change_id long, batch_no long")
-    table = person_tables.create_person_tables(Catalog(spark, folder), ("masters",))["masters"]
-    merge_batches(table, batches, merges.where("change_id < 30"), f"{folder}/q1")
-    merge_batches(table, batches, merges, f"{folder}/q2")
-
-    def now(snapshot=None):
-        return sorted((r[0], r[1]) for r in table.read(snapshot).collect())
-
-    assert now(10) == [("A1", "x")] and now(20) == [("A1", "x"), ("B2", "r")]
-    assert now(30) == now(40) == now() == [("A1", None), ("B2", "r")]
-    history = {r.snapshot_id: (r.added_rows, r.removed_rows, r.total_rows) for r in table.history().collect()}
-    assert history == {10: (1, 0, 1), 20: (1, 0, 2), 30: (1, 1, 2), 40: (1, 1, 2), 50: (0, 0, 2)}
-    rejected = Counter((r.change_id, r.SO_SO_BHXH, r.HO_TEN) for r in spark.read.parquet(f"{folder}/q1").collect())
-    assert rejected == {(10, None, "y"): 1, (20, "A1", "p"): 1, (20, "A1", "q"): 1}

@@ -8,11 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookroll.plans import person_tables
-from bookroll.schemas import MASTERS_PARTITIONED_SCHEMA, MASTERS_TABLE_SCHEMA
-from bookroll.tables.replay import replay, stage_replay
-from bookroll.tables.versioned import Catalog, TableExists, UnknownSnapshot
-from tests.conftest import plan_text
+from bookroll.plans.statements import UnknownSnapshot, merge_batches
+from bookroll.schemas import MASTERS_TABLE_SCHEMA
 from tests import person_model
+from tests.conftest import plan_text
 
 # Made up for these tests: one key begins two others, provinces differ in size,
 # and names repeat, are missing or very long.
@@ -24,155 +23,114 @@ FIRST = [
     ("84", "Ánh", "F", "92", 44),
 ]
 SECOND = [("7770", "longer key", "M", "48", 33), ("7771", "longer key", "F", "92", 33)]
+BATCH_SCHEMA = "batch_no bigint, SO_SO_BHXH string, HO_TEN string, GIOI_TINH string, MA_TINH string, TUOI int"
+CHANGE_SCHEMA = "change_id bigint, table_name string, op string, batch_no bigint, match_key string, column_name string, new_value string"
 
 
-def _rows(df):
+def _bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
-def test_lifecycle_with_verbs(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    cat.create_namespace("bhxh", if_not_exists=True)
-    t = cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA, if_not_exists=True)
-    assert t.read().count() == 0 and t.snapshots() == []
-    s1 = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
-    s2 = t.append(spark.createDataFrame(SECOND, MASTERS_TABLE_SCHEMA))
-    assert t.read().count() == 7 and t.read(s1).count() == 5 and t.read(s2).count() == 7
-    s3 = t.delete(F.col("SO_SO_BHXH") == "777")
-    assert t.read().count() == 6
-    assert t.read().where(F.col("SO_SO_BHXH").startswith("777")).count() == 2
-    s4 = t.update(F.col("SO_SO_BHXH") == "81", {"HO_TEN": F.lit("renamed")})
-    assert {r.HO_TEN for r in t.read().where(F.col("SO_SO_BHXH") == "81").collect()} == {"renamed"}
-    t.add_column("NGHE_NGHIEP", "string")
-    current = t.read()
-    assert current.columns[-1] == "NGHE_NGHIEP" and current.where(F.col("NGHE_NGHIEP").isNotNull()).count() == 0
-    assert t.snapshots() == [s1, s2, s3, s4]
-    hist = {r.snapshot_id: r for r in t.history().collect()}
-    assert (hist[s3].operation, hist[s3].removed_rows, hist[s3].total_rows) == ("delete", 1, 6)
-    assert (hist[s4].operation, hist[s4].added_rows, hist[s4].removed_rows) == ("overwrite", 1, 1)
-    # Old snapshots are unchanged and read in their own schema.
-    assert t.read(s1).columns == [f.name for f in MASTERS_TABLE_SCHEMA]
-    assert _rows(t.read(s1)) == Counter(FIRST) or _rows(t.read(s1)) == Counter(
-        tuple(r) for r in spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA).collect()
-    )
-    with pytest.raises(UnknownSnapshot):
-        t.read(999999)
-    with pytest.raises(TableExists):
-        cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA)
-
-
-def test_partitioned_table_prunes_partitions(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
-    p.append(spark.createDataFrame(FIRST + SECOND, MASTERS_TABLE_SCHEMA))
-    tables = {r.tableName for r in cat.list_tables("bhxh").collect()}
-    assert tables == {"masters_partitioned"}
-    counts = {r.MA_TINH: r.rows for r in person_tables.partition_row_counts(p).collect()}
-    assert counts == {1: 1, 48: 3, 79: 1, 92: 2}
-    one = person_tables.partition_rows(p, 48)
-    assert one.count() == 3
-    assert "PartitionFilters: [isnotnull(MA_TINH" in plan_text(one) and "= 48)" in plan_text(one)
-    dirs = os.listdir(os.path.join(p.rows_path, os.listdir(p.rows_path)[0]))
-    assert sorted(d for d in dirs if d.startswith("MA_TINH=")) == [f"MA_TINH={i}" for i in (1, 48, 79, 92)]
-
-
-def test_stopped_write_stays_invisible(spark, folder, data_dir):
-    d = os.path.join(data_dir, "sf0.01")
-    batches = spark.read.parquet(f"{d}/master_batches.parquet")
-    changes = spark.read.parquet(f"{d}/master_changes.parquet").where("table_name = 'masters'")
-    cat = Catalog(spark, folder)
-    t = person_tables.create_person_tables(cat)["masters"]
-    staged = stage_replay(t, batches, changes)
-    assert staged is not None
-    assert t.read().count() == 0 and t.snapshots() == []
-    replay(t, batches, changes)
-    rows, history, columns = person_model.replay(
-        [r.asDict() for r in batches.collect()], [r.asDict() for r in changes.collect()], "masters"
+def _table(spark, changes, name="masters", batches=(FIRST, SECOND)):
+    rows = [(n, *row) for n, batch in enumerate(batches, 1) for row in batch]
+    log = [(i, name, *(*change, None, None, None, None)[:5]) for i, change in enumerate(changes, 1)]
+    return person_tables.person_table(name, spark.createDataFrame(rows, BATCH_SCHEMA), spark.createDataFrame(log, CHANGE_SCHEMA))
+
+
+def _against_model(table, batches, changes, snapshots=3):
+    rows, history, columns = person_model.replay(batches, changes, table.name)
+    assert _bag(table.rows().select(*columns)) == person_model.bag(rows, columns)
+    found = sorted((r.snapshot_id, r.operation, r.added_rows, r.removed_rows, r.total_rows) for r in table.history().collect())
+    assert found == sorted(history)
+    for snapshot, *_ in history[:: max(1, len(history) // snapshots)] if snapshots else []:
+        then, _, columns = person_model.replay(batches, [c for c in changes if c["change_id"] <= snapshot], table.name)
+        assert _bag(table.rows(snapshot).select(*columns)) == person_model.bag(then, columns)
+
+
+def test_a_tables_life(spark):
+    table = _table(
+        spark,
+        [
+            ("append", 1), ("append", 2), ("delete", None, "777"), ("update", None, "81", "HO_TEN", "renamed"),
+            ("add_column", None, None, "NGHE_NGHIEP", "string"), ("delete", None, "nobody"),
+        ],
     )
-    got = Counter(tuple(r) for r in t.read().select(*columns).collect())
-    assert got == person_model.bag(rows, columns)
-    assert len(t.snapshots()) == len(history)
-
-
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_replay_matches_statement_by_statement_model(spark, folder, data_dir, scale):
-    d = os.path.join(data_dir, scale)
-    batches = spark.read.parquet(f"{d}/master_batches.parquet")
-    changes = spark.read.parquet(f"{d}/master_changes.parquet")
-    cat = person_tables.replay_master_changes(spark, batches, changes, folder)
-    b = [r.asDict() for r in batches.collect()]
-    c = [r.asDict() for r in changes.collect()]
-    for name in (person_tables.MASTERS, person_tables.PARTITIONED):
-        t = cat.table(person_tables.NAMESPACE, name)
-        rows, history, columns = person_model.replay(b, c, name)
-        assert Counter(tuple(r) for r in t.read().select(*columns).collect()) == person_model.bag(rows, columns)
-        got_hist = sorted(
-            (r.snapshot_id, r.operation, r.added_rows, r.removed_rows, r.total_rows) for r in t.history().collect()
-        )
-        assert got_hist == sorted(history)
-        # Every snapshot reads as the model stood after that statement.
-        for snap_id, *_ in history[:: max(1, len(history) // 4)]:
-            upto = [x for x in c if x["change_id"] <= snap_id]
-            rows_at, _, cols_at = person_model.replay(b, upto, name)
-            got = Counter(tuple(r) for r in t.read(snap_id).select(*cols_at).collect())
-            assert got == person_model.bag(rows_at, cols_at)
+    assert [table.rows(i).count() for i in (1, 2, 3, 4, 6)] == [5, 7, 6, 6, 6]
+    assert _bag(table.rows(1)) == Counter(FIRST)
+    assert table.rows(4).columns == MASTERS_TABLE_SCHEMA.names and table.rows().columns[-1] == "NGHE_NGHIEP"
+    assert {r.HO_TEN for r in table.rows().where("SO_SO_BHXH = '81'").collect()} == {"renamed"}
+    history = table.history().orderBy("snapshot_id").collect()
+    assert [(r.operation, r.added_rows, r.removed_rows, r.total_rows) for r in history] == [
+        ("append", 5, 0, 5), ("append", 2, 0, 7), ("delete", 0, 1, 6), ("overwrite", 1, 1, 6), ("delete", 0, 0, 6),
+    ]
+    assert [r.committed_at for r in history] == sorted({r.committed_at for r in history})
+    assert (table.first_snapshot(), table.last_before_new_column(), table.last_snapshot()) == (1, 4, 6)
+    for unknown in (5, 99):
+        with pytest.raises(UnknownSnapshot):
+            table.rows(unknown)
+
+
+@pytest.mark.parametrize("name", ["masters", "masters_partitioned"])
+def test_recorded_statements_match_a_model_that_applies_them_in_turn(spark, data_dir, name):
+    batches, changes = (spark.read.parquet(os.path.join(data_dir, "sf0.01", f"{t}.parquet")) for t in ("master_batches", "master_changes"))
+    table = person_tables.person_table(name, batches, changes)
+    _against_model(table, [r.asDict() for r in batches.collect()], [r.asDict() for r in changes.collect()])
 
 
 @pytest.mark.parametrize("seed", [7, 8, 9])
-def test_random_statement_logs_match_model(spark, folder, seed):
+def test_random_statements_match_the_model(spark, seed):
     rnd = random.Random(seed)
     keys = ["K1", "K2", " K1", "K3", None]
-    batches = []
-    for b in range(1, 5):
-        for _ in range(rnd.randint(0, 4)):
-            batches.append((b, rnd.choice(keys), rnd.choice(["An", "Binh", None]), "M", rnd.choice(["01", " 2", "x"]), rnd.choice([1, None])))
-    changes = []
-    cid = 100
+    batches = [
+        (b, rnd.choice(keys), rnd.choice(["An", "Binh", None]), "M", rnd.choice(["01", " 2", "x"]), rnd.choice([1, None]))
+        for b in range(1, 5)
+        for _ in range(rnd.randint(0, 4))
+    ]
+    changes, at = [], 100
     for _ in range(40):
-        cid += rnd.randint(1, 3)
+        at += rnd.choice([1, 2, 3, 1 << 21])
         op = rnd.choice(["append", "append", "delete", "update", "update", "rename", "add_column"])
         if op == "append":
-            changes.append((cid, "masters", op, rnd.randint(1, 4), None, None, None))
+            changes.append((at, "masters", op, rnd.randint(1, 4), None, None, None))
         elif op == "delete":
-            changes.append((cid, "masters", op, None, rnd.choice(keys), None, None))
+            changes.append((at, "masters", op, None, rnd.choice(keys), None, None))
         elif op == "update":
-            col = rnd.choice(["HO_TEN", "TUOI", "NGHE_NGHIEP", "MA_TINH"])
-            changes.append((cid, "masters", op, None, rnd.choice(keys), col, rnd.choice(["7", "abc", None, " 9"])))
+            column = rnd.choice(["HO_TEN", "TUOI", "NGHE_NGHIEP", "MA_TINH"])
+            changes.append((at, "masters", op, None, rnd.choice(keys), column, rnd.choice(["7", "abc", None, " 9"])))
         elif op == "rename":
-            changes.append((cid, "masters", "update", None, rnd.choice(keys), "SO_SO_BHXH", rnd.choice(keys)))
+            changes.append((at, "masters", "update", None, rnd.choice(keys), "SO_SO_BHXH", rnd.choice(keys)))
         else:
-            changes.append((cid, "masters", op, None, None, "NGHE_NGHIEP", "string"))
-    bdf = spark.createDataFrame(batches, "batch_no bigint, SO_SO_BHXH string, HO_TEN string, GIOI_TINH string, MA_TINH string, TUOI int")
-    cdf = spark.createDataFrame(changes, "change_id bigint, table_name string, op string, batch_no bigint, match_key string, column_name string, new_value string")
-    cat = person_tables.replay_master_changes(spark, bdf, cdf, folder, (person_tables.MASTERS,))
-    t = cat.table(person_tables.NAMESPACE, person_tables.MASTERS)
-    rows, history, columns = person_model.replay(
-        [r.asDict() for r in bdf.collect()], [r.asDict() for r in cdf.collect()], "masters"
-    )
-    assert Counter(tuple(r) for r in t.read().select(*columns).collect()) == person_model.bag(rows, columns)
-    got_hist = sorted((r.snapshot_id, r.operation, r.added_rows, r.removed_rows, r.total_rows) for r in t.history().collect())
-    assert got_hist == sorted(history)
-
-
-def test_snapshot_diff_is_a_bag_difference(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    t = cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA)
-    a = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
-    t.append(spark.createDataFrame(FIRST[:1], MASTERS_TABLE_SCHEMA))
-    t.update(F.col("SO_SO_BHXH") == "81", {"HO_TEN": F.lit("Moi")})
-    b = t.delete(F.col("SO_SO_BHXH") == "82")
-    diff = Counter((r.change, r.SO_SO_BHXH, r.HO_TEN) for r in person_tables.snapshot_diff(t, a, b).collect())
-    assert diff == Counter(
-        {
-            ("added", "777", "same name"): 1,
-            ("added", "81", "Moi"): 1,
-            ("removed", "81", "same name"): 1,
-            ("removed", "82", None): 1,
-        }
+            changes.append((at, "masters", op, None, None, "NGHE_NGHIEP", "string"))
+    frames = spark.createDataFrame(batches, BATCH_SCHEMA), spark.createDataFrame(changes, CHANGE_SCHEMA)
+    _against_model(person_tables.person_table("masters", *frames), *([r.asDict() for r in f.collect()] for f in frames), snapshots=1)
+
+
+def test_stored_tables_prune_provinces_and_can_be_queried(spark, folder):
+    table = _table(spark, [("append", 1), ("append", 2)], "masters_partitioned")
+    stored = person_tables.store_table(table, folder)
+    assert {r.MA_TINH: r.rows for r in person_tables.partition_row_counts(stored).collect()} == {1: 1, 48: 3, 79: 1, 92: 2}
+    one = person_tables.partition_rows(stored, 48)
+    assert one.count() == 3
+    assert "PartitionFilters: [isnotnull(MA_TINH" in plan_text(one) and "= 48)" in plan_text(one)
+    assert sorted(d for d in os.listdir(f"{folder}/masters_partitioned/upto=2") if "=" in d) == [f"MA_TINH={i}" for i in (1, 48, 79, 92)]
+
+    for _ in range(2):  # The second call finds everything in place.
+        person_tables.register_table(spark, "registry_office", table, folder)
+        person_tables.register_table(spark, "registry_office", _table(spark, [("append", 2)]), folder)
+    assert {r.tableName for r in spark.sql("SHOW TABLES IN registry_office").collect()} == {"masters", "masters_partitioned"}
+    assert spark.sql("SELECT count(*) FROM registry_office.masters_partitioned WHERE MA_TINH = 92").first()[0] == 2
+    assert _bag(spark.table("registry_office.masters")) == Counter(SECOND)
+    spark.sql("DROP DATABASE registry_office CASCADE")
+
+
+def test_snapshot_diff_is_a_bag_difference(spark):
+    table = _table(
+        spark,
+        [("append", 1), ("append", 2), ("update", None, "81", "HO_TEN", "Moi"), ("delete", None, "82")],
+        batches=(FIRST, FIRST[:1]),
     )
+    diff = Counter((r.change, r.SO_SO_BHXH, r.HO_TEN) for r in person_tables.snapshot_diff(table, 1, 4).collect())
+    assert diff == {("added", "777", "same name"): 1, ("added", "81", "Moi"): 1, ("removed", "81", "same name"): 1, ("removed", "82", None): 1}
 
 
 def test_duplicates_and_preview(spark):
@@ -183,59 +141,28 @@ def test_duplicates_and_preview(spark):
     assert [r.HO_TEN for r in preview] == [None, None, "long " * 60]
 
 
-def test_province_profile(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
+def test_province_profile(spark):
     # Made-up rows: one implausible age, one unknown sex code, a repeated book.
     extra = [("9201", "x", "x", "92", 130), FIRST[4]]
-    p.append(spark.createDataFrame(FIRST + SECOND + extra, MASTERS_TABLE_SCHEMA))
-    prof = {r.MA_TINH: r for r in person_tables.province_profile(p).collect()}
-    one = prof[92]
+    table = _table(spark, [("append", 1)], "masters_partitioned", (FIRST + SECOND + extra,))
+    profile = {r.MA_TINH: r for r in person_tables.province_profile(table.rows()).collect()}
+    one = profile[92]
     assert (one.rows, one.books, one.women, one.men, one.other_sex) == (4, 3, 3, 0, 1)
     assert (one.min_age, one.max_age, one.implausible_ages) == (33, 44, 1)
     assert abs(one.mean_age - (44 + 33 + 44) / 3) < 1e-9
-    assert sum(r.rows for r in prof.values()) == 9
-
-
-def test_inline_values_and_sql_view(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    p = cat.create_table("bhxh", "masters_partitioned", MASTERS_PARTITIONED_SCHEMA, partition_by=["MA_TINH"])
-    snap = p.insert_values([("BH1", "An", "M", "01", 30), ("BH2", "Binh", "F", 2, 41), ("BH3", "Chi", "F")])
-    p.create_view("masters_now")
-    rows = {r.SO_SO_BHXH: r for r in spark.sql("SELECT * FROM masters_now ORDER BY SO_SO_BHXH").collect()}
-    assert rows["BH1"].MA_TINH == 1 and rows["BH2"].MA_TINH == 2 and rows["BH3"].MA_TINH is None
-    assert rows["BH3"].TUOI is None
-    p.create_view("masters_then", snap)
-    assert spark.sql("SELECT count(*) FROM masters_then").first()[0] == 3
-
-
-def test_namespaces_and_listing(spark, folder):
-    cat = Catalog(spark, folder)
-    assert cat.list_tables("none_yet").count() == 0
-    cat.create_namespace("a")
-    with pytest.raises(TableExists):
-        cat.create_namespace("a", if_not_exists=False)
-    cat.create_namespace("b")
-    cat.create_table("a", "t1", MASTERS_TABLE_SCHEMA)
-    cat.create_table("a", "t2", MASTERS_TABLE_SCHEMA)
-    cat.create_table("b", "t3", MASTERS_TABLE_SCHEMA)
-    assert sorted(r.tableName for r in cat.list_tables("a").collect()) == ["t1", "t2"]
-    assert [tuple(r) for r in cat.list_tables("b").collect()] == [("b", "t3", False)]
-
-
-def test_append_stopped_before_commit_is_invisible(spark, folder):
-    cat = Catalog(spark, folder)
-    cat.create_namespace("bhxh")
-    t = cat.create_table("bhxh", "masters", MASTERS_TABLE_SCHEMA)
-    s1 = t.append(spark.createDataFrame(FIRST, MASTERS_TABLE_SCHEMA))
-    # Rows of a second append land on storage, but its log row never does.
-    leftover = spark.createDataFrame(SECOND, MASTERS_TABLE_SCHEMA).withColumns(
-        {"_origin": F.lit(s1 + 1), "_row_id": F.monotonically_increasing_id(), "_added_in": F.lit(s1 + 1)}
-    )
-    t._write_rows(leftover, "stopped", [])
-    assert t.read().count() == 5
-    s2 = t.append(spark.createDataFrame(SECOND[:1], MASTERS_TABLE_SCHEMA))
-    assert s2 == s1 + 1
-    assert t.read().count() == 6 and t.read(s1).count() == 5
+    assert sum(r.rows for r in profile.values()) == 9
+
+
+def test_merges_by_book_number(spark):
+    # Made-up persons: batch 2 holds two different rows of A1 and an equal pair of B2.
+    rows = [(1, "A1", "x"), (1, None, "y"), (2, "A1", "p"), (2, "A1", "q"), (2, "B2", "r"), (2, "B2", "r"), (3, "A1", None)]
+    batches = spark.createDataFrame(rows, "batch_no long, SO_SO_BHXH string, HO_TEN string")
+    merges = spark.createDataFrame([(10, 1), (20, 2), (30, 3), (40, 3), (50, None)], "change_id long, batch_no long")
+
+    def after(last):
+        merged, rejected = merge_batches(MASTERS_TABLE_SCHEMA, batches, merges.where(F.col("change_id") <= last))
+        return sorted((r[0], r[1]) for r in merged.collect()), Counter((r[0], r[1], r[2]) for r in rejected.collect())
+
+    assert after(10)[0] == [("A1", "x")] and after(20)[0] == [("A1", "x"), ("B2", "r")]
+    assert after(30) == after(40) == after(50)
+    assert after(50) == ([("A1", None), ("B2", "r")], {(10, None, "y"): 1, (20, "A1", "p"): 1, (20, "A1", "q"): 1})
