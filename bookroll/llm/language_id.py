@@ -78,17 +78,16 @@ class LanguageModel:
         return np.column_stack([near, np.ones(len(texts))]) @ self.weights
 
 
-def train(texts: list[str], languages: list[str]) -> LanguageModel | None:
-    """Ridge regressions on Nystroem features; ``None`` without training texts."""
-    if not texts:
+def train(seen: np.ndarray, languages: list[str]) -> LanguageModel | None:
+    """Ridge regressions on Nystroem features of texts' :func:`presence`; ``None`` without texts."""
+    if not languages:
         return None
     names = sorted(set(languages))
-    seen = presence(texts)
-    chosen = seen[np.linspace(0, len(texts) - 1, min(LANDMARKS, len(texts))).astype(int)]
+    chosen = seen[np.linspace(0, len(seen) - 1, min(LANDMARKS, len(seen))).astype(int)]
     values, vectors = np.linalg.eigh(similarity(chosen, chosen).astype(float))
     usable = values > 1e-6 * values.max()
     root = vectors[:, usable] / np.sqrt(values[usable])
-    features = np.column_stack([similarity(seen, chosen) @ root, np.ones(len(texts))])
+    features = np.column_stack([similarity(seen, chosen) @ root, np.ones(len(seen))])
     targets = np.array([[language == name for name in names] for language in languages], float)
     balance = np.sqrt(1 / targets.sum(0) @ targets.T)[:, None]
     weighted = features * balance
@@ -102,13 +101,39 @@ def train_on(documents: DataFrame, most: int = TEXTS_OF_LANGUAGE) -> LanguageMod
     """A model from the ``text`` and ``lang`` of documents.
 
     Takes up to ``most`` texts of each language, those whose ids have the
-    smallest hashes. Rows without text or language are left out.
+    smallest hashes. Rows without text or language are left out. Only hashed letter
+    sequences of these texts reach the driver, a bounded number of bits each.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     known = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    chosen = known.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("place", "lang", "doc_id").collect()
-    return train([row["text"] for row in rows], [row["lang"] for row in rows])
+    drawn = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
+    # Hashes are spread evenly, so three times the wanted share surely holds enough.
+    shares = known.groupBy("lang").agg((F.lit(3.0 * most) / F.count("*")).alias("share"))
+    few = known.join(shares, "lang").where((drawn <= F.col("share")) | (F.col("share") > 0.5))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = few.select("doc_id", "lang", "text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXTS_AT_ONCE):
+            bits = np.packbits(presence(batch["text"].to_pylist()).astype(bool), axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch["place"], batch["lang"], batch["doc_id"], pa.array([row.tobytes() for row in bits], pa.binary())], ["place", "lang", "doc_id", "bits"]
+            )
+
+    schema = T.StructType([*(chosen.schema[c] for c in ("place", "lang", "doc_id")), T.StructField("bits", T.BinaryType())])
+    rows = chosen.mapInArrow(sequences, schema).orderBy("place", "lang", "doc_id").collect()
+    bits = np.frombuffer(b"".join(row["bits"] for row in rows), np.uint8).reshape(len(rows), -1) if rows else np.zeros((0, PLACES // 8), np.uint8)
+    return train(np.unpackbits(bits, axis=1).astype(np.float32), [row["lang"] for row in rows])
+
+
+def lowest_score(documents: DataFrame, model: LanguageModel | None) -> float:
+    """A score below which a text is in no learned language.
+
+    Half of what all but one in a thousand of the ``documents`` reach whose language
+    is known and recognised. They should not have been trained on.
+    """
+    known = documents.where("lang is not null").select("doc_id", "text", "lang")
+    right = with_language(known, model).where("lang_pred = lang")
+    return (right.agg(F.percentile_approx("score", 0.001)).first()[0] or 0.0) / 2
 
 
 def with_language(documents: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -26,10 +26,12 @@ operations are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookroll.session import fresh_folder
+from bookroll.session import fresh_folder, remove_folder, written
 
 #: Lines with as many words or bytes don't recur by chance: two documents are enough.
 LONG_WORDS, LONG_BYTES = 5, 40
@@ -56,7 +58,7 @@ def _words(line: Column) -> Column:
     plain = F.regexp_replace(F.regexp_replace(line, r"\d+", "0"), OTHER_SPACES, " ")
     # Only texts with many bytes a character can be in these scripts for the most part.
     spaced = F.when(F.octet_length(line) > F.length(line) * 1.5, F.regexp_replace(plain, UNSPACED, " $1 ")).otherwise(plain)
-    return F.filter(F.split(spaced, " "), lambda w: w != "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _places(words: Column) -> Column:
@@ -92,17 +94,10 @@ def _of_words(words: Column) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` and what :func:`_of_words` finds for each line that is not blank."""
+    """``doc_id``, ``line_no`` and what :func:`_of_words` finds for each line; blank ones have no words."""
     lines = documents.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     found = lines.select("doc_id", "line_no", F.explode(F.transform(F.array(_words(F.col("line"))), _of_words)).alias("found"))
-    return found.select("doc_id", "line_no", "found.*").where("words > 0")
-
-
-def _written(frame: DataFrame, label: str) -> DataFrame:
-    """``frame``, computed once; its size is known, so that a small one is joined without a shuffle."""
-    path = fresh_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    return found.select("doc_id", "line_no", "found.*")
 
 
 def _in_many(keys: DataFrame, documents: DataFrame) -> DataFrame:
@@ -114,16 +109,25 @@ def _in_many(keys: DataFrame, documents: DataFrame) -> DataFrame:
     return shared.where(F.col("sharing") >= TEMPLATE_DOCUMENTS).join(F.broadcast(total)).where(F.col("sharing") >= least).select("key", "first")
 
 
-def _counted_templates(lines: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no``, ``key`` and constant ``words`` of lines that may have several variable parts."""
-    own = F.col("keys")[0].alias("own")
-    branches = lines.where("leaves is not null").select("doc_id", "line_no", "words", own, "places", F.explode("leaves").alias("leaf"))
-    ends = [f(c).alias(f"{name}_{c}") for c in ("doc_id", "own") for f, name in ((F.min, "first"), (F.max, "last"))]
-    leaves = branches.groupBy("leaf").agg(F.count("*").alias("size"), *ends)
-    leaves = leaves.where(f"size >= {TEMPLATE_DOCUMENTS} and first_doc_id < last_doc_id and first_own < last_own").select("leaf")
-    leaves = _written(leaves, "line-leaves")
+def _counted_templates(lines: DataFrame, known: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``doc_id``, ``line_no``, ``key`` and constant ``words`` of lines that may have several variable parts.
+
+    Only leaves count that have a line not ``known`` to recur yet, after their first
+    document. ``kept`` writes a result.
+    """
+    branches = lines.where("leaves is not null").select("doc_id", "line_no", "words", F.col("keys")[0].alias("own"), "places", F.explode("leaves").alias("leaf"))
+
+    def large(members: DataFrame, open_line: Column) -> DataFrame:
+        """Leaves with enough lines, and an open one that is not in the first document."""
+        last = F.max(F.when(open_line, F.col("doc_id"))).alias("last")
+        sizes = members.groupBy("leaf").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"), last)
+        return sizes.where((F.col("size") >= TEMPLATE_DOCUMENTS) & (F.col("first") < F.col("last"))).select("leaf")
+
+    # Most leaves are small. Of the others, many hold nothing but copies.
+    members = branches.join(kept(large(branches, F.lit(True)), "line-leaves"), "leaf")
+    members = kept(members.join(known.withColumn("known", F.lit(True)), ["doc_id", "line_no"], "left"), "line-members")
+    members = members.join(kept(large(members, F.col("known").isNull()), "open-leaves"), "leaf").withColumn("variant", F.xxhash64("leaf", "own"))
     # Equal lines of a leaf are one variant, so that a very common line is counted once.
-    members = branches.join(leaves, "leaf").withColumn("variant", F.xxhash64("leaf", "own"))
     variants = members.groupBy("variant").agg(F.count("*").alias("lines"), *(F.first(c).alias(c) for c in ("leaf", "words", "places")))
     placed = variants.select("variant", "leaf", "words", "lines", F.posexplode("places").alias("place", "field"))
     common = placed.groupBy("leaf", "place", "field").agg(F.sum("lines").alias("common"))
@@ -139,31 +143,52 @@ def _counted_templates(lines: DataFrame) -> DataFrame:
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``dropped``: numbers (from 0) of its lines that an earlier document has."""
-    lines = _written(_lines(documents), "line-keys")
-    keys = lines.select("doc_id", "line_no", "words", "long", F.explode("keys").alias("key"))
-    shared = keys.where("long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    templates = _written(_counted_templates(lines), "line-templates")
-    counted = keys.where("not long").select(templates.columns).union(templates)
-    shared = shared.select("key", "first").union(_in_many(counted, documents))
-    later = keys.select(templates.columns).union(templates).join(shared, "key").where("doc_id > first")
-    return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    spark, folders = documents.sparkSession, []
 
+    def kept(frame: DataFrame, label: str) -> DataFrame:
+        folders.append(fresh_folder(spark, label))
+        frame.write.parquet(folders[-1])
+        return spark.read.parquet(folders[-1])
 
-def drop_recurring_lines(documents: DataFrame) -> DataFrame:
+    lines = kept(_lines(documents), "line-keys").where("words > 0")
+    keys = lines.select("doc_id", "line_no", "words", "long", F.explode("keys").alias("key"))
+    shared = keys.where("long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = shared.select("key", "first").union(_in_many(keys.where("not long"), documents))
+    places = ["doc_id", "line_no"]
+    known = kept(keys.join(shared, "key").where("doc_id > first").select(places).distinct(), "known-lines")
+    templates = kept(_counted_templates(lines, known, kept), "line-templates")
+    later = templates.join(_in_many(templates, documents), "key").where("doc_id > first").select(places)
+    found = known.union(later).groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
+    result = written(found, "recurring-lines")
+    for folder in folders:
+        remove_folder(spark, folder)
+    return result
+
+
+def drop_recurring_lines(documents: DataFrame, least_left: float = 0.0) -> DataFrame:
     """``documents`` without lines whose template an earlier document has.
 
     Adds ``dropped_lines`` (long), replacing a column of this name. Documents are
     ordered by ``doc_id``; all rows are returned, texts may become empty. Null
     texts stay null, rows without id keep all their lines, and rows that repeat an
     id count as one document.
+
+    A text of which less than the share ``least_left`` would be left is a copy
+    rather than a text with boilerplate. It stays whole, so that it can still be
+    found as a copy.
     """
     dropped = recurring_lines(documents.select("doc_id", "text"))
     joined = documents.drop("dropped_lines").join(dropped, "doc_id", "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
-    text = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n"))[0]
-    columns = [F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "dropped_lines"]
-    return joined.select(*columns, F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("dropped_lines"))
+    shortened = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n"))
+    if least_left:
+        shortened = F.filter(shortened, lambda text: F.length(text) >= F.length("text") * least_left)
+    shortened = F.when(F.col("dropped").isNotNull(), F.get(shortened, F.lit(0)))
+    changed = joined.withColumn("dropped", F.struct("dropped", shortened.alias("left")))
+    left = F.col("dropped.left")
+    columns = [F.coalesce(left, "text").alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "dropped_lines"]
+    return changed.select(*columns, F.when(left.isNull(), F.lit(0)).otherwise(F.size("dropped.dropped")).cast("long").alias("dropped_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

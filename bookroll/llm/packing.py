@@ -20,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,18 +33,40 @@ END_OF_DOCUMENT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's text is split before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Remainders that are placed together; bounds a task's memory.
-PIECES_AT_ONCE = 500_000
+#: Tokens written as text that stand for one id.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+#: The split pattern fails on white space of about a million characters; longer runs than this are cut out.
+LONG_SPACE = regex.compile(r"\s{10000,}")
+#: Pieces are placed together up to this many tokens; bounds a task's memory.
+TOKENS_AT_ONCE = 8_000_000
+
+
+class BytePairs:
+    """A byte-level BPE tokenizer for texts of any kind and length."""
+
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.text = tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+        self.word = tiktoken.Encoding("one_word", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of a text. Of a long run of white space, all but the last character is one word, as the pattern has it."""
+        found, start = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            rest = text[run.end() :]
+            last = run.end() if not rest or rest.startswith(tuple(SPECIAL_TOKENS)) else run.end() - 1
+            found += [self.text.encode_to_numpy(text[start : run.start()], allowed_special="all"), self.word.encode_to_numpy(text[run.start() : last])]
+            start = last
+        return np.concatenate([*found, self.text.encode_to_numpy(text[start:], allowed_special="all")])
 
 
 @lru_cache(maxsize=2)
-def byte_pair_encoding(path: str):
+def byte_pair_encoding(path: str) -> BytePairs:
     """The tokenizer of a rank file; the file is read once in each process."""
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return BytePairs(path)
 
 
 def token_windows(
@@ -54,7 +77,8 @@ def token_windows(
     Returns ``doc_id``, ``start`` (ids of the document before the window),
     ``length``, ``ids`` (binary, little-endian unsigned 32-bit) and
     ``doc_tokens`` (all ids of the document). A null text counts as empty and
-    gives the closing id alone. Strings of special tokens are ordinary text.
+    gives the closing id alone. A special token written inside a text is its one
+    id. Repeated rows are tokenised repeatedly.
     """
     columns = ["doc_id", "start", "length", "ids", "doc_tokens"]
 
@@ -63,7 +87,7 @@ def token_windows(
         for batch in small_batches(batches):
             rows: list[list] = [[], [], [], [], []]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), end_id).astype("<u4")
+                ids = np.append(encoding.encode(text.as_py() or ""), end_id).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     for column, value in zip(rows, (doc_id, start, len(piece), piece.tobytes(), len(ids))):
@@ -148,22 +172,22 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = TaskContext.get().partitionId() << 36
-        waiting, rows = [], 0
+        waiting, tokens = [], 0
 
         def placed() -> pd.DataFrame:
-            nonlocal first, waiting, rows
+            nonlocal first, waiting, tokens
             together = pd.concat(waiting, ignore_index=True)
             sequence, offset, used = best_fit_decreasing(together["length"].to_numpy(), window)
             together["sequence_id"], together["offset"] = sequence + first, offset
-            first, waiting, rows = first + used, [], 0
+            first, waiting, tokens = first + used, [], 0
             return together
 
         for frame in frames:
             waiting.append(frame)
-            rows += len(frame)
-            if rows >= PIECES_AT_ONCE:
+            tokens += int(frame["length"].sum())
+            if tokens >= TOKENS_AT_ONCE:
                 yield placed()
-        if rows:
+        if waiting:
             yield placed()
 
     schema = T.StructType([*kept.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])

@@ -32,10 +32,10 @@ def prose(seed, words):
 def test_packed_pieces_hold_every_id_once(spark):
     from tokenizers import Tokenizer
 
-    texts = ODD_TEXTS + [prose(i, 40 * i) for i in range(40)]
+    spaces = [" " * 2_000_000, f"a{' ' * 2_000_000}b", f"a\n{' ' * 20_000}<|endoftext|> {chr(10) * 20_000}\tb{' ' * 20_000}"]
+    texts = ODD_TEXTS + spaces + [prose(i, 40 * i) for i in range(40)]
     rows = packing.packed_documents(documents(spark, texts), os.path.join(TOKENIZERS, packing.VOCABULARY)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for doc_id, text in enumerate(texts):
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
@@ -97,6 +97,11 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
     assert language_id.with_language(table, language_id.train_on(table.limit(0))).where("lang_pred != 'und'").isEmpty()
 
+    least = language_id.lowest_score(table.where("doc_id >= 60"), model)
+    other = documents(spark, ["".join(chosen.choices("αβγδε ", k=200)), "".join(chosen.choices("vwxyz ", k=200))])
+    assert language_id.with_language(other, model).where(F.col("score") >= least).isEmpty()
+    assert all(r.score >= least for r in found.values() if 60 <= r.doc_id < 120)
+
 
 def test_quality_is_learned_from_good_and_unlabelled_texts(spark):
     texts = [prose(i, 60) if i % 4 else (f"W{i}!! " * 60) for i in range(400)]
@@ -192,3 +197,43 @@ def test_repeated_rows_leave_one_document(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.drop_near_duplicates(spark, table, "").collect()
     assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 3]
+
+
+def lettered(seed, words):
+    """Prose without numbers, which recurring lines may differ in."""
+    return prose(seed, words).translate(str.maketrans("0123456789", "ghijklmnop"))
+
+
+def test_recurring_lines_equal_brute_force(spark):
+    chosen = random.Random(11)
+    bases = [lettered(i, words).split() for i, words in enumerate((3, 7, 14, 30, 31))]
+
+    def changed(words):
+        """The words with up to two of them replaced."""
+        words = list(words)
+        for _ in range(chosen.randrange(3)):
+            words[chosen.randrange(len(words))] = f"x{chosen.choice('abc')}"
+        return words
+
+    texts = [[changed(chosen.choice(bases)) for _ in range(6)] for _ in range(4)]
+
+    def alike(a, b):
+        if len(a) != len(b) or len(a) < 5 or a[:3] != b[:3]:
+            return False
+        width = -(-(len(a) - 3) // 4)
+        different = sum(a[i : i + width] != b[i : i + width] for i in range(3, len(a), width))
+        return different <= (len(a) >= 12)
+
+    expected = [sum(any(alike(line, other) for earlier in texts[:i] for other in earlier) for line in lines) for i, lines in enumerate(texts)]
+    assert 5 < sum(expected) < 15
+    assert dropped_lines(spark, ["\n".join(map(" ".join, lines)) for lines in texts]) == expected
+
+
+def test_no_part_of_a_near_copy_is_left(spark):
+    lines = [lettered(i, 15) for i in range(20)]
+    copy = [*lines[:7], "this line was written anew for the copy of the text", *lines[8:]]
+    notice = "please read the notice on the back of this page before you sign it"
+    texts = ["\n".join(lines), "\n".join(copy), f"{lettered(50, 200)}\n{notice}", f"{lettered(51, 200)}\n{notice}"]
+    left = corpus_pipeline.drop_recurring_lines(spark, documents(spark, texts), "")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, left, "").collect()}
+    assert left == {0: texts[0], 2: texts[2], 3: lettered(51, 200)}
