@@ -1,8 +1,7 @@
-"""bookroll: social-insurance record feeds into clean, versioned tables, on Spark.
+"""bookroll: social-insurance record feeds into clean tables, on Spark.
 
-See ``bookroll.jobs`` for one function per report over a folder of tables,
-``bookroll.plans`` for the loads, refresh, lookup and person tables, and
-``bookroll.tables`` for versioned tables over Parquet.
+See ``bookroll.jobs`` for one function per report over a folder of tables, and
+``bookroll.plans`` for the loads, refresh, lookup and person tables.
 """
 
 __version__ = "0.1.0"

@@ -90,7 +90,7 @@ BUCKETED_MASTER_SCHEMA = T.StructType(
     MASTER_SCHEMA.fields + [T.StructField(BUCKET, T.IntegerType(), True)]
 )
 
-# Person tables kept as versioned tables. Province code is text in one table
+# Person tables. Province code is text in one table
 # and a number (and the partition column) in the other.
 PERSON_COLUMNS = ["SO_SO_BHXH", "HO_TEN", "GIOI_TINH", "MA_TINH", "TUOI"]
 
