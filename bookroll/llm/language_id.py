@@ -108,7 +108,8 @@ def train_on(documents: DataFrame, most: int = TEXTS_OF_LANGUAGE) -> LanguageMod
     drawn = F.xxhash64("doc_id").cast("double") / 2.0**64 + 0.5
     # Hashes are spread evenly, so three times the wanted share surely holds enough.
     shares = known.groupBy("lang").agg((F.lit(3.0 * most) / F.count("*")).alias("share"))
-    few = known.join(shares, "lang").where((drawn <= F.col("share")) | (F.col("share") > 0.5))
+    # One row for each language; a join by language would gather its texts in one task.
+    few = known.join(F.broadcast(shares), "lang").where((drawn <= F.col("share")) | (F.col("share") > 0.5))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = few.select("doc_id", "lang", "text").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
 
