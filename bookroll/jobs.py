@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookroll.operators import buckets, cleanse, deliveries, insurance, profile, versions
+from bookroll.operators import book_groups, buckets, cleanse, deliveries, insurance, payloads, profile, versions
 from bookroll.plans import person_tables
 from bookroll.schemas import FEED_COLUMNS
 from bookroll.plans import quarantine as quarantine_jobs
 from bookroll.plans.statements import StatementLog, merge_batches
 from bookroll.session import fresh_folder
 from bookroll.sources import feed_lines
-from bookroll.sources.parquet_io import overwrite_parquet
+from bookroll.sources.parquet_io import overwrite_parquet, overwrite_partitioned
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -265,3 +265,37 @@ def delivery_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 def versioned_table_list(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """The person tables, stored at ``location``, with their current columns and row counts."""
     return person_tables.table_list({name: _stored(spark, folder, location, name) for name in (MASTERS, PARTITIONED)})
+
+
+def delivery_change_feed(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """What each delivery changed in the masters, stored at ``output`` with one folder a delivery."""
+    changes = deliveries.delivery_changes(_feed(spark, folder), read_table(spark, folder, "delivery_records"))
+    path = output or fresh_folder(spark, "delivery-changes")
+    overwrite_partitioned(changes, path, deliveries.DELIVERY)
+    return spark.read.schema(changes.schema).parquet(path).select(changes.columns)
+
+
+def bucket_skew_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and books in each bucket of the masters after each delivery."""
+    return deliveries.bucket_history(_feed(spark, folder), read_table(spark, folder, "delivery_records"))
+
+
+def contribution_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly contributions of each book from all responses, with running total and gaps."""
+    return payloads.contribution_statement(_feed(spark, folder))
+
+
+def master_validation(spark: SparkSession, folder: str, valid: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Implausible values of the master records; sound and failing records are stored apart."""
+    sound, failing = valid or fresh_folder(spark, "valid-masters"), quarantine or fresh_folder(spark, "master-quarantine")
+    return quarantine_jobs.validate_masters(cleanse_masters(spark, folder), sound, failing)
+
+
+def participation_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Books per participation status at every month's end, with those gained and lost."""
+    return insurance.participation_by_month(_feed(spark, folder))
+
+
+def book_merge_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of books that belong to one person."""
+    return book_groups.book_merge_groups(_feed(spark, folder))

@@ -1,18 +1,29 @@
-"""Checks delivery lists against the feed."""
+"""Deliveries: checks of their lists against the feed, and what each changed in the masters.
+
+A record arrives with the first delivery that lists its id. Records whose id is null
+or listed nowhere came before all deliveries, in an initial load without number.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookroll.operators.cleanse import CLEANSE_AUDIT_SQL, cleanse_audit
-from bookroll.schemas import RECORD_ID
+from bookroll.functions.identifiers import hash_bucket, trim_spaces
+from bookroll.operators.cleanse import CLEANSE_AUDIT_SQL, cleanse_audit, trim_identifiers
+from bookroll.operators.versions import latest_per_key
+from bookroll.schemas import BUCKET, BUCKET_COUNT, FEED_COLUMNS, KEY, RECORD_ID, VERSION_TIME, WORKER
 
 DELIVERY = "delivery_no"
 OUTCOMES = ["kept", "superseded", "missing_worker", "null_key"]
 LISTED = ["listed", "no_id", "resent", "missing", "arrived"]
 
 
+def first_deliveries(listed: DataFrame) -> DataFrame:
+    """Each listed record id with the first delivery that lists it."""
+    return listed.where(F.col(RECORD_ID).isNotNull()).groupBy(RECORD_ID).agg(F.min(DELIVERY).alias(DELIVERY))
+
+
 def delivery_load_audit(listed: DataFrame, feed: DataFrame) -> DataFrame:
     """Per delivery: what arrived, was sent again or is missing, and what the cleanse did with it.
 
@@ -21,14 +32,13 @@ def delivery_load_audit(listed: DataFrame, feed: DataFrame) -> DataFrame:
     without a delivery.
     """
     lists = listed.groupBy(DELIVERY).agg(F.count("*").alias("listed"), F.count_if(F.col(RECORD_ID).isNull()).alias("no_id"))
-    owners = listed.where(F.col(RECORD_ID).isNotNull()).groupBy(RECORD_ID).agg(F.min(DELIVERY).alias(DELIVERY))
     arrivals = (
         cleanse_audit(feed)
         .groupBy(RECORD_ID)
         .agg(F.count("*").alias("feed_rows"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
     )
     found = (
-        owners.join(arrivals, RECORD_ID, "full")
+        first_deliveries(listed).join(arrivals, RECORD_ID, "full")
         .groupBy(DELIVERY)
         .agg(
             F.count_if(F.col(DELIVERY).isNotNull() & F.col("feed_rows").isNull()).alias("missing"),
@@ -62,3 +72,85 @@ SELECT coalesce(l.delivery_no, r.delivery_no) AS delivery_no,
        {', '.join(f'coalesce({c}, 0) AS {c}' for c in [*LISTED, 'feed_rows', *OUTCOMES])}
 FROM lists l FULL JOIN rows r ON l.delivery_no = r.delivery_no
 """
+
+
+def withdrawn_records(listed: DataFrame, withdrawn: list[int]) -> DataFrame:
+    """The record ids that only ``withdrawn`` deliveries list."""
+    only = listed.where(F.col(RECORD_ID).isNotNull()).groupBy(RECORD_ID).agg(F.every(F.col(DELIVERY).isin(withdrawn)).alias("only"))
+    return only.where("only").select(RECORD_ID)
+
+
+def delivery_changes(feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """What each delivery changed in the master records, the initial load first.
+
+    One row per delivery and stored book number (``book_key``) whose master record
+    was ``added``, ``removed`` (its newest version lacks a worker id) or
+    ``replaced``. The feed columns hold the master record after the delivery.
+    Applied in order, the changes up to a delivery give the masters of all rows
+    that had arrived by then.
+
+    Only the newest version that a delivery brings of a book is compared, so a book
+    has at most as many rows to order as there are deliveries.
+    """
+    rows = feed.where(F.col(KEY).isNotNull()).join(first_deliveries(listed), RECORD_ID, "left")
+    steps = Window.partitionBy(KEY).orderBy(F.col(DELIVERY).asc_nulls_first())
+    version = F.struct(VERSION_TIME, RECORD_ID)
+    newest = latest_per_key(rows, [KEY, DELIVERY]).withColumn(
+        "earlier", F.max(version).over(steps.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    leading = newest.where(F.col("earlier").isNull() | (F.col("earlier") < version))
+    after = F.col(WORKER).isNotNull()
+    before = F.coalesce(F.lag(after).over(steps), F.lit(False))
+    change = F.when(after & before, "replaced").when(after, "added").when(before, "removed")
+    changes = trim_identifiers(leading.withColumns({"book_key": F.col(KEY), "change": change})).where("change is not null")
+    return changes.select(DELIVERY, "book_key", "change", *[F.when(F.col("change") != "removed", F.col(c)).alias(c) for c in FEED_COLUMNS])
+
+
+DELIVERY_CHANGES_SQL = f"""
+WITH arrived AS (
+  SELECT f.*, d.delivery_no FROM insurance_feed f
+  LEFT JOIN (SELECT ID, min(delivery_no) AS delivery_no FROM delivery_records GROUP BY ID) d ON d.ID = f.ID
+  WHERE SO_SO_BHXH IS NOT NULL),
+steps AS (
+  SELECT step, row_number() OVER (ORDER BY step NULLS FIRST) AS place
+  FROM (SELECT NULL::BIGINT AS step UNION SELECT DISTINCT delivery_no FROM delivery_records)),
+newest AS (
+  SELECT * FROM steps JOIN arrived ON delivery_no IS NULL OR delivery_no <= step
+  QUALIFY row_number() OVER (PARTITION BY place, SO_SO_BHXH ORDER BY CREATED_AT DESC NULLS LAST, ID DESC NULLS LAST, NLD_ID DESC NULLS LAST) = 1),
+masters AS (SELECT * FROM newest WHERE NLD_ID IS NOT NULL),
+pairs AS (
+  SELECT coalesce(a.place, b.place + 1) AS nth, coalesce(a.SO_SO_BHXH, b.SO_SO_BHXH) AS book_key,
+         CASE WHEN b.place IS NULL THEN 'added' WHEN a.place IS NULL THEN 'removed' ELSE 'replaced' END AS change,
+         {', '.join(f"trim(a.{c}, ' ') AS {c}" if c == KEY else f"a.{c}::VARCHAR AS {c}" if c == WORKER else f"a.{c}" for c in FEED_COLUMNS)}
+  FROM masters a FULL JOIN masters b ON a.place = b.place + 1 AND a.SO_SO_BHXH = b.SO_SO_BHXH
+  WHERE a.place IS NULL OR b.place IS NULL OR a.ID IS DISTINCT FROM b.ID)
+SELECT step AS delivery_no, pairs.* EXCLUDE (nth) FROM pairs JOIN steps ON place = nth
+"""
+
+
+def bucket_history(feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Master records and distinct trimmed books in each bucket after each delivery.
+
+    Sizes are running totals of what the deliveries changed. Buckets that hold
+    nothing are left out.
+    """
+    effect = F.when(F.col("change") == "added", 1).when(F.col("change") == "removed", -1)
+    changes = delivery_changes(feed, listed).select(DELIVERY, trim_spaces("book_key").alias(KEY), effect.alias("records"))
+    in_order = F.col(DELIVERY).asc_nulls_first()
+    # Several stored book numbers may be one book once trimmed.
+    held = F.sum("records").over(Window.partitionBy(KEY).orderBy(in_order))
+    books = (held > 0).cast("int") - (held > F.col("records")).cast("int")
+    per_book = changes.where("records is not null").groupBy(KEY, DELIVERY).agg(F.sum("records").alias("records"))
+    moved = (
+        per_book.select(hash_bucket(KEY).alias(BUCKET), DELIVERY, "records", books.alias("books"))
+        .groupBy(BUCKET, F.col(DELIVERY).alias("moved_by"))
+        .agg(F.sum("records").alias("records"), F.sum("books").alias("books"))
+    )
+    deliveries = listed.select(DELIVERY).union(listed.sparkSession.range(1).select(F.lit(None).cast("long"))).distinct()
+    steps = deliveries.select(DELIVERY, F.explode(F.sequence(F.lit(0), F.lit(BUCKET_COUNT - 1))).alias("bucket"))
+    sizes = Window.partitionBy("bucket").orderBy(in_order)
+    return (
+        steps.join(moved, (F.col("bucket") == F.col(BUCKET)) & F.col(DELIVERY).eqNullSafe(F.col("moved_by")), "left")
+        .select(DELIVERY, F.col("bucket").alias(BUCKET), *[F.sum(c).over(sizes).alias(c) for c in ("records", "books")])
+        .where("records > 0")
+    )

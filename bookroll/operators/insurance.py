@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bookroll.functions.identifiers import integer_from_text, trim_spaces
 from bookroll.operators.cleanse import CLEANSE_MASTERS_SQL, LATEST_VALID_PER_KEY_SQL, cleanse_masters, latest_valid_per_key
 from bookroll.schemas import KEY, RECORD_ID, VERSION_TIME
+from bookroll.session import written
 
 UNIT = "DD_MA_DON_VI"
 STATUSES = {kind: f"TT_TG_{kind}" for kind in ("BHXH", "BHYT", "BHTN")}
@@ -74,6 +75,58 @@ FROM starts
 """
 
 
+def participation_by_month(feed: DataFrame) -> DataFrame:
+    """Books per kind of insurance and status at each month's end (UTC), with those gained and lost.
+
+    A book counts from the month of its first version with a time. A status is listed
+    for months at whose end, or at the end of the month before, a book has it.
+
+    Books are reduced to one row for each month in which they may have changed, and
+    these to counts, before any month is filled in.
+    """
+    series, states = [KEY, "insurance"], ["insurance", "status"]
+    month = F.trunc(F.to_utc_timestamp("valid_from", F.current_timezone()), "month").alias("month")
+    ends = participation_periods(feed).groupBy(*series, month).agg(F.max_by(F.struct("status"), "valid_from").alias("now"))
+    moves = ends.withColumn("before", F.lag("now").over(Window.partitionBy(*series).orderBy("month")))
+    changed = (F.col("before").isNull() | ~F.col("before").eqNullSafe(F.col("now"))).cast("int")
+    gained = F.struct(F.col("now.status").alias("status"), changed.alias("gained"), F.lit(0).alias("lost"))
+    lost = F.when(F.col("before").isNotNull(), F.struct(F.col("before.status").alias("status"), F.lit(0).alias("gained"), changed.alias("lost")))
+    each = moves.select("month", "insurance", F.inline(F.array_compact(F.array(gained, lost))))
+    counts = written(each.groupBy("month", *states).agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost")), "participation-changes")
+
+    by_month = Window.partitionBy(*states).orderBy("month")
+    last = counts.agg(F.max("month").alias("last"))
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), "last")
+    spans = counts.join(F.broadcast(last)).select("*", F.sum(F.col("gained") - F.col("lost")).over(by_month).alias("books"), until.alias("until"))
+    filled = spans.withColumn("at", F.explode(F.sequence("month", "until", F.expr("interval 1 month"))))
+    here = F.col("at") == F.col("month")
+    counted = filled.select(
+        F.date_format("at", "yyyy-MM").alias("month"),
+        *states,
+        "books",
+        *[F.when(here, F.col(c)).otherwise(0).alias(c) for c in ("gained", "lost")],
+    )
+    return counted.where("books > 0 or lost > 0")
+
+
+PARTICIPATION_BY_MONTH_SQL = f"""
+WITH periods AS ({PARTICIPATION_PERIODS_SQL}),
+months AS (SELECT unnest(generate_series(min(date_trunc('month', valid_from)), max(date_trunc('month', valid_from)), INTERVAL 1 MONTH)) AS month FROM periods),
+held AS (
+  SELECT month, insurance, SO_SO_BHXH AS book, status FROM months JOIN periods ON date_trunc('month', valid_from) <= month
+  QUALIFY row_number() OVER (PARTITION BY month, insurance, book ORDER BY valid_from DESC) = 1),
+pairs AS (
+  SELECT n.*, b.book IS NULL AS is_new, b.status AS before, n.status IS DISTINCT FROM b.status AS differs
+  FROM held n LEFT JOIN held b ON b.month + INTERVAL 1 MONTH = n.month AND b.book = n.book AND b.insurance = n.insurance),
+counted AS (
+  SELECT month, insurance, status, 1 AS books, (is_new OR differs)::INT AS gained, 0 AS lost FROM pairs
+  UNION ALL SELECT month, insurance, before, 0, 0, 1 FROM pairs WHERE NOT is_new AND differs)
+SELECT strftime(month, '%Y-%m') AS month, insurance, status,
+       sum(books)::BIGINT AS books, sum(gained)::BIGINT AS gained, sum(lost)::BIGINT AS lost
+FROM counted GROUP BY ALL
+"""
+
+
 def employer_arrears(feed: DataFrame) -> DataFrame:
     """Arrears ratios per employer unit and kind of insurance over the master records.
 

@@ -11,9 +11,12 @@ import json
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from bookroll.schemas import KEY, RECORD_ID
+from bookroll.functions.identifiers import trim_spaces
+from bookroll.operators.validation import MONTH
+from bookroll.schemas import KEY, RECORD_ID, VERSION_TIME
 
 RESPONSE = "RAW_RESPONSE"
 HISTORY = "lich_su"
@@ -55,31 +58,54 @@ def entries(response: str) -> list[tuple] | None:
     return rows
 
 
-def unpacked_responses(masters: DataFrame) -> DataFrame:
-    """One row per entry of each record's response.
+def unpacked_responses(records: DataFrame, carried: tuple[str, ...] = (RECORD_ID, KEY)) -> DataFrame:
+    """One row per entry of each record's response, with the record's ``carried`` columns.
 
     A response that is no JSON object gives one row without ``entry_no`` that
     holds its text in ``RAW_RESPONSE``, which is null elsewhere. A null response
     gives no row.
     """
+    text = pa.string()
+    entry = [pa.field(n, t) for n, t in zip([*AMOUNT_COLUMNS[2:], RESPONSE], [pa.int32(), text, text, text, pa.int64(), text])]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            fields = pa.schema([*list(batch.schema)[:-1], *entry])
             rows = []
-            for record, book, response in zip(*(column.to_pylist() for column in batch.columns)):
+            for *record, response in zip(*(column.to_pylist() for column in batch.columns)):
                 found = entries(response)
                 if found is None:
-                    rows.append((record, book, None, None, None, None, None, response))
+                    rows.append((*record, None, None, None, None, None, response))
                 else:
-                    rows += [(record, book, *entry, None) for entry in found]
+                    rows += [(*record, *values, None) for values in found]
             columns = zip(*rows) if rows else [[]] * len(fields)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
 
-    text = pa.string()
-    types = [pa.int64(), text, pa.int32(), text, text, text, pa.int64(), text]
-    fields = pa.schema(list(zip([*AMOUNT_COLUMNS, RESPONSE], types)))
-    given = masters.where(f"{RESPONSE} is not null").select(RECORD_ID, KEY, RESPONSE)
-    return given.mapInArrow(
-        unpack,
-        f"{RECORD_ID} long, {KEY} string, entry_no int, ma_giao_dich string, ket_qua string, thang string, so_tien long, {RESPONSE} string",
+    given = records.where(f"{RESPONSE} is not null").select(*carried, RESPONSE)
+    kept = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in given.schema[:-1])
+    return given.mapInArrow(unpack, f"{kept}, entry_no int, ma_giao_dich string, ket_qua string, thang string, so_tien long, {RESPONSE} string")
+
+
+def contribution_statement(feed: DataFrame) -> DataFrame:
+    """Amount, running total and missing months per trimmed book and month reported.
+
+    Every version's response counts. Where several name the same month, the newest
+    version's first entry for it is taken. Entries without a proper month (MM/YYYY)
+    or amount are left out.
+    """
+    versions = feed.where(F.col(KEY).isNotNull()).select(
+        trim_spaces(KEY).alias(KEY), F.unix_micros(VERSION_TIME).alias("time"), RECORD_ID, RESPONSE
+    )
+    reported = unpacked_responses(versions, (KEY, "time", RECORD_ID)).where(F.col("thang").rlike(MONTH) & F.col("so_tien").isNotNull())
+    month = F.concat_ws("-", F.substring("thang", 4, 4), F.substring("thang", 1, 2)).alias("month")
+    newest = F.max(F.struct("time", RECORD_ID, -F.col("entry_no"), "so_tien")).alias("newest")
+    months = reported.groupBy(KEY, month).agg(newest).select(KEY, "month", "newest.so_tien")
+    by_month = Window.partitionBy(KEY).orderBy("month")
+    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    return months.select(
+        KEY,
+        "month",
+        "so_tien",
+        F.sum(F.col("so_tien").cast("decimal(28,0)")).over(by_month).cast("decimal(38,0)").alias("total"),
+        (number - F.lag(number).over(by_month) - 1).alias("gap_months"),
     )

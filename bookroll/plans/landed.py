@@ -1,7 +1,7 @@
 """Loading newly landed feed files into the bucketed master records.
 
-Deliveries land in a folder as Parquet line tables (``file_name, line_no, line``).
-Each run takes the files that no earlier run recorded, sets failing records
+Deliveries land in a folder as Parquet line tables (``line_no, line``), each file in
+a folder of its own, ``file_name=<name>``, so that a run reads new files only. It takes the files that no earlier run recorded, sets failing records
 aside and merges the others into the masters. The files are recorded last, so a
 run stopped anywhere before is done again; merging a record twice changes
 nothing, and set-aside records count only if their run was recorded.
@@ -29,6 +29,7 @@ from bookroll.session import fresh_folder, remove_folder
 from bookroll.sources.feed_lines import FILE
 from bookroll.sources.object_store import add_store_arguments, session_for
 
+LANDED_SCHEMA = f"line_no long, line string, {FILE} string"
 LOADED_FILES_SCHEMA = "file_name string, run string, loaded_at timestamp"
 
 
@@ -65,22 +66,24 @@ def load_landed_files(spark: SparkSession, landing_path: str, output_path: str)
     Key state, refresh log, quarantine and the list of loaded files lie beside the
     output. A file has to land as a whole. One run at a time.
     """
-    lines = spark.read.parquet(landing_path)
-    new = lines.join(loaded_files(spark, output_path), FILE, "left_anti")
-    files = new.select(FILE).distinct()
-    count = files.count()
+    lines = spark.read.schema(LANDED_SCHEMA).parquet(landing_path)
+    # Names come from the folders; no line is read for them.
+    files = lines.select(FILE).distinct().join(loaded_files(spark, output_path), FILE, "left_anti")
+    names = [r[0] for r in files.collect()]
+    count = len(names)
     raw_rows = 0
     if count:
         run = uuid.uuid4().hex
         valid = fresh_folder(spark, "landed-records")
+        new = lines.where(F.col(FILE).isin(names))
         quarantine_delivery(new, f"{_beside(output_path, 'quarantine')}/run={run}", valid)
         rows = spark.read.schema(FEED_SCHEMA).parquet(valid)
         raw_rows = rows.count()
         refresh_bucketed_masters(
             spark, rows, output_path, _beside(output_path, "key-state"), _beside(output_path, "refresh-log"), cut=run
         )
-        record = files.withColumns({"run": F.lit(run), "loaded_at": F.current_timestamp()}).checkpoint()
-        record.coalesce(1).write.mode("append").parquet(_beside(output_path, "loaded-files"))
+        record = spark.createDataFrame([(name, run) for name in names], f"{FILE} string, run string")
+        record.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(_beside(output_path, "loaded-files"))
         remove_folder(spark, valid)
     try:
         clean_rows = read_bucketed_masters(spark, output_path).count()

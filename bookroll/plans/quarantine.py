@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from bookroll.operators.cleanse import cleanse_audit
 from bookroll.operators.payloads import AMOUNT_COLUMNS, RESPONSE, unpacked_responses
+from bookroll.operators.validation import INVALID, listed_values, with_invalid_values
 from bookroll.schemas import KEY, RECORD_ID
+from bookroll.session import fresh_folder, remove_folder
 from bookroll.sources import feed_lines
 from bookroll.sources.parquet_io import overwrite_parquet
 
@@ -47,3 +49,19 @@ def payload_amounts(masters: DataFrame, quarantine_path: str) -> DataFrame:
     unreadable = unpacked.where("entry_no is null").select(RECORD_ID, KEY, RESPONSE)
     overwrite_parquet(unreadable, quarantine_path)
     return unpacked.where("entry_no is not null").select(AMOUNT_COLUMNS)
+
+
+def validate_masters(masters: DataFrame, valid_path: str, quarantine_path: str) -> DataFrame:
+    """Part master records by plausibility and list their implausible values.
+
+    Records without such values go to ``valid_path``, the others, with their list of
+    ``invalid_values``, to ``quarantine_path``.
+    """
+    spark = masters.sparkSession
+    path = fresh_folder(spark, "checked-masters")
+    with_invalid_values(masters).write.parquet(path)
+    checked = spark.read.parquet(path)
+    overwrite_parquet(checked.where(F.size(INVALID) == 0).drop(INVALID), valid_path)
+    overwrite_parquet(checked.where(F.size(INVALID) > 0), quarantine_path)
+    remove_folder(spark, path)
+    return listed_values(read_quarantine(spark, quarantine_path))

@@ -1,4 +1,4 @@
-"""Incremental refresh of the bucketed master output with newly arrived rows.
+"""Incremental refresh of the bucketed master output, and withdrawal of records from it.
 
 The master output keeps only valid winners, which is not enough to merge new
 rows: a key whose newest record lacks a worker id is absent, yet an older new
@@ -21,11 +21,15 @@ refresh stops there, the log still names the complete folder, and the next
 refresh, of whatever cut, repeats the replacement from it before anything else.
 That folder then stays on the checkpoint storage. Only one refresh of an output
 may run at a time.
+
+A withdrawal replaces buckets in the same way. The key state holds no displaced
+records, so the rows of the touched buckets come from the feed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,7 +40,7 @@ from pyspark.sql.utils import AnalysisException
 from bookroll.functions.identifiers import hash_bucket, trim_spaces
 from bookroll.operators.versions import latest_per_key
 from bookroll.plans.master_load import KEY_STATE_SCHEMA, masters_from_state
-from bookroll.schemas import BUCKET, BUCKET_COUNT, BUCKETED_MASTER_SCHEMA, FEED_COLUMNS, KEY
+from bookroll.schemas import BUCKET, BUCKET_COUNT, BUCKETED_MASTER_SCHEMA, FEED_COLUMNS, KEY, RECORD_ID
 from bookroll.session import fresh_folder, remove_folder
 from bookroll.sources.parquet_io import read_parquet, replace_partitions
 
@@ -48,6 +52,8 @@ REFRESH_LOG_SCHEMA = T.StructType(
         T.StructField("applied_at", T.TimestampType(), False),
         # Where the merged rows wait to be put in place; null once they are.
         T.StructField("merged_path", T.StringType(), True),
+        # The buckets that they replace, also those left without rows.
+        T.StructField("buckets", T.ArrayType(T.IntegerType()), True),
     ]
 )
 
@@ -70,8 +76,8 @@ def _log(spark: SparkSession, log_path: str) -> DataFrame:
         return spark.createDataFrame([], REFRESH_LOG_SCHEMA)
 
 
-def _write_log(spark: SparkSession, log_path: str, cut: str, touched: int, new_rows: int, merged_path: str | None) -> None:
-    entry = [(cut, touched, new_rows, dt.datetime.now(dt.timezone.utc), merged_path)]
+def _write_log(spark: SparkSession, log_path: str, cut: str, touched: list[int], new_rows: int, merged_path: str | None) -> None:
+    entry = [(cut, len(touched), new_rows, dt.datetime.now(dt.timezone.utc), merged_path, touched)]
     spark.createDataFrame(entry, REFRESH_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
@@ -97,28 +103,45 @@ def _read_state(spark: SparkSession, state_path: str, output_path: str) -> DataF
     raise MissingKeyState(f"{output_path} holds masters, but {state_path} holds no key state; load them again with a state path")
 
 
-def _put_in_place(spark: SparkSession, merged_path: str, output_path: str, state_path: str) -> None:
-    """Replaces the buckets of the merged rows; can be repeated after a stop at any point."""
+def _put_in_place(spark: SparkSession, merged_path: str, output_path: str, state_path: str, touched: list[int]) -> None:
+    """Replaces the ``touched`` buckets by the merged rows; can be repeated after a stop at any point."""
     merged = read_parquet(spark, merged_path, KEY_STATE_SCHEMA)
-    replace_partitions(merged, state_path, BUCKET)
-    seen = Observation()
-    touched = merged.observe(seen, F.collect_set(BUCKET).alias("touched"))
-    kept = Observation()
-    masters = masters_from_state(touched).observe(kept, F.collect_set(BUCKET).alias("buckets"))
-    replace_partitions(masters, output_path, BUCKET)
-    empty = spark.createDataFrame([], BUCKETED_MASTER_SCHEMA).drop(BUCKET)
-    for bucket in sorted(set(seen.get["touched"]) - set(kept.get["buckets"])):
-        empty.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{BUCKET}={bucket}")
+    for rows, path in ((merged, state_path), (masters_from_state(merged), output_path)):
+        held = Observation()
+        replace_partitions(rows.observe(held, F.collect_set(BUCKET).alias("buckets")), path, BUCKET)
+        empty = spark.createDataFrame([], rows.schema).drop(BUCKET)
+        for bucket in sorted(set(touched) - set(held.get["buckets"])):
+            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BUCKET}={bucket}")
 
 
 def finish_stopped_refreshes(spark: SparkSession, output_path: str, state_path: str, log_path: str) -> None:
     """Puts the merged rows of a refresh in place that stopped while doing so."""
     applied = F.count_if(F.col("merged_path").isNull())
-    last = F.max_by(F.struct("merged_path", "touched_buckets", "new_rows"), "applied_at").alias("last")
+    last = F.max_by(F.struct("merged_path", "buckets", "new_rows"), "applied_at").alias("last")
     # A refresh finishes its predecessor first, so there is one at most.
     for row in _log(spark, log_path).groupBy("cut").agg(applied.alias("applied"), last).where("applied = 0").collect():
-        _put_in_place(spark, row.last.merged_path, output_path, state_path)
-        _write_log(spark, log_path, row.cut, row.last.touched_buckets, row.last.new_rows, None)
+        # Logs of earlier releases name no buckets; their refreshes left none without rows.
+        touched = row.last.buckets or [r[0] for r in spark.read.parquet(row.last.merged_path).select(BUCKET).distinct().collect()]
+        _put_in_place(spark, row.last.merged_path, output_path, state_path, touched)
+        _write_log(spark, log_path, row.cut, touched, row.last.new_rows, None)
+
+
+def _replace_buckets(
+    newest: DataFrame, touched: list[int], output_path: str, state_path: str, log_path: str, cut: str, new_rows: int
+) -> None:
+    """Replaces the ``touched`` buckets of output and key state by the ``newest`` rows of their keys."""
+    spark = newest.sparkSession
+    merged_path = fresh_folder(spark, "refresh")
+    newest.write.parquet(merged_path)
+    _write_log(spark, log_path, cut, touched, new_rows, merged_path)
+    _put_in_place(spark, merged_path, output_path, state_path, touched)
+    _write_log(spark, log_path, cut, touched, new_rows, None)
+    remove_folder(spark, merged_path)
+
+
+def _placed(rows: DataFrame, buckets: int) -> DataFrame:
+    """Feed rows that have a key, with its bucket."""
+    return rows.select(*FEED_COLUMNS).where(F.col(KEY).isNotNull()).withColumn(BUCKET, hash_bucket(trim_spaces(KEY), buckets))
 
 
 def refresh_bucketed_masters(
@@ -134,22 +157,39 @@ def refresh_bucketed_masters(
     finish_stopped_refreshes(spark, output_path, state_path, log_path)
     if is_applied(spark, log_path, cut):
         return RefreshReport(cut, [], skipped=True)
-    arrived = (
-        new_rows.select(*FEED_COLUMNS)
-        .where(F.col(KEY).isNotNull())
-        .withColumn(BUCKET, hash_bucket(trim_spaces(KEY), buckets))
-    )
+    arrived = _placed(new_rows, buckets)
     per_bucket = arrived.groupBy(BUCKET).count().collect()
     touched = sorted(r[0] for r in per_bucket)
     arrived_rows = sum(r[1] for r in per_bucket)
-    merged_path = None
     if touched:
         old = _read_state(spark, state_path, output_path).where(F.col(BUCKET).isin(touched))
-        merged_path = fresh_folder(spark, "refresh")
-        latest_per_key(old.unionByName(arrived)).write.parquet(merged_path)
-        _write_log(spark, log_path, cut, len(touched), arrived_rows, merged_path)
-        _put_in_place(spark, merged_path, output_path, state_path)
-    _write_log(spark, log_path, cut, len(touched), arrived_rows, None)
-    if merged_path:
-        remove_folder(spark, merged_path)
+        _replace_buckets(latest_per_key(old.unionByName(arrived)), touched, output_path, state_path, log_path, cut, arrived_rows)
+    else:
+        _write_log(spark, log_path, cut, touched, arrived_rows, None)
+    return RefreshReport(cut, touched, skipped=False)
+
+
+def withdraw_records(
+    feed: DataFrame,
+    withdrawn: DataFrame,
+    output_path: str,
+    state_path: str,
+    log_path: str,
+    buckets: int = BUCKET_COUNT,
+) -> RefreshReport:
+    """Take records out of the bucketed output and key state, restoring those they had displaced.
+
+    ``feed`` holds all rows loaded so far and ``withdrawn`` the ids to take out; rows
+    without id stay. Afterwards the output is as if these rows had never been loaded.
+    Only buckets that hold their keys are rewritten. A withdrawal can be repeated,
+    whether it was stopped or not.
+    """
+    spark = feed.sparkSession
+    finish_stopped_refreshes(spark, output_path, state_path, log_path)
+    cut = f"withdrawal {uuid.uuid4().hex}"
+    rows = _placed(feed, buckets)
+    touched = sorted(r[0] for r in rows.join(withdrawn, RECORD_ID, "left_semi").select(BUCKET).distinct().collect())
+    if touched:
+        left = rows.where(F.col(BUCKET).isin(touched)).join(withdrawn, RECORD_ID, "left_anti")
+        _replace_buckets(latest_per_key(left), touched, output_path, state_path, log_path, cut, 0)
     return RefreshReport(cut, touched, skipped=False)

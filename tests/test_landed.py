@@ -22,7 +22,7 @@ def test_landed_files_load_once_and_survive_a_stop(spark, data_dir, folder, monk
     names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
     landing, out = f"{folder}/landing", f"{folder}/masters"
 
-    lines.where(F.col("file_name").isin(names[1:])).write.parquet(landing)
+    lines.where(F.col("file_name").isin(names[1:])).write.partitionBy("file_name").parquet(landing)
     refresh = landed.refresh_bucketed_masters
 
     def stop(*args, **kwargs):
@@ -33,7 +33,7 @@ def test_landed_files_load_once_and_survive_a_stop(spark, data_dir, folder, monk
     with pytest.raises(InterruptedError):
         landed.load_landed_files(spark, landing, out)
     monkeypatch.setattr(landed, "refresh_bucketed_masters", refresh)
-    lines.where(F.col("file_name") == names[0]).write.mode("append").parquet(landing)
+    lines.where(F.col("file_name") == names[0]).write.mode("append").partitionBy("file_name").parquet(landing)
     assert landed.load_landed_files(spark, landing, out).files == len(names)
     assert landed.load_landed_files(spark, landing, out).files == 0
 

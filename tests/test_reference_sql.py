@@ -7,7 +7,7 @@ import os
 import pytest
 
 from bookroll import jobs
-from bookroll.operators import buckets, cleanse, deliveries, insurance
+from bookroll.operators import buckets, cleanse, deliveries, insurance, validation
 from bookroll.plans import person_tables
 from tests.oracle import compare
 
@@ -30,6 +30,9 @@ CASES = {
     "participation_periods": (jobs.participation_periods, insurance.PARTICIPATION_PERIODS_SQL),
     "employer_arrears": (jobs.employer_arrears, insurance.EMPLOYER_ARREARS_SQL),
     "delivery_load_audit": (jobs.delivery_load_audit, deliveries.DELIVERY_LOAD_AUDIT_SQL),
+    "delivery_change_feed": (jobs.delivery_change_feed, deliveries.DELIVERY_CHANGES_SQL),
+    "master_validation": (jobs.master_validation, validation.MASTER_VALIDATION_SQL),
+    "participation_by_month": (jobs.participation_by_month, insurance.PARTICIPATION_BY_MONTH_SQL),
 }
 
 
@@ -50,7 +53,7 @@ def test_odd_tables_match_reference_sql(spark, data_dir):
         pytest.skip("no odd tables next to the test data")
     # Which two versions lead a key is open when three or more tie in the
     # version order (the odd tables have such keys), so drift counts and ratios may differ.
-    tie_dependent = {"master_field_drift", "employer_arrears"}
+    tie_dependent = {"master_field_drift", "employer_arrears", "master_validation"}
     for name, (job, sql) in CASES.items():
         if name in tie_dependent:
             continue
