@@ -7,7 +7,8 @@ import math
 
 import numpy as np
 
-from bookroll.llm import bit_sliced, chat, components, embedding_links, warc
+from bookroll.llm import bit_sliced, chat, embedding_links, warc
+from bookroll.operators import components
 
 
 def test_archives_give_back_what_was_written(spark, folder):
