@@ -165,7 +165,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     return result
 
 
-def drop_recurring_lines(documents: DataFrame, least_left: float = 0.0) -> DataFrame:
+def drop_recurring_lines(documents: DataFrame, whole_text: str | None = None) -> DataFrame:
     """``documents`` without lines whose template an earlier document has.
 
     Adds ``dropped_lines`` (long), replacing a column of this name. Documents are
@@ -173,21 +173,20 @@ def drop_recurring_lines(documents: DataFrame, least_left: float = 0.0) -> DataF
     texts stay null, rows without id keep all their lines, and rows that repeat an
     id count as one document.
 
-    A text of which less than the share ``least_left`` would be left is a copy
-    rather than a text with boilerplate. It stays whole, so that it can still be
-    found as a copy.
+    With ``whole_text``, a column of this name holds the text as it was of each
+    document that lost lines, and null for others. Copies can still be told by it.
     """
     dropped = recurring_lines(documents.select("doc_id", "text"))
     joined = documents.drop("dropped_lines").join(dropped, "doc_id", "left")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     shortened = F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(kept, lambda i: all_lines[i]), "\n"))
-    if least_left:
-        shortened = F.filter(shortened, lambda text: F.length(text) >= F.length("text") * least_left)
     shortened = F.when(F.col("dropped").isNotNull(), F.get(shortened, F.lit(0)))
     changed = joined.withColumn("dropped", F.struct("dropped", shortened.alias("left")))
     left = F.col("dropped.left")
-    columns = [F.coalesce(left, "text").alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "dropped_lines"]
+    columns = [F.coalesce(left, "text").alias("text") if c == "text" else F.col(c) for c in documents.columns if c not in ("dropped_lines", whole_text)]
+    if whole_text:
+        columns.append(F.when(left.isNotNull(), F.col("text")).alias(whole_text))
     return changed.select(*columns, F.when(left.isNull(), F.lit(0)).otherwise(F.size("dropped.dropped")).cast("long").alias("dropped_lines"))
 
 

@@ -237,3 +237,12 @@ def test_no_part_of_a_near_copy_is_left(spark):
     left = corpus_pipeline.drop_recurring_lines(spark, documents(spark, texts), "")
     left = {r.doc_id: r.text for r in corpus_pipeline.drop_near_duplicates(spark, left, "").collect()}
     assert left == {0: texts[0], 2: texts[2], 3: lettered(51, 200)}
+
+
+def test_boilerplate_goes_however_much_of_a_text_it_is(spark):
+    notice = "\n".join(lettered(60 + i, 20) for i in range(5))
+    texts = [f"{lettered(i, 40)}\n{notice}" for i in range(3)]
+    left = corpus_pipeline.drop_recurring_lines(spark, documents(spark, texts), "")
+    left = corpus_pipeline.drop_near_duplicates(spark, left, "")
+    assert left.columns == documents(spark, texts).columns
+    assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: lettered(1, 40), 2: lettered(2, 40)}
