@@ -6,7 +6,7 @@ or listed nowhere came before all deliveries, in an initial load without number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookroll.functions.identifiers import hash_bucket, trim_spaces
@@ -15,6 +15,8 @@ from bookroll.operators.versions import latest_per_key
 from bookroll.schemas import BUCKET, BUCKET_COUNT, FEED_COLUMNS, KEY, RECORD_ID, VERSION_TIME, WORKER
 
 DELIVERY = "delivery_no"
+#: What orders the versions of a book.
+VERSION = [VERSION_TIME, RECORD_ID, WORKER]
 OUTCOMES = ["kept", "superseded", "missing_worker", "null_key"]
 LISTED = ["listed", "no_id", "resent", "missing", "arrived"]
 
@@ -80,19 +82,14 @@ def withdrawn_records(listed: DataFrame, withdrawn: list[int]) -> DataFrame:
     return only.where("only").select(RECORD_ID)
 
 
-def delivery_changes(feed: DataFrame, listed: DataFrame) -> DataFrame:
-    """What each delivery changed in the master records, the initial load first.
+def changed_versions(feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """``delivery_no``, stored ``SO_SO_BHXH`` and ``change`` of each change, and which version made it.
 
-    One row per delivery and stored book number (``book_key``) whose master record
-    was ``added``, ``removed`` (its newest version lacks a worker id) or
-    ``replaced``. The feed columns hold the master record after the delivery.
-    Applied in order, the changes up to a delivery give the masters of all rows
-    that had arrived by then.
-
-    Only the newest version that a delivery brings of a book is compared, so a book
-    has at most as many rows to order as there are deliveries.
+    The version is told by ``CREATED_AT``, ``ID`` and ``NLD_ID``. Only the newest
+    version that a delivery brings of a book is compared, so a book has at most as
+    many rows to order as there are deliveries.
     """
-    rows = feed.where(F.col(KEY).isNotNull()).join(first_deliveries(listed), RECORD_ID, "left")
+    rows = feed.select(KEY, *VERSION).where(F.col(KEY).isNotNull()).join(first_deliveries(listed), RECORD_ID, "left")
     steps = Window.partitionBy(KEY).orderBy(F.col(DELIVERY).asc_nulls_first())
     version = F.struct(VERSION_TIME, RECORD_ID)
     newest = latest_per_key(rows, [KEY, DELIVERY]).withColumn(
@@ -102,8 +99,32 @@ def delivery_changes(feed: DataFrame, listed: DataFrame) -> DataFrame:
     after = F.col(WORKER).isNotNull()
     before = F.coalesce(F.lag(after).over(steps), F.lit(False))
     change = F.when(after & before, "replaced").when(after, "added").when(before, "removed")
-    changes = trim_identifiers(leading.withColumns({"book_key": F.col(KEY), "change": change})).where("change is not null")
-    return changes.select(DELIVERY, "book_key", "change", *[F.when(F.col("change") != "removed", F.col(c)).alias(c) for c in FEED_COLUMNS])
+    return leading.select(DELIVERY, KEY, change.alias("change"), *VERSION).where("change is not null")
+
+
+def _version_name() -> Column:
+    """Text that is equal for equal versions of a book, never null."""
+    parts = [F.unix_micros(VERSION_TIME), F.col(RECORD_ID), F.col(WORKER)]
+    return F.concat_ws(",", *[F.coalesce(part.cast("string"), F.lit("none")) for part in parts])
+
+
+def delivery_changes(feed: DataFrame, listed: DataFrame) -> DataFrame:
+    """What each delivery changed in the master records, the initial load first.
+
+    One row per delivery and stored book number (``book_key``) whose master record
+    was ``added``, ``removed`` (its newest version lacks a worker id) or
+    ``replaced``. The feed columns hold the master record after the delivery.
+    Applied in order, the changes up to a delivery give the masters of all rows
+    that had arrived by then.
+
+    Versions are compared by their few ordering columns; whole records are looked up
+    for the changes alone, so they move between tasks once.
+    """
+    changes = changed_versions(feed, listed).select(DELIVERY, F.col(KEY).alias("book_key"), "change", _version_name().alias("version"))
+    records = feed.select(*FEED_COLUMNS).where(F.col(KEY).isNotNull()).withColumns({"book_key": F.col(KEY), "version": _version_name()})
+    # A record that the feed repeats is found several times.
+    found = trim_identifiers(records.join(changes, ["book_key", "version"]).dropDuplicates(["book_key", "version"]))
+    return found.select(DELIVERY, "book_key", "change", *[F.when(F.col("change") != "removed", F.col(c)).alias(c) for c in FEED_COLUMNS])
 
 
 DELIVERY_CHANGES_SQL = f"""
@@ -135,7 +156,7 @@ def bucket_history(feed: DataFrame, listed: DataFrame) -> DataFrame:
     nothing are left out.
     """
     effect = F.when(F.col("change") == "added", 1).when(F.col("change") == "removed", -1)
-    changes = delivery_changes(feed, listed).select(DELIVERY, trim_spaces("book_key").alias(KEY), effect.alias("records"))
+    changes = changed_versions(feed, listed).select(DELIVERY, trim_spaces(KEY).alias(KEY), effect.alias("records"))
     in_order = F.col(DELIVERY).asc_nulls_first()
     # Several stored book numbers may be one book once trimmed.
     held = F.sum("records").over(Window.partitionBy(KEY).orderBy(in_order))

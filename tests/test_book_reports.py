@@ -195,3 +195,20 @@ def test_implausible_values_are_set_aside(spark, folder):
     assert {r.ID for r in spark.read.parquet(f"{folder}/valid").collect()} == {1, None}
     assert [r.ID for r in spark.read.parquet(f"{folder}/bad").collect()] == [2]
     assert validation.INVALID not in spark.read.parquet(f"{folder}/valid").columns
+
+
+def test_changes_of_deliveries_move_whole_records_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    feed, listed = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("insurance_feed", "delivery_records"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sent = deliveries.delivery_changes(feed, listed)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    waiting, whole = [sent.initialPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        whole += node.nodeName() == "Exchange" and "RAW_RESPONSE" in node.output().mkString(" ")
+        waiting += [node.children().apply(i) for i in range(node.children().size())]
+    assert whole == 1
