@@ -18,8 +18,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -170,28 +170,34 @@ def pack(pieces: DataFrame, window: int = SEQUENCE_TOKENS) -> DataFrame:
     """
     kept = pieces.drop("sequence_id", "offset")
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [*kept.columns, "sequence_id", "offset"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 36
         waiting, tokens = [], 0
 
-        def placed() -> pd.DataFrame:
+        def placed() -> Iterator[pa.RecordBatch]:
             nonlocal first, waiting, tokens
-            together = pd.concat(waiting, ignore_index=True)
-            sequence, offset, used = best_fit_decreasing(together["length"].to_numpy(), window)
-            together["sequence_id"], together["offset"] = sequence + first, offset
+            lengths = np.concatenate([batch["length"].to_numpy() for batch in waiting])
+            sequence, offset, used = best_fit_decreasing(lengths, window)
+            start = 0
+            for batch in waiting:
+                end = start + batch.num_rows
+                added = [pa.array(sequence[start:end] + first), pa.array(offset[start:end])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *added], names)
+                start = end
             first, waiting, tokens = first + used, [], 0
-            return together
 
-        for frame in frames:
-            waiting.append(frame)
-            tokens += int(frame["length"].sum())
+        for batch in batches:
+            waiting.append(batch)
+            tokens += pc.sum(batch["length"]).as_py() or 0
             if tokens >= TOKENS_AT_ONCE:
-                yield placed()
+                yield from placed()
         if waiting:
-            yield placed()
+            yield from placed()
 
     schema = T.StructType([*kept.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return kept.mapInPandas(place, schema)
+    return kept.mapInArrow(place, schema)
 
 
 def packed_documents(documents: DataFrame, vocabulary: str, window: int = SEQUENCE_TOKENS) -> DataFrame:
