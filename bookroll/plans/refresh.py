@@ -8,8 +8,8 @@ layout. A refresh
 
 1. finds the buckets that the new rows' trimmed keys fall in (at most 200);
 2. reads the key state of just those buckets (partition pruning), merges the
-   new rows into it, keeps each key's newest row and writes the result to a
-   folder of its own on the shared checkpoint storage;
+   new rows into it, keeps each key's newest row and writes the result, in the
+   same layout, to a folder of its own on the shared checkpoint storage;
 3. names that folder in the refresh log;
 4. replaces the key state and the master output of the touched buckets by what
    the folder holds; a touched bucket left with no master record is replaced by
@@ -42,7 +42,7 @@ from bookroll.operators.versions import latest_per_key
 from bookroll.plans.master_load import KEY_STATE_SCHEMA, masters_from_state
 from bookroll.schemas import BUCKET, BUCKET_COUNT, BUCKETED_MASTER_SCHEMA, FEED_COLUMNS, KEY, RECORD_ID
 from bookroll.session import fresh_folder, remove_folder
-from bookroll.sources.parquet_io import read_parquet, replace_partitions
+from bookroll.sources.parquet_io import overwrite_partitioned, read_parquet, replace_partitions
 
 REFRESH_LOG_SCHEMA = T.StructType(
     [
@@ -132,7 +132,7 @@ def _replace_buckets(
     """Replaces the ``touched`` buckets of output and key state by the ``newest`` rows of their keys."""
     spark = newest.sparkSession
     merged_path = fresh_folder(spark, "refresh")
-    newest.write.parquet(merged_path)
+    overwrite_partitioned(newest, merged_path, BUCKET)
     _write_log(spark, log_path, cut, touched, new_rows, merged_path)
     _put_in_place(spark, merged_path, output_path, state_path, touched)
     _write_log(spark, log_path, cut, touched, new_rows, None)

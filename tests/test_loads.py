@@ -101,6 +101,22 @@ def test_refresh_equals_full_load_and_keeps_untouched_buckets(spark, data_dir, f
     assert bag(back.collect()) == bag(expected.collect())
 
 
+def test_buckets_are_replaced_from_such_buckets_without_a_shuffle(spark, folder):
+    rows = spark.range(100).withColumn(BUCKET, (F.col("id") % 5).cast("int"))
+    parquet_io.overwrite_partitioned(rows, f"{folder}/merged", BUCKET)
+    merged = parquet_io.read_parquet(spark, f"{folder}/merged", rows.schema)
+    context = spark.sparkContext
+    context.setJobGroup(folder, "replace buckets")
+    try:
+        parquet_io.replace_partitions(merged, f"{folder}/out", BUCKET)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    assert [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(folder)] == [1]
+    assert bag(parquet_io.read_parquet(spark, f"{folder}/out", rows.schema).collect()) == bag(rows.collect())
+
+
 def test_lookup_reads_only_the_keys_buckets(spark, folder):
     feed = dirty_feed.feed(spark)
     master_load.write_bucketed_masters(feed, f"{folder}/out")
