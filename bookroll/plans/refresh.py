@@ -23,7 +23,8 @@ That folder then stays on the checkpoint storage. Only one refresh of an output
 may run at a time.
 
 A withdrawal replaces buckets in the same way. The key state holds no displaced
-records, so the rows of the touched buckets come from the feed.
+records, so the rows of keys with withdrawn records come from the feed; all other
+keys stay as the key state has them.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from bookroll.functions.identifiers import hash_bucket, trim_spaces
 from bookroll.operators.versions import latest_per_key
 from bookroll.plans.master_load import KEY_STATE_SCHEMA, masters_from_state
 from bookroll.schemas import BUCKET, BUCKET_COUNT, BUCKETED_MASTER_SCHEMA, FEED_COLUMNS, KEY, RECORD_ID
-from bookroll.session import fresh_folder, remove_folder
+from bookroll.session import fresh_folder, remove_folder, written
 from bookroll.sources.parquet_io import overwrite_partitioned, read_parquet, replace_partitions
 
 REFRESH_LOG_SCHEMA = T.StructType(
@@ -179,8 +180,8 @@ def withdraw_records(
 ) -> RefreshReport:
     """Take records out of the bucketed output and key state, restoring those they had displaced.
 
-    ``feed`` holds all rows loaded so far and ``withdrawn`` the ids to take out; rows
-    without id stay. Afterwards the output is as if these rows had never been loaded.
+    ``withdrawn`` holds the ids to take out; rows without id stay. ``feed`` holds the
+    rows loaded so far, at least all those of keys with withdrawn records. Afterwards the output is as if these rows had never been loaded.
     Only buckets that hold their keys are rewritten. A withdrawal can be repeated,
     whether it was stopped or not.
     """
@@ -188,8 +189,14 @@ def withdraw_records(
     finish_stopped_refreshes(spark, output_path, state_path, log_path)
     cut = f"withdrawal {uuid.uuid4().hex}"
     rows = _placed(feed, buckets)
-    touched = sorted(r[0] for r in rows.join(withdrawn, RECORD_ID, "left_semi").select(BUCKET).distinct().collect())
+    # Both lists are written, so that Spark knows their size and need not shuffle whole records to join a short one.
+    withdrawn = written(withdrawn.select(RECORD_ID).distinct(), "withdrawn-records")
+    changed = written(rows.join(withdrawn, RECORD_ID, "left_semi").select(KEY, BUCKET).distinct(), "withdrawn-keys")
+    touched = sorted(r[0] for r in changed.select(BUCKET).distinct().collect())
     if touched:
-        left = rows.where(F.col(BUCKET).isin(touched)).join(withdrawn, RECORD_ID, "left_anti")
-        _replace_buckets(latest_per_key(left), touched, output_path, state_path, log_path, cut, 0)
+        keys = changed.select(KEY)
+        left = rows.join(keys, KEY, "left_semi").join(withdrawn, RECORD_ID, "left_anti")
+        state = _read_state(spark, state_path, output_path).where(F.col(BUCKET).isin(touched))
+        newest = state.join(keys, KEY, "left_anti").unionByName(latest_per_key(left))
+        _replace_buckets(newest, touched, output_path, state_path, log_path, cut, 0)
     return RefreshReport(cut, touched, skipped=False)

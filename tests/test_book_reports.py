@@ -175,6 +175,16 @@ def test_withdrawn_deliveries_leave_no_trace(spark, folder, monkeypatch, stopped
     assert [r.ID for r in master_load.read_bucketed_masters(spark, out).where("SO_SO_BHXH = 'C'").collect()] == [8]
 
 
+def test_withdrawal_takes_only_the_changed_books_from_the_feed(spark, folder):
+    rows, out, state = feed_rows(spark, DELIVERED), f"{folder}/out", f"{folder}/state"
+    master_load.write_bucketed_masters(rows, out, state_path=state)
+    # Books 'A' and ' A' share a bucket.
+    withdrawn = spark.createDataFrame([(5,), (2,)], "ID long")
+    refresh.withdraw_records(rows.where("SO_SO_BHXH = 'A'"), withdrawn, out, state, f"{folder}/log")
+    left = master_load.read_bucketed_masters(spark, out).where("SO_SO_BHXH = 'A'")
+    assert sorted(r.ID for r in left.collect()) == [3, 4]
+
+
 def test_implausible_values_are_set_aside(spark, folder):
     def master(**values):
         return tuple(values.get(f.name) for f in MASTER_SCHEMA)
