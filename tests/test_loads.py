@@ -175,3 +175,20 @@ def test_one_large_csv_file_is_read_by_several_tasks(spark, data_dir, folder):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert blocks > 10
     assert split == bag(feed_csv.read_feed_csv(spark, f"{folder}/csv", split_files=False).collect()) == bag(feed.collect())
+
+
+def test_the_text_of_a_block_is_scanned_by_several_tasks(spark, data_dir, folder, monkeypatch):
+    # Made-up payloads on top of the feed, with line breaks that a scan has to follow from one chunk to the next.
+    feed = _feed(spark, data_dir).withColumn("RAW_RESPONSE", F.when(F.hash("ID") % 3 == 0, F.repeat(F.lit('x, "",\n'), 70)).otherwise(F.col("RAW_RESPONSE")))
+    feed_csv.write_feed_csv(feed.coalesce(1), f"{folder}/csv")
+    monkeypatch.setattr(feed_csv, "CHUNK_LINES", 50)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        records = feed_csv.csv_records(spark, [f"{folder}/csv"])
+        assert records.select("first_line.block").distinct().count() <= 2
+        sizes = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    assert max(sizes) < sum(sizes) / 2
+    assert bag(feed_csv.read_feed_csv(spark, f"{folder}/csv").collect()) == bag(feed.collect())
