@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookroll.llm.batches import small_batches
+from bookroll.llm.batches import few_rows_at_once, small_batches
 from bookroll.operators.components import connected_components
 from bookroll.session import checkpoint_root
 
@@ -39,6 +39,8 @@ BANDS, BAND_ROWS = 28, 6
 COORDINATES = BANDS * BAND_ROWS
 #: Documents of a bucket that a tile takes two times of.
 TILE_DOCUMENTS = 500
+#: Hashed ids by which texts that meet no other are left out early; bounds that table.
+ID_SLOTS = 1 << 20
 
 ODD = 0x9E3779B97F4A7C15
 GOLDEN = np.uint64(ODD)
@@ -196,6 +198,18 @@ def _links(tiles: DataFrame, least: float) -> DataFrame:
     return tiles.select("key", "tile", "doc", "cells").mapInArrow(link, "a long, b long")
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``ids``.
+
+    Most texts meet no other. A small table of hashed ids leaves nearly all of these
+    out where they are read, so that they are not shuffled to join the exact ids.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    slots = F.broadcast(ids.select(slot.alias("slot")).distinct())
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    return texts.join(slots, slot == F.col("slot"), "left_semi").join(ids, "doc_id", "left_semi")
+
+
 def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """Groups documents whose five-word shingles are at least ``least`` similar.
 
@@ -206,7 +220,8 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     without id. Equal texts are always in one group.
     """
     checkpoint_root(documents.sparkSession)
-    banded = _banded(documents).checkpoint()
+    with few_rows_at_once(documents.sparkSession):
+        banded = _banded(documents).checkpoint()
     classes = banded.groupBy("digest").agg(F.min("doc_id").alias("doc"), F.first("keys").alias("keys"))
     keyed = classes.select("doc", F.explode("keys").alias("key"))
     same = [F.bit_xor(F.xxhash64("doc", F.lit(i))).alias(f"set_{i}") for i in range(2)]
@@ -214,14 +229,14 @@ def near_duplicates(documents: DataFrame, least: float = SIMILARITY) -> DataFram
     buckets = buckets.groupBy("size", "set_0", "set_1").agg(F.min("key").alias("key")).select("key", "size")
     members = keyed.join(buckets, "key").checkpoint()
 
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    texts = texts.join(members.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    texts = _texts_of(documents, members.select(F.col("doc").alias("doc_id")).distinct())
     blocks = F.ceil(F.col("size") / TILE_DOCUMENTS).cast("int")
     own = F.pmod(F.xxhash64("doc", "key"), blocks).cast("int")
     tile = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other))
     tiles = members.select("key", "doc", F.explode(tile).alias("tile")).join(_with_cells(texts), "doc")
     tiles = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile", "doc")
-    groups = connected_components(_links(tiles, least))
+    with few_rows_at_once(documents.sparkSession):
+        groups = connected_components(_links(tiles, least))
 
     of_class = classes.select("digest", "doc").join(groups, F.col("doc") == F.col("node"), "left")
     group = banded.select("doc_id", "digest").join(of_class, "digest").select("doc_id", F.coalesce("component", "doc").alias("group_id"))

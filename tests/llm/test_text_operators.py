@@ -246,3 +246,21 @@ def test_boilerplate_goes_however_much_of_a_text_it_is(spark):
     left = corpus_pipeline.drop_near_duplicates(spark, left, "")
     assert left.columns == documents(spark, texts).columns
     assert {r.doc_id: r.text for r in left.collect()} == {0: texts[0], 1: lettered(1, 40), 2: lettered(2, 40)}
+
+
+def test_texts_that_meet_no_other_are_not_shuffled(spark, monkeypatch):
+    words = [" ".join(f"w{i * 40 + k}" for k in range(40)) for i in range(300)]
+    texts = spark.createDataFrame([*enumerate(words), (300, words[7] + " more"), (None, words[8])], "doc_id long, text string")
+    rows_setting, seen, with_cells = "spark.sql.execution.arrow.maxRecordsPerBatch", [], minhash._with_cells
+    before = spark.conf.get(rows_setting)
+
+    def watched(found):
+        shuffled = found._jdf.queryExecution().sparkPlan().toString()
+        seen.append((shuffled.count("LeftSemi"), "BroadcastHashJoin" in shuffled, sorted(r.doc_id for r in found.collect())))
+        return with_cells(found)
+
+    monkeypatch.setattr(minhash, "_with_cells", watched)
+    groups = minhash.near_duplicates(texts).where("not kept").collect()
+    assert [(r.doc_id, r.group_id) for r in groups] == [(300, 7)]
+    assert seen == [(2, True, [7, 300])]
+    assert spark.conf.get(rows_setting) == before
