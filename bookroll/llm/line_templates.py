@@ -31,6 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookroll.llm.batches import few_rows_at_once
 from bookroll.session import fresh_folder, remove_folder, written
 
 #: Lines with as many words or bytes don't recur by chance: two documents are enough.
@@ -150,7 +151,8 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
         frame.write.parquet(folders[-1])
         return spark.read.parquet(folders[-1])
 
-    lines = kept(_lines(documents), "line-keys").where("words > 0")
+    with few_rows_at_once(spark):
+        lines = kept(_lines(documents), "line-keys").where("words > 0")
     keys = lines.select("doc_id", "line_no", "words", "long", F.explode("keys").alias("key"))
     shared = keys.where("long").groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = shared.select("key", "first").union(_in_many(keys.where("not long"), documents))

@@ -6,13 +6,14 @@ import os
 import random
 import zlib
 from collections import Counter
+from contextlib import contextmanager
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from bookroll.llm import language_id, line_templates, minhash, packing, pieces, quality
+from bookroll.llm import batches, language_id, line_templates, minhash, packing, pieces, quality
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 needs_tokenizers = pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no vocabularies")
@@ -264,3 +265,22 @@ def test_texts_that_meet_no_other_are_not_shuffled(spark, monkeypatch):
     assert [(r.doc_id, r.group_id) for r in groups] == [(300, 7)]
     assert seen == [(2, True, [7, 300])]
     assert spark.conf.get(rows_setting) == before
+
+
+@pytest.mark.parametrize("find", [minhash.near_duplicates, line_templates.recurring_lines])
+def test_texts_are_read_few_at_a_time(spark, folder, monkeypatch, find):
+    setting, seen, bounded = "spark.sql.parquet.columnarReaderBatchSize", [], batches.few_rows_at_once
+    documents(spark, [prose(i, 20) for i in range(20)]).write.parquet(f"{folder}/texts")
+    before = spark.conf.get(setting)
+
+    @contextmanager
+    def watched(session):
+        with bounded(session):
+            seen.append(int(session.conf.get(setting)))
+            yield
+
+    for module in (minhash, line_templates):
+        monkeypatch.setattr(module, "few_rows_at_once", watched)
+    find(spark.read.parquet(f"{folder}/texts")).collect()
+    assert seen and max(seen) <= batches.TEXTS_AT_ONCE < int(before)
+    assert spark.conf.get(setting) == before
